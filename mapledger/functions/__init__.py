@@ -20,6 +20,7 @@ from mapledger.functions.text import (
     as_long,
     edit_time,
     edit_year,
+    length_or_zero,
     simple_lower,
     text_or_empty,
     trim_spaces,
@@ -40,6 +41,7 @@ __all__ = [
     "is_namespaced",
     "is_rejected",
     "key_shape",
+    "length_or_zero",
     "num_clean_tags",
     "rejected_tags",
     "simple_lower",

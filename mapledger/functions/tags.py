@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mapledger.functions.text import length_or_zero
+
 # Characters that reject a key when they come first: = + & < > ; ' " ? % # $ @ , .
 # space, tab, carriage return and line feed.
 PROBLEM_CHARS = ["=", "+", "&", "<", ">", ";", "'", '"', "?", "%", "#", "$", "@", ",", ".", " ", "\t", "\r", "\n"]
@@ -77,7 +79,7 @@ def rejected_tags(tags: Column | str) -> Column:
 
 def num_clean_tags(tags: Column | str) -> Column:
     """Number of kept entries; 0 for a NULL or empty array."""
-    return F.coalesce(F.size(clean_tags(tags)), F.lit(0)).cast("bigint")
+    return length_or_zero(clean_tags(tags))
 
 
 def has_clean_tag(tags: Column | str, key: str, value: str | None = None) -> Column:

@@ -111,3 +111,8 @@ ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
 def ascii_lower(c: Column | str) -> Column:
     """Lower-case ASCII letters only; other characters stay as written."""
     return F.translate(_col(c), ASCII_UPPER, ASCII_LOWER)
+
+
+def length_or_zero(c: Column | str) -> Column:
+    """Number of entries of an array; 0 for NULL whatever ``sizeOfNull`` says."""
+    return F.greatest(F.coalesce(F.size(_col(c)), F.lit(0)), F.lit(0)).cast("bigint")

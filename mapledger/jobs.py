@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from mapledger.operators import contributors as contrib
 from mapledger.operators import current as cur
-from mapledger.operators import shaping
-from mapledger.operators import tags
+from mapledger.operators import history, network, quality, shaping, sketches, tags
+from mapledger.plans import incremental, warehouse
+from mapledger.session import run_dir, stable_dir
 from mapledger.sources.tables import Extracts
 
 
@@ -242,3 +243,157 @@ def amenities_per_area(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_synonymous_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """canonical_key, num_tags, num_keys, keys."""
     return tags.merge_synonymous_keys(_ex(spark, tables_dir))
+
+
+# Quality ---------------------------------------------------------------------
+
+
+def primary_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """file, kind, id, num_rows, num_distinct of ids repeated within a file."""
+    return quality.primary_key_check(_ex(spark, tables_dir))
+
+
+def not_null_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """table_name, column_name, num_nulls of the eight required columns."""
+    return quality.not_null_check(_ex(spark, tables_dir))
+
+
+def foreign_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """file, table_name, column_name, num_orphans of the four foreign keys."""
+    return quality.foreign_key_check(_ex(spark, tables_dir))
+
+
+def out_of_bounds_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """file, id, lat, lon of node rows outside their file's bounds."""
+    return quality.out_of_bounds_nodes(_ex(spark, tables_dir))
+
+
+def duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """kind, file, id, num_copies of rows written more than once."""
+    return quality.duplicate_rows(_ex(spark, tables_dir))
+
+
+def stale_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """kind, id, file, version, older_version of late rows."""
+    return quality.stale_rows(_ex(spark, tables_dir))
+
+
+def way_shape_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Node-list shape of every way row."""
+    return quality.way_shape_audit(_ex(spark, tables_dir))
+
+
+def extract_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Element counts and coordinate extent per extract file."""
+    return quality.extract_extent(_ex(spark, tables_dir))
+
+
+# Network and history -----------------------------------------------------------
+
+
+def junction_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """node_id, num_ways of nodes shared by two or more current ways."""
+    return network.junction_nodes(_ex(spark, tables_dir))
+
+
+def way_connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """id, component of every current way."""
+    return network.way_connected_components(_ex(spark, tables_dir))
+
+
+def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Created, deleted, modified and unchanged elements per area and kind."""
+    return history.snapshot_diff(_ex(spark, tables_dir))
+
+
+# Sketches ----------------------------------------------------------------------
+
+
+def approx_distinct_contributors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """est_contributors over every node and way row."""
+    return sketches.approx_distinct_contributors(_ex(spark, tables_dir))
+
+
+def approx_top_amenities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """value, est_tags of frequent amenity values."""
+    return sketches.approx_top_amenities(_ex(spark, tables_dir))
+
+
+def approx_contribution_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """p, est_value for p = 0.5, 0.9, 0.99."""
+    return sketches.approx_contribution_quantiles(_ex(spark, tables_dir))
+
+
+# Tables written by the jobs -----------------------------------------------------
+
+
+def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    path = f"{run_dir(spark, name)}/{name}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def current_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the current node table and returns it."""
+    return _written(spark, cur.current_nodes(_ex(spark, tables_dir)), "current_nodes")
+
+
+def current_ways(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the current way table and returns it."""
+    return _written(spark, cur.current_ways(_ex(spark, tables_dir)), "current_ways")
+
+
+def reject_problem_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes rejected tag entries to a quarantine table and returns it."""
+    ex = _ex(spark, tables_dir)
+    return _written(spark, shaping.reject_problem_keys(ex.nodes, ex.ways), "rejected_tags")
+
+
+def quarantine_bad_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes unusable attributes to a quarantine table and returns it; the
+    loads type those fields as NULL and keep the rows."""
+    return _written(spark, quality.quarantine_bad_attributes(_ex(spark, tables_dir)), "bad_attributes")
+
+
+def load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """table_name, num_rows of the five tables of the current elements."""
+    return cur.load_counts(_ex(spark, tables_dir))
+
+
+def load_extract(spark: SparkSession, tables_dir: str, file: str | None = None) -> DataFrame:
+    """Loads one extract file (default: the first by name) into a new
+    warehouse and returns the load report."""
+    ex = _ex(spark, tables_dir)
+    target = file or warehouse.first_file(ex)
+    return warehouse.load_extract(ex, target, warehouse.MapWarehouse(spark, run_dir(spark, "load_extract")))
+
+
+def full_refresh(spark: SparkSession, tables_dir: str, file_a: str | None = None, file_b: str | None = None) -> DataFrame:
+    """Loads A then B (default: the first area's files, older first) and
+    returns the nodes table."""
+    ex = _ex(spark, tables_dir)
+    if file_a is None or file_b is None:
+        file_a, file_b = warehouse.first_area_files(ex)
+    return warehouse.full_refresh(ex, file_a, file_b, warehouse.MapWarehouse(spark, run_dir(spark, "full_refresh")))
+
+
+def csv_round_trip(spark: SparkSession, tables_dir: str, file: str | None = None) -> DataFrame:
+    """Exports one file's five tables as CSV, reads them back typed and
+    returns the nodes."""
+    ex = _ex(spark, tables_dir)
+    target = file or warehouse.first_file(ex)
+    folder = stable_dir(spark, "csv_round_trip", f"{tables_dir}|{target}")
+    return warehouse.csv_round_trip(ex, target, folder)
+
+
+def resumable_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads every extract file into cumulative tables, resuming where an
+    earlier run over the same folder stopped."""
+    ex = _ex(spark, tables_dir)
+    return incremental.resumable_load(ex, stable_dir(spark, "resumable_load", tables_dir))
+
+
+def upsert_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merges each area's newer extract into tables of the older ones and
+    returns every element's action."""
+    return incremental.upsert_extract(_ex(spark, tables_dir), run_dir(spark, "upsert_extract"))

@@ -21,7 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mapledger.functions import as_long, clean_tags
+from mapledger.functions import as_long, clean_tags, length_or_zero, num_clean_tags
+from mapledger.operators.current_sql import CURRENT_TABLES_SQL, sql_double, sql_long
 from mapledger.operators.shaping import typed_node_columns, typed_way_columns
 from mapledger.sources.tables import Extracts
 
@@ -129,3 +130,48 @@ def with_area(df: DataFrame, files: DataFrame) -> DataFrame:
     """Add the area of each row's file (``extract_files`` is one row per file
     and is broadcast by its measured size)."""
     return df.join(files.select("file", "area"), "file", "inner")
+
+
+# Reference SQL (DuckDB) over the extract tables registered as views.
+
+CURRENT_NODES_SQL = (
+    CURRENT_TABLES_SQL
+    + f"""SELECT id, file, {sql_double('lat')} AS lat, {sql_double('lon')} AS lon, coalesce("user", '') AS "user",
+  {sql_long('uid')} AS uid, {sql_long('version')} AS version, {sql_long('changeset')} AS changeset,
+  coalesce("timestamp", '') AS "timestamp" FROM cur_nodes_raw"""
+)
+
+CURRENT_WAYS_SQL = (
+    CURRENT_TABLES_SQL
+    + f"""SELECT id, file, coalesce("user", '') AS "user", {sql_long('uid')} AS uid, coalesce(version, '') AS version,
+  {sql_long('changeset')} AS changeset, coalesce("timestamp", '') AS "timestamp", nd FROM cur_ways_raw"""
+)
+
+
+def load_counts(ex: Extracts) -> DataFrame:
+    """table_name, num_rows of the five map tables built from the current
+    nodes and ways, counted on the element rows without building them."""
+    nodes = current_node_rows(ex, ["tag"]).agg(
+        F.count(F.lit(1)).alias("nodes"), F.sum(num_clean_tags("tag")).alias("nodes_tags")
+    )
+    ways = current_way_rows(ex, ["tag", "nd"]).agg(
+        F.count(F.lit(1)).alias("ways"),
+        F.sum(num_clean_tags("tag")).alias("ways_tags"),
+        F.sum(length_or_zero("nd")).alias("ways_nodes"),
+    )
+    both = nodes.unionByName(ways, allowMissingColumns=True)
+    names = ["nodes", "nodes_tags", "ways", "ways_tags", "ways_nodes"]
+    row = both.agg(*[F.coalesce(F.max(n), F.lit(0)).cast("bigint").alias(n) for n in names])
+    return row.select(
+        F.inline(F.array(*[F.struct(F.lit(n).alias("table_name"), F.col(n).alias("num_rows")) for n in names]))
+    )
+
+
+LOAD_COUNTS_SQL = (
+    CURRENT_TABLES_SQL
+    + """SELECT 'nodes' AS table_name, (SELECT count(*) FROM cur_nodes_raw) AS num_rows
+UNION ALL SELECT 'nodes_tags', (SELECT count(*) FROM all_tags WHERE kind = 'node')
+UNION ALL SELECT 'ways', (SELECT count(*) FROM cur_ways_raw)
+UNION ALL SELECT 'ways_tags', (SELECT count(*) FROM all_tags WHERE kind = 'way')
+UNION ALL SELECT 'ways_nodes', (SELECT coalesce(sum(len(nd)), 0)::BIGINT FROM cur_ways_raw)"""
+)

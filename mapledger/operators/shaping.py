@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mapledger.operators.current_sql import sql_double, sql_key, sql_long, sql_rejected, sql_type
 from mapledger.functions import (
     as_double,
     as_long,
@@ -138,3 +139,56 @@ def reject_problem_keys(nodes: DataFrame, ways: DataFrame) -> DataFrame:
     )
     way_rejects = ways.select(F.lit("way").alias("kind"), "id", "file", F.inline(rejected_tags("tag")))
     return node_rejects.unionByName(way_rejects).select("kind", "id", "file", "k", "v")
+
+
+# Reference SQL (DuckDB) over the extract tables registered as views.
+
+_NODE_TYPED = f"""id, file, {sql_double('lat')} AS lat, {sql_double('lon')} AS lon, coalesce("user", '') AS "user",
+  {sql_long('uid')} AS uid, {sql_long('version')} AS version, {sql_long('changeset')} AS changeset,
+  coalesce("timestamp", '') AS "timestamp\""""
+
+_WAY_TYPED = f"""id, file, coalesce("user", '') AS "user", {sql_long('uid')} AS uid, coalesce(version, '') AS version,
+  {sql_long('changeset')} AS changeset, coalesce("timestamp", '') AS "timestamp\""""
+
+SHAPE_NODES_SQL = f"SELECT {_NODE_TYPED} FROM extract_nodes"
+
+SHAPE_WAYS_SQL = f"SELECT {_WAY_TYPED} FROM extract_ways"
+
+
+def _tags_sql(table: str) -> str:
+    return f"""
+WITH entries AS (
+  SELECT id, file, struct_extract(tg, 'k') AS k, struct_extract(tg, 'v') AS v
+  FROM (SELECT id, file, unnest(tag) AS tg FROM {table})
+)
+SELECT id, file, {sql_key('k')} AS key, coalesce(v, '') AS value, {sql_type('k')} AS type
+FROM entries WHERE NOT {sql_rejected('k')}"""
+
+
+NODE_TAGS_SQL = _tags_sql("extract_nodes")
+
+WAY_TAGS_SQL = _tags_sql("extract_ways")
+
+WAY_NODES_SQL = """
+SELECT id, file, node_id, (pos - 1)::BIGINT AS position
+FROM (SELECT id, file, unnest(nd) AS node_id, unnest(range(1, len(nd) + 1)) AS pos FROM extract_ways WHERE len(nd) > 0)
+"""
+
+SPLIT_TAG_KEYS_SQL = f"""
+WITH keys AS (
+  SELECT DISTINCT struct_extract(tg, 'k') AS raw_key
+  FROM (SELECT unnest(tag) AS tg FROM extract_nodes UNION ALL SELECT unnest(tag) AS tg FROM extract_ways)
+)
+SELECT raw_key, {sql_type('raw_key')} AS type, {sql_key('raw_key')} AS key FROM keys WHERE NOT {sql_rejected('raw_key')}
+"""
+
+REJECT_PROBLEM_KEYS_SQL = f"""
+WITH entries AS (
+  SELECT 'node' AS kind, id, file, struct_extract(tg, 'k') AS k, struct_extract(tg, 'v') AS v
+  FROM (SELECT id, file, unnest(tag) AS tg FROM extract_nodes)
+  UNION ALL
+  SELECT 'way' AS kind, id, file, struct_extract(tg, 'k') AS k, struct_extract(tg, 'v') AS v
+  FROM (SELECT id, file, unnest(tag) AS tg FROM extract_ways)
+)
+SELECT kind, id, file, k, v FROM entries WHERE {sql_rejected('k')}
+"""
