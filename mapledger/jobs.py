@@ -17,7 +17,8 @@ from mapledger.operators import current as cur
 from mapledger.operators import history, network, quality, shaping, sketches, tags
 from mapledger.plans import incremental, warehouse
 from mapledger.session import run_dir, stable_dir
-from mapledger.sources.tables import Extracts
+from mapledger.sources.tables import NODES, WAYS, Extracts, table_path
+from mapledger.streaming import loads
 
 
 def _ex(spark: SparkSession, tables_dir: str) -> Extracts:
@@ -397,3 +398,46 @@ def upsert_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merges each area's newer extract into tables of the older ones and
     returns every element's action."""
     return incremental.upsert_extract(_ex(spark, tables_dir), run_dir(spark, "upsert_extract"))
+
+
+# Streams -------------------------------------------------------------------------
+
+STREAM_STATE_FORMAT = "1"
+
+
+def _stream_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
+    return stable_dir(spark, name, f"{STREAM_STATE_FORMAT}|{tables_dir}")
+
+
+def stream_node_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams node rows into a typed node table that survives restarts."""
+    return loads.stream_node_load(
+        spark, table_path(tables_dir, NODES), _stream_dir(spark, "stream_node_load", tables_dir)
+    )
+
+
+def stream_latest_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams node rows into a table holding the newest row per id."""
+    return loads.stream_latest_nodes(
+        spark, table_path(tables_dir, NODES), _stream_dir(spark, "stream_latest_nodes", tables_dir)
+    )
+
+
+def stream_contributions_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running counts of node and way rows per uid."""
+    return loads.stream_contributions_per_user(
+        spark,
+        table_path(tables_dir, NODES),
+        table_path(tables_dir, WAYS),
+        _stream_dir(spark, "stream_contributions_per_user", tables_dir),
+    )
+
+
+def stream_amenity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running counts of amenity values over node and way rows."""
+    return loads.stream_amenity_counts(
+        spark,
+        table_path(tables_dir, NODES),
+        table_path(tables_dir, WAYS),
+        _stream_dir(spark, "stream_amenity_counts", tables_dir),
+    )

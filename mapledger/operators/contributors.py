@@ -301,3 +301,48 @@ WITH rows AS (
 )
 SELECT uid, count(*) AS num_names, list_sort(list("user")) AS names FROM pairs GROUP BY uid HAVING count(*) >= 2
 """
+
+_DISTINCT_UID_COUNT = "(count(DISTINCT uid) + max(CASE WHEN uid IS NULL THEN 1 ELSE 0 END))"
+
+CONTRIBUTIONS_BY_YEAR_SQL = (
+    CURRENT_TABLES_SQL
+    + f""", dated AS (
+  SELECT kind, CASE WHEN regexp_matches("timestamp", '^[0-9]{{4}}-') THEN CAST(substr("timestamp", 1, 4) AS INTEGER) END AS year,
+         {sql_long('uid')} AS uid
+  FROM cur_elements
+)
+SELECT kind, year, count(*) AS num_elements, {_DISTINCT_UID_COUNT} AS num_contributors FROM dated GROUP BY kind, year"""
+)
+
+_EDIT_TIME_SQL = """(CASE
+  WHEN regexp_full_match("timestamp", '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+    THEN try_strptime("timestamp", '%Y-%m-%dT%H:%M:%SZ')
+  WHEN regexp_full_match("timestamp", '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+    THEN try_strptime("timestamp", '%Y-%m-%d %H:%M:%S') END)"""
+
+CONTRIBUTOR_ACTIVITY_SPAN_SQL = (
+    CURRENT_TABLES_SQL
+    + f""", timed AS (SELECT {sql_long('uid')} AS uid, {_EDIT_TIME_SQL} AS t FROM cur_elements)
+SELECT uid, min(t) AS first_edit, max(t) AS last_edit, count(*) AS num_contributions
+FROM timed WHERE uid IS NOT NULL GROUP BY uid"""
+)
+
+CHANGESET_SIZES_SQL = (
+    CURRENT_TABLES_SQL
+    + f""", batches AS (SELECT kind, {sql_long('changeset')} AS changeset, {sql_long('uid')} AS uid FROM cur_elements)
+SELECT changeset, count(*) FILTER (WHERE kind = 'node') AS num_nodes, count(*) FILTER (WHERE kind = 'way') AS num_ways,
+       {_DISTINCT_UID_COUNT} AS num_contributors
+FROM batches WHERE changeset IS NOT NULL GROUP BY changeset"""
+)
+
+TOP_CONTRIBUTOR_PER_AREA_SQL = (
+    CURRENT_TABLES_SQL
+    + """, per_uid AS (
+  SELECT f.area, a.uid, count(*) AS n FROM all_contributors a JOIN extract_files f ON f.file = a.file GROUP BY f.area, a.uid
+), ranked AS (
+  SELECT area, uid, n, sum(n) OVER (PARTITION BY area) AS total,
+         row_number() OVER (PARTITION BY area ORDER BY n DESC, uid ASC NULLS FIRST) AS rk
+  FROM per_uid
+)
+SELECT area, uid, n AS num_contributions, n::DOUBLE / total AS share FROM ranked WHERE rk = 1"""
+)
