@@ -109,16 +109,17 @@ class MapWarehouse:
         return self.spark.read.parquet(path)
 
 
-def load_extract(ex: Extracts, file: str, warehouse: MapWarehouse) -> DataFrame:
-    """Load one extract file into the warehouse, replacing what it held.
+def load_rows(nodes: DataFrame, ways: DataFrame, warehouse: MapWarehouse) -> DataFrame:
+    """Load raw node and way rows (extract-table layout) into the warehouse,
+    replacing what it held.
 
     Exact repeats count once.  If two different rows of one kind share an id,
     the load is refused: nothing is written and an empty report returns.
     Otherwise returns table_name, num_rows of the new tables.  Rejected tags
     are kept beside the version in ``rejected_tags``.
     """
-    nodes = warehouse.stage("nodes", ex.nodes.where(F.col("file") == file).select(*NODE_COLUMNS).distinct())
-    ways = warehouse.stage("ways", ex.ways.where(F.col("file") == file).select(*WAY_COLUMNS).distinct())
+    nodes = warehouse.stage("nodes", nodes.select(*NODE_COLUMNS).distinct())
+    ways = warehouse.stage("ways", ways.select(*WAY_COLUMNS).distinct())
     refused = conflicting_ids(nodes).limit(1).count() + conflicting_ids(ways).limit(1).count()
     if refused:
         return warehouse.spark.createDataFrame([], REPORT_SCHEMA)
@@ -127,6 +128,11 @@ def load_extract(ex: Extracts, file: str, warehouse: MapWarehouse) -> DataFrame:
     return warehouse.report()
 
 
+def load_extract(ex: Extracts, file: str, warehouse: MapWarehouse) -> DataFrame:
+    """Load one extract file into the warehouse (see :func:`load_rows`)."""
+    return load_rows(ex.nodes.where(F.col("file") == file), ex.ways.where(F.col("file") == file), warehouse)
+
+
 def first_file(ex: Extracts) -> str | None:
     """The first extract file name in name order."""
     row = ex.files.select(F.min("file").alias("f")).first()

@@ -24,12 +24,10 @@ def _norm(v):
         if math.isnan(v):
             return "nan"
         return round(v, 9)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return _norm(v.asDict())
     return v
 
 
