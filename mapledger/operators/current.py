@@ -6,12 +6,14 @@ integer version, NULL or non-integer lowest, then the greatest file name, then
 the remaining columns as a deterministic tie-break.  Elements present only in
 older files are gone.
 
-Plan: ``extract_files`` is reduced to its newest files (a few rows per area)
-and semi-joined into the element scan, where Spark broadcasts it by its
-measured size.  The pick is a single ``groupBy(id)`` of ``max(struct)``,
-whose partial aggregation collapses repeats on every task before the one
-shuffle by id; no window sort is needed.  Callers name the columns they need
-so only those travel through the shuffle.
+Plan: ``extract_files`` (one row per file) is reduced to the names of the
+newest files, which become a literal ``file IN (...)`` filter on the element
+scans: Parquet row groups of other files are skipped by their statistics, and
+a table partitioned by file is pruned to the newest partitions.  The pick is
+a single ``groupBy`` of ``max(struct)``, whose partial aggregation collapses
+repeats on every task before the one shuffle by key; nodes and ways share
+that shuffle, keyed by (kind, id).  Callers name the columns they need so
+only those travel through the shuffle.
 """
 
 from __future__ import annotations
@@ -44,9 +46,9 @@ def oldest_files(files: DataFrame) -> DataFrame:
     return best.select(F.col("oldest.file").alias("file"), "area", F.col("oldest.snapshot").alias("snapshot"))
 
 
-def pick_newest(rows: DataFrame, payload: Sequence[str]) -> DataFrame:
-    """One row per id: greatest integer version, then greatest file, then the
-    payload columns.  Output: id, file, *payload, all as in ``rows``."""
+def pick_newest(rows: DataFrame, payload: Sequence[str], keys: Sequence[str] = ("id",)) -> DataFrame:
+    """One row per key: greatest integer version, then greatest file, then
+    the payload columns.  Output: *keys, file, *payload, as in ``rows``."""
     v = as_long("version")
     ranked = F.struct(
         v.isNotNull().alias("_has_version"),
@@ -54,12 +56,17 @@ def pick_newest(rows: DataFrame, payload: Sequence[str]) -> DataFrame:
         F.col("file"),
         *[F.col(c) for c in payload],
     )
-    best = rows.groupBy("id").agg(F.max(ranked).alias("_best"))
-    return best.select("id", F.col("_best.file").alias("file"), *[F.col(f"_best.{c}").alias(c) for c in payload])
+    best = rows.groupBy(*keys).agg(F.max(ranked).alias("_best"))
+    return best.select(*keys, F.col("_best.file").alias("file"), *[F.col(f"_best.{c}").alias(c) for c in payload])
+
+
+def newest_file_names(files: DataFrame) -> list[str]:
+    """Names of the newest file of every area (one per area: metadata)."""
+    return sorted(r["file"] for r in latest_files(files).select("file").collect())
 
 
 def _rows_of_newest_files(rows: DataFrame, files: DataFrame) -> DataFrame:
-    return rows.join(latest_files(files).select("file"), "file", "left_semi")
+    return rows.where(F.col("file").isin(newest_file_names(files)))
 
 
 def current_node_rows(ex: Extracts, payload: Sequence[str] = NODE_PAYLOAD) -> DataFrame:
@@ -100,10 +107,13 @@ def current_ways(ex: Extracts, with_tags: bool = False) -> DataFrame:
 def current_elements(ex: Extracts, payload: Sequence[str]) -> DataFrame:
     """Current nodes and ways together, raw: kind, id, file, *payload.  The
     payload columns must exist on both kinds (user, uid, version, changeset,
-    timestamp, tag)."""
-    nodes = current_node_rows(ex, payload).select(F.lit("node").alias("kind"), "id", "file", *payload)
-    ways = current_way_rows(ex, payload).select(F.lit("way").alias("kind"), "id", "file", *payload)
-    return nodes.unionByName(ways)
+    timestamp, tag).  Both kinds go through one shuffle keyed by (kind, id)."""
+    cols = list(dict.fromkeys(["id", "file", "version", *payload]))
+    newest = newest_file_names(ex.files)
+    nodes = ex.nodes.where(F.col("file").isin(newest)).select(F.lit("node").alias("kind"), *cols)
+    ways = ex.ways.where(F.col("file").isin(newest)).select(F.lit("way").alias("kind"), *cols)
+    picked = pick_newest(nodes.unionByName(ways), [c for c in cols if c not in ("id", "file")], keys=("kind", "id"))
+    return picked.select("kind", "id", "file", *payload)
 
 
 def all_contributors(ex: Extracts) -> DataFrame:
