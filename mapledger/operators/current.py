@@ -2,9 +2,11 @@
 
 Per area only the file with the greatest snapshot counts.  Among its rows (and
 those of other areas' newest files) each id keeps one row: the greatest
-integer version, NULL or non-integer lowest, then the greatest file name, then
-the remaining columns as a deterministic tie-break.  Elements present only in
-older files are gone.
+integer version, NULL or non-integer lowest, then the greatest file name.
+Rows still tied (an id written twice with different content in one file) are
+settled by a hash of the whole raw row, so every query sees the same current
+row whichever columns it carries.  Elements present only in older files are
+gone.
 
 Plan: ``extract_files`` (one row per file) is reduced to the names of the
 newest files, which become a literal ``file IN (...)`` filter on the element
@@ -50,10 +52,12 @@ def pick_newest(rows: DataFrame, payload: Sequence[str], keys: Sequence[str] = (
     """One row per key: greatest integer version, then greatest file, then
     the payload columns.  Output: *keys, file, *payload, as in ``rows``."""
     v = as_long("version")
+    tie = [F.col("_row_hash")] if "_row_hash" in rows.columns else []
     ranked = F.struct(
         v.isNotNull().alias("_has_version"),
         v.alias("_version"),
         F.col("file"),
+        *tie,
         *[F.col(c) for c in payload],
     )
     best = rows.groupBy(*keys).agg(F.max(ranked).alias("_best"))
@@ -65,8 +69,13 @@ def newest_file_names(files: DataFrame) -> list[str]:
     return sorted(r["file"] for r in latest_files(files).select("file").collect())
 
 
+def with_row_hash(rows: DataFrame) -> DataFrame:
+    """Add ``_row_hash``, a hash of every column of the raw row."""
+    return rows.withColumn("_row_hash", F.xxhash64(*rows.columns))
+
+
 def _rows_of_newest_files(rows: DataFrame, files: DataFrame) -> DataFrame:
-    return rows.where(F.col("file").isin(newest_file_names(files)))
+    return with_row_hash(rows.where(F.col("file").isin(newest_file_names(files))))
 
 
 def current_node_rows(ex: Extracts, payload: Sequence[str] = NODE_PAYLOAD) -> DataFrame:
@@ -110,8 +119,8 @@ def current_elements(ex: Extracts, payload: Sequence[str]) -> DataFrame:
     timestamp, tag).  Both kinds go through one shuffle keyed by (kind, id)."""
     cols = list(dict.fromkeys(["id", "file", "version", *payload]))
     newest = newest_file_names(ex.files)
-    nodes = ex.nodes.where(F.col("file").isin(newest)).select(F.lit("node").alias("kind"), *cols)
-    ways = ex.ways.where(F.col("file").isin(newest)).select(F.lit("way").alias("kind"), *cols)
+    nodes = with_row_hash(ex.nodes.where(F.col("file").isin(newest))).select(F.lit("node").alias("kind"), *cols, "_row_hash")
+    ways = with_row_hash(ex.ways.where(F.col("file").isin(newest))).select(F.lit("way").alias("kind"), *cols, "_row_hash")
     picked = pick_newest(nodes.unionByName(ways), [c for c in cols if c not in ("id", "file")], keys=("kind", "id"))
     return picked.select("kind", "id", "file", *payload)
 

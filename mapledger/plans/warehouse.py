@@ -297,8 +297,17 @@ CSV_ROUND_TRIP_SQL = _FILE_ROWS_SQL + f"\n{_TYPED_NODES} FROM n"
 
 FULL_REFRESH_SQL = f"""
 WITH first_area AS (SELECT min(area) AS area FROM extract_files),
-b AS (
+a AS (
+  SELECT file FROM extract_files WHERE area = (SELECT area FROM first_area)
+  ORDER BY snapshot ASC, file ASC LIMIT 1
+), b AS (
   SELECT file FROM extract_files WHERE area = (SELECT area FROM first_area)
   ORDER BY snapshot DESC, file DESC LIMIT 1
+), refused AS (
+  SELECT file FROM (SELECT DISTINCT * FROM extract_nodes) GROUP BY file, id HAVING count(*) > 1
+  UNION SELECT file FROM (SELECT DISTINCT * FROM extract_ways) GROUP BY file, id HAVING count(*) > 1
+), loaded AS (
+  SELECT CASE WHEN (SELECT file FROM b) NOT IN (SELECT file FROM refused) THEN (SELECT file FROM b)
+              WHEN (SELECT file FROM a) NOT IN (SELECT file FROM refused) THEN (SELECT file FROM a) END AS file
 )
-{_TYPED_NODES} FROM extract_nodes WHERE file = (SELECT file FROM b)"""
+{_TYPED_NODES} FROM extract_nodes WHERE file = (SELECT file FROM loaded)"""
