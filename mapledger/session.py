@@ -21,15 +21,14 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     If the session names none, a fresh local folder is created and set as
-    both the setting and the checkpoint directory; that fallback is meant for
-    single-machine sessions only.
+    the context's checkpoint directory (the setting itself is fixed once the
+    session runs); that fallback is meant for single-machine sessions only.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
         configured = tempfile.mkdtemp(prefix="mapledger-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
