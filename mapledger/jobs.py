@@ -246,6 +246,11 @@ def merge_synonymous_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tags.merge_synonymous_keys(_ex(spark, tables_dir))
 
 
+def long_tag_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """key, num_tags, max_length, longest_kind, longest_id of overlong values."""
+    return tags.long_tag_values(_ex(spark, tables_dir))
+
+
 # Quality ---------------------------------------------------------------------
 
 
@@ -289,6 +294,16 @@ def extract_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.extract_extent(_ex(spark, tables_dir))
 
 
+def relation_member_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """file, member_type, num_members, num_orphans of relation members."""
+    return quality.relation_member_check(_ex(spark, tables_dir))
+
+
+def area_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Elements held by the newest files of two or more areas, per area."""
+    return quality.area_overlap(_ex(spark, tables_dir))
+
+
 # Network and history -----------------------------------------------------------
 
 
@@ -307,6 +322,11 @@ def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.snapshot_diff(_ex(spark, tables_dir))
 
 
+def contributor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """area, uid, status, num_rows of contributors who left or joined."""
+    return history.contributor_retention(_ex(spark, tables_dir))
+
+
 # Sketches ----------------------------------------------------------------------
 
 

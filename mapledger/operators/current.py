@@ -69,6 +69,13 @@ def newest_file_names(files: DataFrame) -> list[str]:
     return sorted(r["file"] for r in latest_files(files).select("file").collect())
 
 
+def oldest_and_newest_file_names(files: DataFrame) -> list[str]:
+    """Names of the oldest and the newest file of every area (at most two
+    per area: metadata), for filters pushed into the element scans."""
+    both = oldest_files(files).select("file").unionByName(latest_files(files).select("file"))
+    return sorted({r["file"] for r in both.collect()})
+
+
 def with_row_hash(rows: DataFrame) -> DataFrame:
     """Add ``_row_hash``, a hash of every column of the raw row."""
     return rows.withColumn("_row_hash", F.xxhash64(*rows.columns))

@@ -1,9 +1,10 @@
 """Comparing the older and newer extract of each area.
 
-OLD is an area's file with the earliest snapshot and NEW its latest.  Both
-comparisons reduce each file's rows to one version per (kind, id) first (an
-aggregation with map-side combine), then meet OLD and NEW in one full outer
-join on the element key.
+OLD is an area's file with the earliest snapshot and NEW its latest.  The
+element comparisons reduce each file's rows to one version per (kind, id)
+first (an aggregation with map-side combine), then meet OLD and NEW in one
+full outer join on the element key.  The contributor comparison needs no
+join: one aggregation per (area, uid) counts the rows of both sides.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapledger.functions import as_long
-from mapledger.operators.current import latest_files, oldest_files
+from mapledger.operators.current import latest_files, oldest_and_newest_file_names, oldest_files
 from mapledger.operators.current_sql import sql_long
 from mapledger.sources.tables import Extracts
 
@@ -90,6 +91,39 @@ def upsert_actions(ex: Extracts) -> DataFrame:
     return both.select("kind", "id", action.alias("action"), "old_version", "new_version")
 
 
+def contributor_retention(ex: Extracts) -> DataFrame:
+    """area, uid, status, num_rows: contributors found in only one of an
+    area's OLD and NEW files.  ``left`` names the last editor of OLD rows with
+    no row in NEW, ``joined`` one with rows in NEW only; num_rows counts the
+    node and way rows naming that uid in the file where it appears.  Typed
+    uids identify contributors; NULL (anonymous) is one contributor.
+
+    Rows of the two files meet a two-row-per-area side table (metadata,
+    broadcast by measured size); one aggregation per (area, uid) with partial
+    aggregation then counts both sides, so only one row per task, area and
+    uid crosses the shuffle.  The names of the OLD and NEW files become a
+    ``file IN (...)`` filter on the scans, so other snapshots are skipped.
+    An area with one file has OLD equal to NEW and reports nobody."""
+    sides = oldest_files(ex.files).select("file", "area", F.lit(True).alias("is_old")).unionByName(
+        latest_files(ex.files).select("file", "area", F.lit(False).alias("is_old"))
+    )
+    picked = F.col("file").isin(oldest_and_newest_file_names(ex.files))
+    cols = ["file", as_long("uid").alias("uid")]
+    rows = ex.nodes.where(picked).select(*cols).unionByName(ex.ways.where(picked).select(*cols))
+    rows = rows.join(sides, "file", "inner")
+    per_uid = rows.groupBy("area", "uid").agg(
+        F.count_if(F.col("is_old")).alias("old_rows"), F.count_if(~F.col("is_old")).alias("new_rows")
+    )
+    only_one = per_uid.where((F.col("old_rows") == 0) | (F.col("new_rows") == 0))
+    left = F.col("new_rows") == 0
+    return only_one.select(
+        "area",
+        "uid",
+        F.when(left, F.lit("left")).otherwise(F.lit("joined")).alias("status"),
+        F.when(left, F.col("old_rows")).otherwise(F.col("new_rows")).cast("bigint").alias("num_rows"),
+    )
+
+
 # Reference SQL (DuckDB) over the extract tables registered as views.
 
 _OLD_NEW_SQL = f"""
@@ -141,3 +175,24 @@ SELECT coalesce(o.kind, n.kind) AS kind, coalesce(o.id, n.id) AS id,
   o.version AS old_version, n.version AS new_version
 FROM o FULL OUTER JOIN n ON o.kind = n.kind AND o.id = n.id"""
 )
+
+CONTRIBUTOR_RETENTION_SQL = f"""
+WITH ranked AS (
+  SELECT file, area,
+         row_number() OVER (PARTITION BY area ORDER BY snapshot ASC, file ASC) AS first_rank,
+         row_number() OVER (PARTITION BY area ORDER BY snapshot DESC, file DESC) AS last_rank
+  FROM extract_files
+), sides AS (
+  SELECT file, area, true AS is_old FROM ranked WHERE first_rank = 1
+  UNION ALL SELECT file, area, false FROM ranked WHERE last_rank = 1
+), rows AS (
+  SELECT file, {sql_long('uid')} AS uid FROM extract_nodes
+  UNION ALL SELECT file, {sql_long('uid')} FROM extract_ways
+), per_uid AS (
+  SELECT s.area, r.uid, count(*) FILTER (WHERE s.is_old) AS old_rows, count(*) FILTER (WHERE NOT s.is_old) AS new_rows
+  FROM rows r JOIN sides s ON s.file = r.file GROUP BY s.area, r.uid
+)
+SELECT area, uid, CASE WHEN new_rows = 0 THEN 'left' ELSE 'joined' END AS status,
+       (CASE WHEN new_rows = 0 THEN old_rows ELSE new_rows END)::BIGINT AS num_rows
+FROM per_uid WHERE old_rows = 0 OR new_rows = 0
+"""

@@ -207,6 +207,35 @@ def amenities_per_area(ex: Extracts) -> DataFrame:
     )
 
 
+# Values longer than this many characters overflow the common VARCHAR(255)
+# text column of exports and spreadsheets; they are usually pasted notes.
+LONG_VALUE_CHARS = 255
+
+
+def long_tag_values(ex: Extracts, limit: int = LONG_VALUE_CHARS) -> DataFrame:
+    """key, num_tags, max_length, longest_kind, longest_id: per cleaned key,
+    the current tags whose value has more than ``limit`` characters, and the
+    element carrying the longest one (ties by kind, then id).
+
+    Long values are picked inside each element's tag array before anything
+    is exploded, so only they reach the one aggregation by key."""
+    long_only = F.filter("tags", lambda t: F.length(t["value"]) > limit)
+    tags = current_tagged(ex).select("kind", "id", F.inline(long_only))
+    sized = tags.select("kind", "id", "key", F.length("value").alias("len"))
+    per_key = sized.groupBy("key").agg(
+        F.count(F.lit(1)).alias("num_tags"),
+        F.max("len").alias("max_length"),
+        F.min(F.struct((-F.col("len")).alias("neg_len"), "kind", "id")).alias("longest"),
+    )
+    return per_key.select(
+        "key",
+        "num_tags",
+        "max_length",
+        F.col("longest.kind").alias("longest_kind"),
+        F.col("longest.id").alias("longest_id"),
+    )
+
+
 SEPARATORS = " -"
 
 
@@ -358,3 +387,12 @@ FROM all_tags t JOIN extract_files f ON f.file = t.file
 WHERE t.key = 'amenity' GROUP BY f.area, t.value"""
 )
 
+
+LONG_TAG_VALUES_SQL = (
+    CURRENT_TABLES_SQL
+    + """, long_tags AS (SELECT kind, id, key, length(value) AS len FROM all_tags WHERE length(value) > 255)
+SELECT key, count(*) AS num_tags, max(len) AS max_length,
+       first(kind ORDER BY len DESC, kind ASC, id ASC) AS longest_kind,
+       first(id ORDER BY len DESC, kind ASC, id ASC) AS longest_id
+FROM long_tags GROUP BY key"""
+)
