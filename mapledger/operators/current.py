@@ -4,9 +4,11 @@ Per area only the file with the greatest snapshot counts.  Among its rows (and
 those of other areas' newest files) each id keeps one row: the greatest
 integer version, NULL or non-integer lowest, then the greatest file name.
 Rows still tied (an id written twice with different content in one file) are
-settled by a hash of the whole raw row, so every query sees the same current
-row whichever columns it carries.  Elements present only in older files are
-gone.
+settled by a hash of the row's scalar attributes, so every query sees the
+same attributes of the current row whichever of them it carries; rows equal
+in all of those are settled by their tag list, then their member list.  The
+lists stay out of the hash so that queries about attributes never read them.
+Elements present only in older files are gone.
 
 Plan: ``extract_files`` (one row per file) is reduced to the names of the
 newest files, which become a literal ``file IN (...)`` filter on the element
@@ -31,6 +33,8 @@ from mapledger.operators.shaping import typed_node_columns, typed_way_columns
 from mapledger.sources.tables import Extracts
 
 NODE_PAYLOAD = ["lat", "lon", "user", "uid", "version", "changeset", "timestamp", "tag"]
+# List columns, in the order they settle rows whose scalar attributes are equal.
+LIST_COLUMNS = ["tag", "nd"]
 WAY_PAYLOAD = ["user", "uid", "version", "changeset", "timestamp", "nd", "tag"]
 
 
@@ -53,12 +57,14 @@ def pick_newest(rows: DataFrame, payload: Sequence[str], keys: Sequence[str] = (
     the payload columns.  Output: *keys, file, *payload, as in ``rows``."""
     v = as_long("version")
     tie = [F.col("_row_hash")] if "_row_hash" in rows.columns else []
+    lists = [c for c in LIST_COLUMNS if c in payload]
     ranked = F.struct(
         v.isNotNull().alias("_has_version"),
         v.alias("_version"),
         F.col("file"),
         *tie,
-        *[F.col(c) for c in payload],
+        *[F.col(c) for c in lists],
+        *[F.col(c) for c in payload if c not in lists],
     )
     best = rows.groupBy(*keys).agg(F.max(ranked).alias("_best"))
     return best.select(*keys, F.col("_best.file").alias("file"), *[F.col(f"_best.{c}").alias(c) for c in payload])
@@ -77,8 +83,9 @@ def oldest_and_newest_file_names(files: DataFrame) -> list[str]:
 
 
 def with_row_hash(rows: DataFrame) -> DataFrame:
-    """Add ``_row_hash``, a hash of every column of the raw row."""
-    return rows.withColumn("_row_hash", F.xxhash64(*rows.columns))
+    """Add ``_row_hash``, a hash of the raw row's scalar columns (every column
+    but the tag and member lists)."""
+    return rows.withColumn("_row_hash", F.xxhash64(*[c for c in rows.columns if c not in LIST_COLUMNS]))
 
 
 def _rows_of_newest_files(rows: DataFrame, files: DataFrame) -> DataFrame:
