@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mapledger import jobs
 from mapledger.operators import network, sketches
-from mapledger.operators.current import current_way_rows
+from mapledger.operators.current import current_elements, current_way_rows
 from mapledger.plans import incremental, sampling, warehouse
 from mapledger.sources import xml
 from mapledger.sources.tables import Extracts
@@ -52,6 +52,17 @@ def test_top_contributors_lists_every_name(spark, odd_dir):
     assert top.count() >= 10
 
 
+def test_conflicting_rows_settle_alike_whatever_is_carried(spark, odd_dir):
+    """An id written twice in one file with equal versions keeps the same
+    attributes whether a query carries only the uid or the tags as well."""
+    ex = Extracts(spark, odd_dir)
+    cols = ["kind", "id", "file", "uid", "user", "timestamp"]
+    narrow = current_elements(ex, ["uid", "user", "timestamp"]).select(*cols)
+    wide = current_elements(ex, ["tag", "changeset", "timestamp", "user", "uid"]).select(*cols)
+    assert narrow.exceptAll(wide).count() == 0
+    assert wide.exceptAll(narrow).count() == 0
+
+
 def test_components_match_union_find(spark, sf_small):
     ways = current_way_rows(Extracts(spark, sf_small), ["nd"]).collect()
     parent = {w["id"]: w["id"] for w in ways}
