@@ -407,6 +407,35 @@ def csv_round_trip(spark: SparkSession, tables_dir: str, file: str | None = None
     return warehouse.csv_round_trip(ex, target, folder)
 
 
+def csv_sink(spark: SparkSession, tables_dir: str, file: str | None = None) -> DataFrame:
+    """Exports one file's five tables (default: the first file by name) as
+    headed CSV and returns table_name, num_rows as read back from the CSV."""
+    ex = _ex(spark, tables_dir)
+    folder = run_dir(spark, "csv_sink")
+    warehouse.export_csv(ex, file or warehouse.first_file(ex), folder)
+    return warehouse.warehouse_counts(warehouse.read_csv_tables(spark, folder))
+
+
+def csv_source(spark: SparkSession, tables_dir: str, file: str | None = None) -> DataFrame:
+    """Exports one file's tables as CSV and reads the nodes back as text,
+    columns bound by header name."""
+    ex = _ex(spark, tables_dir)
+    folder = run_dir(spark, "csv_source")
+    warehouse.export_csv(ex, file or warehouse.first_file(ex), folder)
+    return warehouse.read_csv_table(spark, folder, "nodes")
+
+
+def typed_load(spark: SparkSession, tables_dir: str, file: str | None = None) -> DataFrame:
+    """Exports one file's tables as CSV, reads them back as text, types them
+    by column name into a new warehouse and returns its ways table."""
+    ex = _ex(spark, tables_dir)
+    folder = run_dir(spark, "typed_load_csv")
+    warehouse.export_csv(ex, file or warehouse.first_file(ex), folder)
+    target = warehouse.MapWarehouse(spark, run_dir(spark, "typed_load"))
+    warehouse.load_text_tables(warehouse.read_csv_tables(spark, folder), target)
+    return target.table("ways")
+
+
 def resumable_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads every extract file into cumulative tables, resuming where an
     earlier run over the same folder stopped."""

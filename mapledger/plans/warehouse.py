@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from mapledger.functions import as_double, as_long, is_rejected, tag_key, tag_type
 from mapledger.operators import shaping
 from mapledger.operators.current_sql import sql_double, sql_long, sql_rejected
+from mapledger.sources import xml
 from mapledger.sources.tables import NODE_COLUMNS, WAY_COLUMNS, Extracts
 
 TABLES = ["nodes", "nodes_tags", "ways", "ways_tags", "ways_nodes"]
@@ -249,15 +250,53 @@ def type_csv_nodes(df: DataFrame) -> DataFrame:
     )
 
 
-def csv_round_trip(ex: Extracts, file: str, folder: str) -> DataFrame:
-    """Export the five tables of ``file`` as CSV under ``folder`` and read
-    them back; returns the typed nodes read back."""
+def export_csv(ex: Extracts, file: str, folder: str) -> None:
+    """Write the five tables of ``file`` (exact repeats once) as headed CSV
+    folders under ``folder``, every value as text."""
     nodes = ex.nodes.where(F.col("file") == file).select(*NODE_COLUMNS).distinct()
     ways = ex.ways.where(F.col("file") == file).select(*WAY_COLUMNS).distinct()
     write_csv_tables(text_tables(nodes, ways), folder)
+
+
+def read_csv_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The five CSV tables under ``folder`` as text, bound by header name."""
+    return {name: read_csv_table(spark, folder, name) for name in TABLES}
+
+
+def type_text_table(name: str, df: DataFrame) -> DataFrame:
+    """A text table typed field by field to the schema of table ``name``:
+    integers and decimals only when the text is a plain number, text kept."""
+    typed = {"bigint": as_long, "double": as_double}
+    cols = []
+    for field in TABLE_SCHEMAS[name].split(", "):
+        col, kind = field.split(" ")
+        cols.append(typed[kind](col).alias(col) if kind in typed else F.col(col))
+    return df.select(*cols)
+
+
+def load_text_tables(tables: dict[str, DataFrame], warehouse: MapWarehouse) -> DataFrame:
+    """Type the five text tables by column name and publish them as the
+    warehouse's new version; returns the load report."""
+    warehouse.publish({name: type_text_table(name, tables[name]) for name in TABLES})
+    return warehouse.report()
+
+
+def csv_round_trip(ex: Extracts, file: str, folder: str) -> DataFrame:
+    """Export the five tables of ``file`` as CSV under ``folder`` and read
+    them back; returns the typed nodes read back."""
+    export_csv(ex, file, folder)
     return type_csv_nodes(read_csv_table(ex.spark, folder, "nodes"))
 
 
+def load_xml_extract(spark: SparkSession, folder: str, file: str, warehouse: MapWarehouse) -> DataFrame:
+    """Load the nodes and ways of one XML extract document (``file`` among the
+    documents under ``folder``) into the warehouse; relations are not part of
+    the five tables.  Returns the load report (see :func:`load_rows`)."""
+    nodes = xml.read_elements(spark, folder, "node").where(F.col("file") == file)
+    ways = xml.read_elements(spark, folder, "way").where(F.col("file") == file)
+    return load_rows(nodes, ways, warehouse)
+
+
 # Reference SQL (DuckDB) over the extract tables registered as views.  The
 # jobs' default file is the first by name; the full refresh loads the first
 # area's files, older first.
@@ -295,6 +334,39 @@ _TYPED_NODES = f"""SELECT DISTINCT id, {sql_double('lat')} AS lat, {sql_double('
 
 CSV_ROUND_TRIP_SQL = _FILE_ROWS_SQL + f"\n{_TYPED_NODES} FROM n"
 
+CSV_SINK_SQL = (
+    _FILE_ROWS_SQL
+    + f"""
+, kept AS (
+  SELECT kind, count(*) AS n FROM (
+    SELECT 'node' AS kind, struct_extract(tg, 'k') AS k FROM (SELECT unnest(tag) AS tg FROM n)
+    UNION ALL SELECT 'way', struct_extract(tg, 'k') FROM (SELECT unnest(tag) AS tg FROM w)
+  ) WHERE NOT {sql_rejected('k')} GROUP BY kind
+)
+SELECT 'nodes' AS table_name, (SELECT count(*) FROM n) AS num_rows
+UNION ALL SELECT 'nodes_tags', coalesce((SELECT n FROM kept WHERE kind = 'node'), 0)
+UNION ALL SELECT 'ways', (SELECT count(*) FROM w)
+UNION ALL SELECT 'ways_tags', coalesce((SELECT n FROM kept WHERE kind = 'way'), 0)
+UNION ALL SELECT 'ways_nodes', (SELECT coalesce(sum(len(nd)), 0)::BIGINT FROM w)"""
+)
+
+CSV_SOURCE_SQL = (
+    _FILE_ROWS_SQL
+    + """
+SELECT CAST(id AS VARCHAR) AS id, coalesce(lat, '') AS lat, coalesce(lon, '') AS lon, coalesce("user", '') AS "user",
+       coalesce(uid, '') AS uid, coalesce(version, '') AS version, coalesce(changeset, '') AS changeset,
+       coalesce("timestamp", '') AS "timestamp"
+FROM n"""
+)
+
+TYPED_LOAD_SQL = (
+    _FILE_ROWS_SQL
+    + f"""
+SELECT id, coalesce("user", '') AS "user", {sql_long('uid')} AS uid, coalesce(version, '') AS version,
+       {sql_long('changeset')} AS changeset, coalesce("timestamp", '') AS "timestamp"
+FROM w"""
+)
+
 FULL_REFRESH_SQL = f"""
 WITH first_area AS (SELECT min(area) AS area FROM extract_files),
 a AS (
