@@ -251,6 +251,11 @@ def long_tag_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tags.long_tag_values(_ex(spark, tables_dir))
 
 
+def key_prefix_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """prefix, num_keys, num_tags, num_multi_colon_keys of kept raw keys."""
+    return tags.key_prefix_groups(_ex(spark, tables_dir))
+
+
 # Quality ---------------------------------------------------------------------
 
 

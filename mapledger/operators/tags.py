@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from mapledger.functions import (
     ascii_lower,
     has_clean_tag,
+    is_rejected,
     key_shape,
     num_clean_tags,
     simple_lower,
@@ -119,6 +120,22 @@ def key_shape_audit(ex: Extracts) -> DataFrame:
     return counts.select("k", key_shape(F.col("k")).alias("shape"), "num_tags")
 
 
+def key_prefix_groups(ex: Extracts) -> DataFrame:
+    """prefix, num_keys, num_tags, num_multi_colon_keys: the kept raw keys of
+    current nodes and ways grouped by their text before the first colon (the
+    whole key when it has none), so hundreds of keys read as a few families.
+    Keys with two or more colons, which the namespaced split leaves whole,
+    join the family of their first segment.
+
+    Counted per raw key first (partial aggregation), then per prefix."""
+    raw = current_elements(ex, ["tag"]).select(F.explode("tag.k").alias("k")).where(~is_rejected(F.col("k")))
+    per_key = raw.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    return per_key.groupBy(F.substring_index("k", ":", 1).alias("prefix")).agg(
+        F.count(F.lit(1)).alias("num_keys"),
+        F.sum("n").cast("bigint").alias("num_tags"),
+        F.count_if(F.regexp_count(F.col("k"), F.lit(":")) >= 2).alias("num_multi_colon_keys"),
+    )
+
 def fixme_tags(ex: Extracts) -> DataFrame:
     """kind, id, key, value of tags whose key is 'fixme' in any ASCII case."""
     return all_tags(ex).where(ascii_lower("key") == "fixme").select("kind", "id", "key", "value")
@@ -396,3 +413,10 @@ SELECT key, count(*) AS num_tags, max(len) AS max_length,
        first(id ORDER BY len DESC, kind ASC, id ASC) AS longest_id
 FROM long_tags GROUP BY key"""
 )
+
+KEY_PREFIX_GROUPS_SQL = (
+    CURRENT_TABLES_SQL
+    + f"""SELECT split_part(k, ':', 1) AS prefix, count(DISTINCT k) AS num_keys, count(*) AS num_tags,
+  count(DISTINCT k) FILTER (WHERE length(k) - length(replace(k, ':', '')) >= 2) AS num_multi_colon_keys
+FROM raw_tag_entries WHERE NOT {sql_rejected('k')} GROUP BY split_part(k, ':', 1)"""
+)

@@ -1,4 +1,4 @@
-"""Relation member, overlap, long-value and retention audits on a hand-built
+"""Relation member, overlap, long-value, key-family and retention audits on a hand-built
 extract, with expected results worked out by hand and the reference SQL run
 over the same rows.
 
@@ -53,7 +53,8 @@ NODES = [
     (5, A_NEW, "10.5", "20.5", "gus", "x12", "1", "3", T, [tag("note", "q" * 300), tag("#note", "z" * 500)]),
     (1, B_NEW, "0.1", "0.1", "ann", "10", "5", "4", T, None),
     (6, B_NEW, "0.6", "0.6", "hal", "13", "1", "4", T, None),
-    (6, C_2026, "5.6", "5.6", "hal", "13", "1", "5", T, [tag("fixme", "f" * 400)]),
+    (6, C_2026, "5.6", "5.6", "hal", "13", "1", "5", T,
+     [tag("fixme", "f" * 400), tag("destination:ref:backward", "A1"), tag("destination:street", "Main")]),
     (7, C_2025, "5.7", "5.7", "ida", "14", "1", "5", T, None),
     (8, C_2024, "5.8", "5.8", "jo", "15", "1", "5", T, None),
     (8, C_2026, "5.8", "5.8", "kim", "16", "2", "5", T, None),
@@ -123,6 +124,12 @@ def test_long_tag_values_limit(spark, built):
     assert got == [("description", 1), ("fixme", 1), ("note", 3)]
 
 
+def test_key_prefix_groups(spark, built):
+    got = rows(jobs.key_prefix_groups(spark, built), "prefix", "num_keys", "num_tags", "num_multi_colon_keys")
+    # '#note' is rejected; the two destination keys form one family.
+    assert got == [("description", 1, 1, 0), ("destination", 2, 2, 1), ("fixme", 1, 1, 0), ("note", 1, 3, 0)]
+
+
 def test_contributor_retention(spark, built):
     got = rows(jobs.contributor_retention(spark, built), "area", "uid", "status", "num_rows")
     assert got == [
@@ -141,6 +148,7 @@ def test_contributor_retention(spark, built):
         (jobs.area_overlap, quality.AREA_OVERLAP_SQL),
         (jobs.long_tag_values, tags.LONG_TAG_VALUES_SQL),
         (jobs.contributor_retention, history.CONTRIBUTOR_RETENTION_SQL),
+        (jobs.key_prefix_groups, tags.KEY_PREFIX_GROUPS_SQL),
     ],
 )
 def test_built_rows_match_reference_sql(spark, built, job, sql):
