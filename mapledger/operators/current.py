@@ -13,7 +13,9 @@ Elements present only in older files are gone.
 Plan: ``extract_files`` (one row per file) is reduced to the names of the
 newest files, which become a literal ``file IN (...)`` filter on the element
 scans: Parquet row groups of other files are skipped by their statistics, and
-a table partitioned by file is pruned to the newest partitions.  The pick is
+a table partitioned by file is pruned to the newest partitions.  With more
+than ``MAX_LISTED_FILES`` areas the names stay off the driver and a semi
+join on file selects the rows instead.  The pick is
 a single ``groupBy`` of ``max(struct)``, whose partial aggregation collapses
 repeats on every task before the one shuffle by key; nodes and ways share
 that shuffle, keyed by (kind, id).  Callers name the columns they need so
@@ -22,7 +24,7 @@ only those travel through the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,26 +72,46 @@ def pick_newest(rows: DataFrame, payload: Sequence[str], keys: Sequence[str] = (
     return best.select(*keys, F.col("_best.file").alias("file"), *[F.col(f"_best.{c}").alias(c) for c in payload])
 
 
-def newest_file_names(files: DataFrame) -> list[str]:
-    """Names of the newest file of every area (one per area: metadata)."""
-    return sorted(r["file"] for r in latest_files(files).select("file").collect())
+# Most file names a selection lists in the plan; more are matched by a join.
+MAX_LISTED_FILES = 10_000
 
 
-def oldest_and_newest_file_names(files: DataFrame) -> list[str]:
-    """Names of the oldest and the newest file of every area (at most two
-    per area: metadata), for filters pushed into the element scans."""
-    both = oldest_files(files).select("file").unionByName(latest_files(files).select("file"))
-    return sorted({r["file"] for r in both.collect()})
+def file_selector(picked: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter keeping the rows whose ``file`` is among ``picked`` (metadata
+    with a ``file`` column, such as the newest file of every area).
+
+    Up to ``MAX_LISTED_FILES`` names are collected once and become a literal
+    ``file IN (...)`` filter, which reaches the Parquet scans (row groups of
+    other files are skipped, a table partitioned by file is pruned).  Beyond
+    that the names never reach the driver: rows meet the picked files in a
+    left semi join, broadcast by measured size or shuffled."""
+    files = picked.select("file").distinct()
+    names = [r["file"] for r in files.limit(MAX_LISTED_FILES + 1).collect()]
+    if len(names) <= MAX_LISTED_FILES:
+        condition = F.col("file").isin(sorted(names))
+        return lambda rows: rows.where(condition)
+    return lambda rows: rows.join(files, "file", "left_semi").select(*rows.columns)
+
+
+def newest_selector(files: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Keeps rows of the newest file of every area."""
+    return file_selector(latest_files(files))
+
+
+def oldest_and_newest_selector(files: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Keeps rows of the oldest and the newest file of every area."""
+    return file_selector(oldest_files(files).select("file").unionByName(latest_files(files).select("file")))
 
 
 def with_row_hash(rows: DataFrame) -> DataFrame:
     """Add ``_row_hash``, a hash of the raw row's scalar columns (every column
-    but the tag and member lists)."""
-    return rows.withColumn("_row_hash", F.xxhash64(*[c for c in rows.columns if c not in LIST_COLUMNS]))
+    but the tag and member lists), taken in name order so that it does not
+    depend on how a plan orders the columns."""
+    return rows.withColumn("_row_hash", F.xxhash64(*sorted(c for c in rows.columns if c not in LIST_COLUMNS)))
 
 
 def _rows_of_newest_files(rows: DataFrame, files: DataFrame) -> DataFrame:
-    return with_row_hash(rows.where(F.col("file").isin(newest_file_names(files))))
+    return with_row_hash(newest_selector(files)(rows))
 
 
 def current_node_rows(ex: Extracts, payload: Sequence[str] = NODE_PAYLOAD) -> DataFrame:
@@ -132,9 +154,9 @@ def current_elements(ex: Extracts, payload: Sequence[str]) -> DataFrame:
     payload columns must exist on both kinds (user, uid, version, changeset,
     timestamp, tag).  Both kinds go through one shuffle keyed by (kind, id)."""
     cols = list(dict.fromkeys(["id", "file", "version", *payload]))
-    newest = newest_file_names(ex.files)
-    nodes = with_row_hash(ex.nodes.where(F.col("file").isin(newest))).select(F.lit("node").alias("kind"), *cols, "_row_hash")
-    ways = with_row_hash(ex.ways.where(F.col("file").isin(newest))).select(F.lit("way").alias("kind"), *cols, "_row_hash")
+    newest = newest_selector(ex.files)
+    nodes = with_row_hash(newest(ex.nodes)).select(F.lit("node").alias("kind"), *cols, "_row_hash")
+    ways = with_row_hash(newest(ex.ways)).select(F.lit("way").alias("kind"), *cols, "_row_hash")
     picked = pick_newest(nodes.unionByName(ways), [c for c in cols if c not in ("id", "file")], keys=("kind", "id"))
     return picked.select("kind", "id", "file", *payload)
 

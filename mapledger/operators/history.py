@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapledger.functions import as_long
-from mapledger.operators.current import latest_files, oldest_and_newest_file_names, oldest_files
+from mapledger.operators.current import latest_files, oldest_and_newest_selector, oldest_files
 from mapledger.operators.current_sql import sql_long
 from mapledger.sources.tables import Extracts
 
@@ -101,15 +101,15 @@ def contributor_retention(ex: Extracts) -> DataFrame:
     Rows of the two files meet a two-row-per-area side table (metadata,
     broadcast by measured size); one aggregation per (area, uid) with partial
     aggregation then counts both sides, so only one row per task, area and
-    uid crosses the shuffle.  The names of the OLD and NEW files become a
-    ``file IN (...)`` filter on the scans, so other snapshots are skipped.
+    uid crosses the shuffle.  The OLD and NEW files are selected in the
+    scans (see :func:`file_selector`), so other snapshots are skipped.
     An area with one file has OLD equal to NEW and reports nobody."""
     sides = oldest_files(ex.files).select("file", "area", F.lit(True).alias("is_old")).unionByName(
         latest_files(ex.files).select("file", "area", F.lit(False).alias("is_old"))
     )
-    picked = F.col("file").isin(oldest_and_newest_file_names(ex.files))
+    picked = oldest_and_newest_selector(ex.files)
     cols = ["file", as_long("uid").alias("uid")]
-    rows = ex.nodes.where(picked).select(*cols).unionByName(ex.ways.where(picked).select(*cols))
+    rows = picked(ex.nodes).select(*cols).unionByName(picked(ex.ways).select(*cols))
     rows = rows.join(sides, "file", "inner")
     per_uid = rows.groupBy("area", "uid").agg(
         F.count_if(F.col("is_old")).alias("old_rows"), F.count_if(~F.col("is_old")).alias("new_rows")

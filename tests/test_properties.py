@@ -63,6 +63,21 @@ def test_conflicting_rows_settle_alike_whatever_is_carried(spark, odd_dir):
     assert wide.exceptAll(narrow).count() == 0
 
 
+def test_file_selection_by_join_matches_the_listed_filter(spark, odd_dir, monkeypatch):
+    """With more areas than the listed-name limit the newest files are
+    selected by a semi join; the rows must be the same."""
+    from mapledger.operators import current
+
+    ex = Extracts(spark, odd_dir)
+    listed = current.current_elements(ex, ["uid", "timestamp"]).collect()
+    overlap_listed = jobs.area_overlap(spark, odd_dir).collect()
+    monkeypatch.setattr(current, "MAX_LISTED_FILES", 0)
+    joined_df = current.current_elements(ex, ["uid", "timestamp"])
+    assert "LeftSemi" in joined_df._jdf.queryExecution().optimizedPlan().toString()
+    assert Counter(joined_df.collect()) == Counter(listed)
+    assert Counter(jobs.area_overlap(spark, odd_dir).collect()) == Counter(overlap_listed)
+
+
 def test_components_match_union_find(spark, sf_small):
     ways = current_way_rows(Extracts(spark, sf_small), ["nd"]).collect()
     parent = {w["id"]: w["id"] for w in ways}
