@@ -412,33 +412,32 @@ def csv_round_trip(spark: SparkSession, tables_dir: str, file: str | None = None
     return warehouse.csv_round_trip(ex, target, folder)
 
 
-def csv_sink(spark: SparkSession, tables_dir: str, file: str | None = None) -> DataFrame:
-    """Exports one file's five tables (default: the first file by name) as
-    headed CSV and returns table_name, num_rows as read back from the CSV."""
+def csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exports the five tables of every extract file as headed CSV (each row
+    with its file) and returns file, table_name, num_rows as read back."""
     ex = _ex(spark, tables_dir)
     folder = run_dir(spark, "csv_sink")
-    warehouse.export_csv(ex, file or warehouse.first_file(ex), folder)
-    return warehouse.warehouse_counts(warehouse.read_csv_tables(spark, folder))
+    warehouse.export_all_csv(ex, folder)
+    return warehouse.csv_counts_per_file(ex, warehouse.read_csv_tables(spark, folder, keep_file=True))
 
 
-def csv_source(spark: SparkSession, tables_dir: str, file: str | None = None) -> DataFrame:
-    """Exports one file's tables as CSV and reads the nodes back as text,
-    columns bound by header name."""
+def csv_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exports every file's tables as CSV and reads the nodes back as text,
+    columns bound by header name: file, then the eight node columns."""
     ex = _ex(spark, tables_dir)
     folder = run_dir(spark, "csv_source")
-    warehouse.export_csv(ex, file or warehouse.first_file(ex), folder)
-    return warehouse.read_csv_table(spark, folder, "nodes")
+    warehouse.export_all_csv(ex, folder)
+    return warehouse.read_csv_table(spark, folder, "nodes", keep_file=True)
 
 
-def typed_load(spark: SparkSession, tables_dir: str, file: str | None = None) -> DataFrame:
-    """Exports one file's tables as CSV, reads them back as text, types them
-    by column name into a new warehouse and returns its ways table."""
+def typed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exports every file's tables as CSV, reads them back as text, appends
+    them typed by column name to typed tables and returns the ways table."""
     ex = _ex(spark, tables_dir)
-    folder = run_dir(spark, "typed_load_csv")
-    warehouse.export_csv(ex, file or warehouse.first_file(ex), folder)
-    target = warehouse.MapWarehouse(spark, run_dir(spark, "typed_load"))
-    warehouse.load_text_tables(warehouse.read_csv_tables(spark, folder), target)
-    return target.table("ways")
+    folder = run_dir(spark, "typed_load")
+    warehouse.export_all_csv(ex, f"{folder}/csv")
+    tables = warehouse.append_typed(warehouse.read_csv_tables(spark, f"{folder}/csv", keep_file=True), f"{folder}/typed")
+    return tables["ways"]
 
 
 def resumable_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -167,18 +167,21 @@ def warehouse_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def text_tables(nodes: DataFrame, ways: DataFrame) -> dict[str, DataFrame]:
+def text_tables(nodes: DataFrame, ways: DataFrame, keep_file: bool = False) -> dict[str, DataFrame]:
     """The five tables with every value as written in the source, '' when
-    absent (positions are written as decimal text)."""
+    absent (positions are written as decimal text).  With ``keep_file``
+    every table also carries the extract ``file`` its rows come from."""
 
     def t(c: str) -> F.Column:
         return F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c)
 
-    tag_cols = [F.col("id").cast("string").alias("id"), F.inline("tag")]
+    origin = [F.col("file")] if keep_file else []
+    tag_cols = [*origin, F.col("id").cast("string").alias("id"), F.inline("tag")]
 
     def tags(df: DataFrame) -> DataFrame:
         entries = df.select(*tag_cols).where(~is_rejected(F.col("k")))
         cleaned = entries.select(
+            *origin,
             "id",
             tag_key(F.col("k")).alias("key"),
             F.coalesce(F.col("v"), F.lit("")).alias("value"),
@@ -186,14 +189,15 @@ def text_tables(nodes: DataFrame, ways: DataFrame) -> dict[str, DataFrame]:
         )
         return cleaned
 
+    node_cols = ["id", "lat", "lon", "user", "uid", "version", "changeset", "timestamp"]
+    way_cols = ["id", "user", "uid", "version", "changeset", "timestamp"]
+    members = ways.select(*origin, F.col("id"), F.posexplode("nd").alias("position", "node_id"))
     return {
-        "nodes": nodes.select(*[t(c) for c in ["id", "lat", "lon", "user", "uid", "version", "changeset", "timestamp"]]),
+        "nodes": nodes.select(*origin, *[t(c) for c in node_cols]),
         "nodes_tags": tags(nodes),
-        "ways": ways.select(*[t(c) for c in ["id", "user", "uid", "version", "changeset", "timestamp"]]),
+        "ways": ways.select(*origin, *[t(c) for c in way_cols]),
         "ways_tags": tags(ways),
-        "ways_nodes": ways.select(F.col("id"), F.posexplode("nd").alias("position", "node_id")).select(
-            t("id"), t("node_id"), t("position")
-        ),
+        "ways_nodes": members.select(*origin, t("id"), t("node_id"), t("position")),
     }
 
 
@@ -226,10 +230,11 @@ def write_csv_tables(tables: dict[str, DataFrame], folder: str) -> None:
         df.select(*sorted(df.columns)).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{folder}/{name}")
 
 
-def read_csv_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A CSV table read as text and bound by header name."""
+def read_csv_table(spark: SparkSession, folder: str, name: str, keep_file: bool = False) -> DataFrame:
+    """A CSV table read as text and bound by header name; with ``keep_file``
+    the ``file`` column comes first."""
     df = spark.read.options(**CSV_READ_OPTIONS).csv(f"{folder}/{name}")
-    columns = [c.split()[0] for c in TABLE_SCHEMAS[name].split(", ")]
+    columns = (["file"] if keep_file else []) + [c.split()[0] for c in TABLE_SCHEMAS[name].split(", ")]
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"CSV table {name} lacks columns {missing}")
@@ -258,27 +263,51 @@ def export_csv(ex: Extracts, file: str, folder: str) -> None:
     write_csv_tables(text_tables(nodes, ways), folder)
 
 
-def read_csv_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def export_all_csv(ex: Extracts, folder: str) -> None:
+    """Write the five tables of every extract file (exact repeats once per
+    file) as headed CSV folders under ``folder``, each row with its ``file``."""
+    nodes = ex.nodes.select(*NODE_COLUMNS).distinct()
+    ways = ex.ways.select(*WAY_COLUMNS).distinct()
+    write_csv_tables(text_tables(nodes, ways, keep_file=True), folder)
+
+
+def read_csv_tables(spark: SparkSession, folder: str, keep_file: bool = False) -> dict[str, DataFrame]:
     """The five CSV tables under ``folder`` as text, bound by header name."""
-    return {name: read_csv_table(spark, folder, name) for name in TABLES}
+    return {name: read_csv_table(spark, folder, name, keep_file) for name in TABLES}
 
 
 def type_text_table(name: str, df: DataFrame) -> DataFrame:
     """A text table typed field by field to the schema of table ``name``:
-    integers and decimals only when the text is a plain number, text kept."""
+    integers and decimals only when the text is a plain number, text kept.
+    A ``file`` column, if present, stays in front."""
     typed = {"bigint": as_long, "double": as_double}
-    cols = []
+    cols = [F.col("file")] if "file" in df.columns else []
     for field in TABLE_SCHEMAS[name].split(", "):
         col, kind = field.split(" ")
         cols.append(typed[kind](col).alias(col) if kind in typed else F.col(col))
     return df.select(*cols)
 
 
-def load_text_tables(tables: dict[str, DataFrame], warehouse: MapWarehouse) -> DataFrame:
-    """Type the five text tables by column name and publish them as the
-    warehouse's new version; returns the load report."""
-    warehouse.publish({name: type_text_table(name, tables[name]) for name in TABLES})
-    return warehouse.report()
+def append_typed(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Append the five text tables, typed by column name, to typed Parquet
+    tables under ``folder``; returns the tables as now stored."""
+    spark = next(iter(tables.values())).sparkSession
+    for name in TABLES:
+        type_text_table(name, tables[name]).write.mode("append").parquet(f"{folder}/{name}")
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in TABLES}
+
+
+def csv_counts_per_file(ex: Extracts, tables: dict[str, DataFrame]) -> DataFrame:
+    """file, table_name, num_rows for every file of ``extract_files`` and
+    each of the five tables (carrying ``file``), zeros included."""
+    parts = [tables[name].groupBy("file").agg(F.count(F.lit(1)).alias("num_rows")).select(
+        "file", F.lit(name).alias("table_name"), "num_rows") for name in TABLES]
+    counts = parts[0]
+    for p in parts[1:]:
+        counts = counts.unionByName(p)
+    grid = ex.files.select("file", F.explode(F.array(*[F.lit(n) for n in TABLES])).alias("table_name"))
+    out = grid.join(counts, ["file", "table_name"], "left")
+    return out.select("file", "table_name", F.coalesce("num_rows", F.lit(0)).cast("bigint").alias("num_rows"))
 
 
 def csv_round_trip(ex: Extracts, file: str, folder: str) -> DataFrame:
@@ -334,35 +363,44 @@ _TYPED_NODES = f"""SELECT DISTINCT id, {sql_double('lat')} AS lat, {sql_double('
 
 CSV_ROUND_TRIP_SQL = _FILE_ROWS_SQL + f"\n{_TYPED_NODES} FROM n"
 
+_ALL_FILE_ROWS_SQL = """
+WITH n AS (SELECT DISTINCT * FROM extract_nodes),
+w AS (SELECT DISTINCT * FROM extract_ways)"""
+
 CSV_SINK_SQL = (
-    _FILE_ROWS_SQL
+    _ALL_FILE_ROWS_SQL
     + f"""
 , kept AS (
-  SELECT kind, count(*) AS n FROM (
-    SELECT 'node' AS kind, struct_extract(tg, 'k') AS k FROM (SELECT unnest(tag) AS tg FROM n)
-    UNION ALL SELECT 'way', struct_extract(tg, 'k') FROM (SELECT unnest(tag) AS tg FROM w)
-  ) WHERE NOT {sql_rejected('k')} GROUP BY kind
+  SELECT file, kind, count(*) AS n FROM (
+    SELECT file, 'node' AS kind, struct_extract(tg, 'k') AS k FROM (SELECT file, unnest(tag) AS tg FROM n)
+    UNION ALL SELECT file, 'way', struct_extract(tg, 'k') FROM (SELECT file, unnest(tag) AS tg FROM w)
+  ) WHERE NOT {sql_rejected('k')} GROUP BY file, kind
+), counts AS (
+  SELECT file, 'nodes' AS table_name, count(*) AS num_rows FROM n GROUP BY file
+  UNION ALL SELECT file, 'nodes_tags', n FROM kept WHERE kind = 'node'
+  UNION ALL SELECT file, 'ways', count(*) FROM w GROUP BY file
+  UNION ALL SELECT file, 'ways_tags', n FROM kept WHERE kind = 'way'
+  UNION ALL SELECT file, 'ways_nodes', sum(len(nd)) FROM w GROUP BY file
+), tables AS (
+  SELECT * FROM (VALUES ('nodes'), ('nodes_tags'), ('ways'), ('ways_tags'), ('ways_nodes')) t(table_name)
 )
-SELECT 'nodes' AS table_name, (SELECT count(*) FROM n) AS num_rows
-UNION ALL SELECT 'nodes_tags', coalesce((SELECT n FROM kept WHERE kind = 'node'), 0)
-UNION ALL SELECT 'ways', (SELECT count(*) FROM w)
-UNION ALL SELECT 'ways_tags', coalesce((SELECT n FROM kept WHERE kind = 'way'), 0)
-UNION ALL SELECT 'ways_nodes', (SELECT coalesce(sum(len(nd)), 0)::BIGINT FROM w)"""
+SELECT f.file, t.table_name, coalesce(c.num_rows, 0)::BIGINT AS num_rows
+FROM extract_files f CROSS JOIN tables t LEFT JOIN counts c ON c.file = f.file AND c.table_name = t.table_name"""
 )
 
 CSV_SOURCE_SQL = (
-    _FILE_ROWS_SQL
+    _ALL_FILE_ROWS_SQL
     + """
-SELECT CAST(id AS VARCHAR) AS id, coalesce(lat, '') AS lat, coalesce(lon, '') AS lon, coalesce("user", '') AS "user",
+SELECT file, CAST(id AS VARCHAR) AS id, coalesce(lat, '') AS lat, coalesce(lon, '') AS lon, coalesce("user", '') AS "user",
        coalesce(uid, '') AS uid, coalesce(version, '') AS version, coalesce(changeset, '') AS changeset,
        coalesce("timestamp", '') AS "timestamp"
 FROM n"""
 )
 
 TYPED_LOAD_SQL = (
-    _FILE_ROWS_SQL
+    _ALL_FILE_ROWS_SQL
     + f"""
-SELECT id, coalesce("user", '') AS "user", {sql_long('uid')} AS uid, coalesce(version, '') AS version,
+SELECT file, id, coalesce("user", '') AS "user", {sql_long('uid')} AS uid, coalesce(version, '') AS version,
        {sql_long('changeset')} AS changeset, coalesce("timestamp", '') AS "timestamp"
 FROM w"""
 )
