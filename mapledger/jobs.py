@@ -153,6 +153,11 @@ def changeset_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return contrib.changeset_sizes(_ex(spark, tables_dir))
 
 
+def changeset_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """changeset, num_nodes, num_areas and the box of each batch's nodes."""
+    return contrib.changeset_extent(_ex(spark, tables_dir))
+
+
 def top_contributor_per_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     """area, uid, num_contributions, share."""
     return contrib.top_contributor_per_area(_ex(spark, tables_dir))

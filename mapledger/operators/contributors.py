@@ -20,9 +20,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mapledger.functions import as_long, edit_time, edit_year
-from mapledger.operators.current import current_elements, with_area
-from mapledger.operators.current_sql import CURRENT_TABLES_SQL, sql_long
+from mapledger.functions import as_double, as_long, edit_time, edit_year
+from mapledger.operators.current import current_elements, current_node_rows, with_area
+from mapledger.operators.current_sql import CURRENT_TABLES_SQL, sql_double, sql_long
 from mapledger.sources.tables import Extracts
 
 
@@ -210,6 +210,41 @@ def changeset_sizes(ex: Extracts) -> DataFrame:
     )
 
 
+def changeset_extent(ex: Extracts) -> DataFrame:
+    """changeset, num_nodes, num_areas, min_lat, max_lat, min_lon, max_lon:
+    per edit batch, how many current nodes it last touched, in how many
+    areas (by the node's current file) and the box around their usable
+    coordinates.  A batch spanning many areas or a wide box is usually an
+    import or an automated edit.
+
+    Two-level aggregation, (changeset, area) then changeset, both with
+    partial aggregation, so one huge batch costs a row per task and area."""
+    nodes = with_area(current_node_rows(ex, ["lat", "lon", "changeset"]), ex.files).select(
+        "area",
+        as_long("changeset").alias("changeset"),
+        as_double("lat").alias("lat"),
+        as_double("lon").alias("lon"),
+    )
+    per_area = (
+        nodes.where(F.col("changeset").isNotNull())
+        .groupBy("changeset", "area")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min("lat").alias("min_lat"),
+            F.max("lat").alias("max_lat"),
+            F.min("lon").alias("min_lon"),
+            F.max("lon").alias("max_lon"),
+        )
+    )
+    return per_area.groupBy("changeset").agg(
+        F.sum("n").cast("bigint").alias("num_nodes"),
+        F.count(F.lit(1)).alias("num_areas"),
+        F.min("min_lat").alias("min_lat"),
+        F.max("max_lat").alias("max_lat"),
+        F.min("min_lon").alias("min_lon"),
+        F.max("max_lon").alias("max_lon"),
+    )
+
 def top_contributor_per_area(ex: Extracts) -> DataFrame:
     """area, uid, num_contributions, share: each area's leading uid (ties by
     uid ascending, NULL first) and its share of the area's current elements.
@@ -346,3 +381,14 @@ TOP_CONTRIBUTOR_PER_AREA_SQL = (
 )
 SELECT area, uid, n AS num_contributions, n::DOUBLE / total AS share FROM ranked WHERE rk = 1"""
 )
+
+CHANGESET_EXTENT_SQL = (
+    CURRENT_TABLES_SQL
+    + f""", placed AS (
+  SELECT {sql_long('n.changeset')} AS changeset, l.area, {sql_double('n.lat')} AS lat, {sql_double('n.lon')} AS lon
+  FROM cur_nodes_raw n JOIN latest_files l ON l.file = n.file
+)
+SELECT changeset, count(*) AS num_nodes, count(DISTINCT area) AS num_areas,
+       min(lat) AS min_lat, max(lat) AS max_lat, min(lon) AS min_lon, max(lon) AS max_lon
+FROM placed WHERE changeset IS NOT NULL GROUP BY changeset"""
+)

@@ -1,4 +1,4 @@
-"""Relation member, overlap, long-value, key-family and retention audits on a hand-built
+"""Relation member, overlap, long-value, key-family, edit-batch and retention audits on a hand-built
 extract, with expected results worked out by hand and the reference SQL run
 over the same rows.
 
@@ -14,7 +14,7 @@ from __future__ import annotations
 import pytest
 
 from mapledger import jobs
-from mapledger.operators import history, quality, tags
+from mapledger.operators import contributors, history, quality, tags
 from tests.conftest import snapshot, write_extracts
 from tests.oracle import diff
 
@@ -53,6 +53,7 @@ NODES = [
     (5, A_NEW, "10.5", "20.5", "gus", "x12", "1", "3", T, [tag("note", "q" * 300), tag("#note", "z" * 500)]),
     (1, B_NEW, "0.1", "0.1", "ann", "10", "5", "4", T, None),
     (6, B_NEW, "0.6", "0.6", "hal", "13", "1", "4", T, None),
+    (9, B_NEW, "0.9", "0.9", "lu", "17", "1", "3", T, None),
     (6, C_2026, "5.6", "5.6", "hal", "13", "1", "5", T,
      [tag("fixme", "f" * 400), tag("destination:ref:backward", "A1"), tag("destination:street", "Main")]),
     (7, C_2025, "5.7", "5.7", "ida", "14", "1", "5", T, None),
@@ -143,6 +144,17 @@ def test_key_prefix_groups(spark, built):
     assert got == [("description", 1, 1, 0), ("destination", 2, 2, 1), ("fixme", 1, 1, 0), ("note", 1, 3, 0)]
 
 
+def test_changeset_extent(spark, built):
+    got = rows(jobs.changeset_extent(spark, built), "changeset", "num_nodes", "num_areas", "min_lat", "max_lat", "min_lon", "max_lon")
+    # Node 1's current row is b's (version 5); node 6's is c's (equal
+    # versions, greater file name); changeset 3 spans areas a and b.
+    assert got == [
+        (3, 3, 2, 0.9, 10.5, 0.9, 20.5),
+        (4, 1, 1, 0.1, 0.1, 0.1, 0.1),
+        (5, 2, 1, 5.6, 5.8, 5.6, 5.8),
+    ]
+
+
 def test_contributor_retention(spark, built):
     got = rows(jobs.contributor_retention(spark, built), "area", "uid", "status", "num_rows")
     assert got == [
@@ -162,6 +174,7 @@ def test_contributor_retention(spark, built):
         (jobs.long_tag_values, tags.LONG_TAG_VALUES_SQL),
         (jobs.contributor_retention, history.CONTRIBUTOR_RETENTION_SQL),
         (jobs.key_prefix_groups, tags.KEY_PREFIX_GROUPS_SQL),
+        (jobs.changeset_extent, contributors.CHANGESET_EXTENT_SQL),
     ],
 )
 def test_built_rows_match_reference_sql(spark, built, job, sql):
