@@ -155,25 +155,15 @@ def key_cooccurrence(ex: Extracts) -> DataFrame:
     """key_a, key_b, num_elements: elements carrying both keys, key_a < key_b.
 
     Pairs are built inside each element row from its own sorted distinct keys
-    (higher-order functions, no self-join or grouping of elements), so the
-    work per element is bounded by that element's tag list."""
+    (no self-join or grouping of elements): each key is exploded with its
+    position, then paired with the keys after it.  No row ever holds more
+    than the element's own key list, so an element with thousands of keys
+    streams its pairs instead of building them all in one array."""
     keys = current_tagged(ex).select(F.array_sort(F.array_distinct(F.col("tags.key"))).alias("keys"))
-    pairs = keys.select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    "keys",
-                    lambda a, i: F.transform(
-                        F.slice("keys", i + 2, F.greatest(F.size("keys") - i - 1, F.lit(0))),
-                        lambda b: F.struct(a.alias("key_a"), b.alias("key_b")),
-                    ),
-                )
-            )
-        ).alias("p")
-    ).where(F.col("p").isNotNull())
-    return pairs.groupBy(F.col("p.key_a").alias("key_a"), F.col("p.key_b").alias("key_b")).agg(
-        F.count(F.lit(1)).alias("num_elements")
-    )
+    firsts = keys.select("keys", F.posexplode("keys").alias("i", "key_a"))
+    later = F.slice("keys", F.col("i") + 2, F.greatest(F.size("keys") - F.col("i") - 1, F.lit(0)))
+    pairs = firsts.select("key_a", F.explode(later).alias("key_b"))
+    return pairs.groupBy("key_a", "key_b").agg(F.count(F.lit(1)).alias("num_elements"))
 
 
 def value_variants(ex: Extracts) -> DataFrame:

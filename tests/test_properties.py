@@ -78,6 +78,25 @@ def test_file_selection_by_join_matches_the_listed_filter(spark, odd_dir, monkey
     assert Counter(jobs.area_overlap(spark, odd_dir).collect()) == Counter(overlap_listed)
 
 
+def test_key_pairs_of_a_heavily_tagged_element(spark, tmp_dir):
+    """Every pair of distinct kept keys once per element, against a brute
+    force; a repeated key and a rejected key are made up for the test."""
+    from itertools import combinations
+
+    files = [("f-20260101-map.xml", "f", snapshot(2026), 0.0, 0.0, 1.0, 1.0, "tool")]
+    keys = [f"k{i:02d}" for i in range(60)]
+    tags = [{"k": k, "v": "x"} for k in keys] + [{"k": "k07", "v": "again"}, {"k": "#bad", "v": "x"}]
+    nodes = [
+        (1, files[0][0], "0.5", "0.5", "ann", "1", "1", "1", "2020-01-01T00:00:00Z", tags),
+        (2, files[0][0], "0.5", "0.5", "ann", "1", "1", "1", "2020-01-01T00:00:00Z", [{"k": "k01", "v": "y"}, {"k": "k02", "v": "y"}]),
+    ]
+    folder = write_extracts(spark, tmp_dir, files, nodes, [])
+    got = {(r["key_a"], r["key_b"]): r["num_elements"] for r in jobs.key_cooccurrence(spark, folder).collect()}
+    expected = Counter(combinations(sorted(keys), 2))
+    expected[("k01", "k02")] += 1
+    assert got == dict(expected)
+
+
 def test_components_match_union_find(spark, sf_small):
     ways = current_way_rows(Extracts(spark, sf_small), ["nd"]).collect()
     parent = {w["id"]: w["id"] for w in ways}
