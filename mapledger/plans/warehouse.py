@@ -18,7 +18,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mapledger.functions import as_double, as_long, is_rejected, tag_key, tag_type
@@ -94,14 +94,22 @@ class MapWarehouse:
             out = out.unionByName(p)
         return out
 
-    def publish(self, tables: dict[str, DataFrame]) -> str:
-        """Write a complete version of every table, then commit it."""
+    def publish(self, tables: dict[str, DataFrame]) -> tuple[str, dict[str, int]]:
+        """Write a complete version of every table, then commit it.  Returns
+        the version and each table's row count, observed while it was
+        written (counted once per partition, whatever tasks are retried), so
+        nothing is read back to count it."""
         version = f"v-{uuid.uuid4().hex}"
+        counts: dict[str, int] = {}
         for name in TABLES:
-            tables[name].write.mode("errorifexists").parquet(f"{self.root}/{version}/{name}")
+            written = Observation(f"{name}-{version}")
+            tables[name].observe(written, F.count(F.lit(1)).alias("num_rows")).write.mode("errorifexists").parquet(
+                f"{self.root}/{version}/{name}"
+            )
+            counts[name] = written.get["num_rows"]
         marker = f"{time.time_ns():020d} {version}"
         self.spark.createDataFrame([(marker,)], "value string").coalesce(1).write.mode("append").text(self._commits)
-        return version
+        return version, counts
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` once under the staging folder and read it back."""
@@ -124,9 +132,9 @@ def load_rows(nodes: DataFrame, ways: DataFrame, warehouse: MapWarehouse) -> Dat
     refused = conflicting_ids(nodes).limit(1).count() + conflicting_ids(ways).limit(1).count()
     if refused:
         return warehouse.spark.createDataFrame([], REPORT_SCHEMA)
-    version = warehouse.publish(build_tables(nodes, ways))
+    version, counts = warehouse.publish(build_tables(nodes, ways))
     shaping.reject_problem_keys(nodes, ways).write.parquet(f"{warehouse.root}/{version}/rejected_tags")
-    return warehouse.report()
+    return warehouse.spark.createDataFrame([(name, counts[name]) for name in TABLES], REPORT_SCHEMA)
 
 
 def load_extract(ex: Extracts, file: str, warehouse: MapWarehouse) -> DataFrame:
