@@ -97,6 +97,29 @@ def test_key_pairs_of_a_heavily_tagged_element(spark, tmp_dir):
     assert got == dict(expected)
 
 
+def _scanned_columns(df) -> list[list[str]]:
+    """The column list of every Parquet scan in the physical plan."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    lists = []
+    for line in plan.splitlines():
+        if "FileScan parquet [" in line:
+            inside = line.split("FileScan parquet [", 1)[1].split("]", 1)[0]
+            lists.append([c.split("#")[0] for c in inside.split(",")])
+    return lists
+
+
+def test_attribute_queries_do_not_read_tag_or_node_lists(spark, sf_small):
+    for job in (jobs.distinct_contributors, jobs.contributions_by_year, jobs.node_count):
+        scans = _scanned_columns(job(spark, sf_small))
+        assert scans
+        assert all("tag" not in cols and "nd" not in cols for cols in scans), (job.__name__, scans)
+
+
+def test_relation_members_are_looked_up_by_broadcast_semi_join(spark, sf_small):
+    plan = jobs.relation_member_check(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in plan and "BroadcastExchange" in plan
+
+
 def test_components_match_union_find(spark, sf_small):
     ways = current_way_rows(Extracts(spark, sf_small), ["nd"]).collect()
     parent = {w["id"]: w["id"] for w in ways}
