@@ -460,7 +460,7 @@ def upsert_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Streams -------------------------------------------------------------------------
 
-STREAM_STATE_FORMAT = "1"
+STREAM_STATE_FORMAT = "2"
 
 
 def _stream_dir(spark: SparkSession, name: str, tables_dir: str) -> str:

@@ -6,13 +6,16 @@ repeating a row:
 
 - ``stream_node_load`` appends typed rows through the file sink, whose
   commit log makes each micro-batch land exactly once.
-- ``stream_latest_nodes`` upserts each micro-batch into a table keyed by id.
-  A batch writes a complete new version of the table under its batch id and
-  then commits it; a replayed batch finds its commit and is skipped, and a
-  half-written version is never read.
+- ``stream_latest_nodes`` keeps the newest row of every node id in Spark's
+  state store (a streaming aggregation in update mode), so a micro-batch
+  touches only the ids it carries.  Each batch appends just the rows it
+  changed to a change log under its batch id and then commits them; every
+  few batches the newest row per id is written once as a base that later
+  reads start from.  A replayed batch finds its commit and is skipped, and a
+  half-written batch is never read.
 - ``stream_contributions_per_user`` and ``stream_amenity_counts`` keep
-  running counts in Spark's state store (a streaming aggregation) and publish
-  the full counts of each batch as a committed version.
+  running counts in the state store and log, per batch, only the counts that
+  changed, in the same committed change log.
 
 Runs use ``availableNow`` triggers: process what is there, then stop.  The
 same plans run with a processing-time trigger for a continuous feed.
@@ -45,37 +48,80 @@ def read_element_stream(spark: SparkSession, table_path: str, max_files_per_trig
     return reader.parquet(table_path)
 
 
-class VersionedTable:
-    """A table published as whole versions, each committed by a marker."""
+class ChangeLog:
+    """A keyed table kept as committed batches of changed rows.
 
-    def __init__(self, spark: SparkSession, root: str, schema: str):
+    ``append`` writes the rows a micro-batch changed under its batch id, then
+    commits the batch with a marker line; every ``compact_every`` batches the
+    newest row per key is written once as a base.  ``latest`` reads the newest
+    base and the changes committed after it and keeps, per key, the row of
+    the latest batch.  Writes grow with the batch, not with the table, and a
+    read never sees more than ``compact_every`` change batches.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: list[str], compact_every: int = 32):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.keys = keys
+        self.compact_every = compact_every
+        self.columns = [c.strip().split(" ")[0] for c in schema.split(",")]
 
-    def _commits(self) -> DataFrame | None:
+    def _log(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema("value string").text(f"{self.root}/_commits")
+            log = self.spark.read.schema("value string").text(f"{self.root}/_commits")
         except Exception:
             return None
+        parts = F.split(F.col("value"), " ")
+        return log.select(parts[0].alias("kind"), parts[1].cast("bigint").alias("version"))
 
-    def committed(self, version: int) -> bool:
-        log = self._commits()
-        return log is not None and log.where(F.col("value") == F.lit(f"{version:020d}")).limit(1).count() > 0
-
-    def latest(self) -> DataFrame:
-        log = self._commits()
-        newest = log.agg(F.max("value").alias("v")).first()["v"] if log is not None else None
-        if newest is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v{newest}")
+    def committed(self, kind: str, version: int) -> bool:
+        log = self._log()
+        if log is None:
+            return False
+        return log.where((F.col("kind") == kind) & (F.col("version") == version)).limit(1).count() > 0
 
-    def publish(self, version: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/v{version:020d}")
-        self.spark.createDataFrame([(f"{version:020d}",)], "value string").coalesce(1).write.mode("append").text(
+    def _commit(self, kind: str, version: int) -> None:
+        self.spark.createDataFrame([(f"{kind} {version}",)], "value string").coalesce(1).write.mode("append").text(
             f"{self.root}/_commits"
         )
 
+    def _folder(self, kind: str, version: int) -> str:
+        return f"{self.root}/{kind}/v{version:020d}"
+
+    def latest(self) -> DataFrame:
+        log = self._log()
+        if log is None:
+            return self.spark.createDataFrame([], self.schema)
+        base = log.where(F.col("kind") == "base").agg(F.max("version").alias("v")).first()["v"]
+        changes = log.where(F.col("kind") == "change")
+        if base is not None:
+            changes = changes.where(F.col("version") > base)
+        versions = sorted(r["version"] for r in changes.select("version").distinct().collect())
+        paths = ([self._folder("base", base)] if base is not None else []) + [
+            self._folder("change", v) for v in versions
+        ]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        rows = self.spark.read.schema(f"{self.schema}, _batch bigint").parquet(*paths)
+        if not versions:
+            return rows.select(*self.columns)
+        values = [c for c in self.columns if c not in self.keys]
+        newest = rows.groupBy(*self.keys).agg(F.max(F.struct("_batch", *values)).alias("_row"))
+        return newest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*self.columns)
+
+    def append(self, version: int, changed: DataFrame) -> None:
+        if not self.committed("change", version):
+            changed.select(*self.columns).withColumn("_batch", F.lit(version).cast("bigint")).write.mode(
+                "overwrite"
+            ).parquet(self._folder("change", version))
+            self._commit("change", version)
+        if (version + 1) % self.compact_every == 0 and not self.committed("base", version):
+            self.latest().withColumn("_batch", F.lit(version).cast("bigint")).write.mode("overwrite").parquet(
+                self._folder("base", version)
+            )
+            self._commit("base", version)
+
 
 def _run(query_start: Callable[[], object]) -> None:
     query = query_start()
@@ -116,11 +162,15 @@ def newest_per_id(rows: DataFrame) -> DataFrame:
 
 
 def stream_latest_nodes(
-    spark: SparkSession, nodes_path: str, root: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    nodes_path: str,
+    root: str,
+    max_files_per_trigger: int | None = None,
+    compact_every: int = 32,
 ) -> DataFrame:
     """Maintain the newest row of every node id from a stream of raw node rows;
     returns the table: id, file, version, uid, timestamp."""
-    table = VersionedTable(spark, f"{root}/table", LATEST_NODE_SCHEMA)
+    table = ChangeLog(spark, f"{root}/table", LATEST_NODE_SCHEMA, ["id"], compact_every)
     stream = read_element_stream(spark, nodes_path, max_files_per_trigger).select(
         F.col("id"),
         F.col("file"),
@@ -128,15 +178,10 @@ def stream_latest_nodes(
         as_long("uid").alias("uid"),
         F.coalesce(F.col("timestamp"), F.lit("")).alias("timestamp"),
     )
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        if table.committed(batch_id):
-            return
-        merged = newest_per_id(table.latest().unionByName(newest_per_id(batch)))
-        table.publish(batch_id, merged)
-
     _run(
-        lambda: stream.writeStream.foreachBatch(upsert)
+        lambda: newest_per_id(stream)
+        .writeStream.outputMode("update")
+        .foreachBatch(lambda batch, batch_id: table.append(batch_id, batch))
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -144,16 +189,11 @@ def stream_latest_nodes(
     return table.latest()
 
 
-def _publish_counts(spark: SparkSession, counts: DataFrame, root: str, schema: str) -> DataFrame:
-    table = VersionedTable(spark, f"{root}/table", schema)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        if not table.committed(batch_id):
-            table.publish(batch_id, batch)
-
+def _publish_counts(spark: SparkSession, counts: DataFrame, root: str, schema: str, key: str) -> DataFrame:
+    table = ChangeLog(spark, f"{root}/table", schema, [key])
     _run(
-        lambda: counts.writeStream.outputMode("complete")
-        .foreachBatch(publish)
+        lambda: counts.writeStream.outputMode("update")
+        .foreachBatch(lambda batch, batch_id: table.append(batch_id, batch))
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -169,7 +209,7 @@ def stream_contributions_per_user(
     nodes = read_element_stream(spark, nodes_path, max_files_per_trigger).select(as_long("uid").alias("uid"))
     ways = read_element_stream(spark, ways_path, max_files_per_trigger).select(as_long("uid").alias("uid"))
     counts = nodes.unionByName(ways).groupBy("uid").agg(F.count(F.lit(1)).alias("num_rows"))
-    return _publish_counts(spark, counts, root, "uid bigint, num_rows bigint")
+    return _publish_counts(spark, counts, root, "uid bigint, num_rows bigint", "uid")
 
 
 def stream_amenity_counts(
@@ -180,7 +220,7 @@ def stream_amenity_counts(
     way_tags = element_tags(read_element_stream(spark, ways_path, max_files_per_trigger), keep_file=False)
     amenities = node_tags.unionByName(way_tags).where(F.col("key") == "amenity")
     counts = amenities.groupBy("value").agg(F.count(F.lit(1)).alias("num_tags"))
-    return _publish_counts(spark, counts, root, "value string, num_tags bigint")
+    return _publish_counts(spark, counts, root, "value string, num_tags bigint", "value")
 
 
 # Reference SQL (DuckDB) for the final state, over the extract tables

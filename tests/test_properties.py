@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mapledger import jobs
+from mapledger.functions import as_long
 from mapledger.operators import network, sketches
 from mapledger.operators.current import current_elements, current_way_rows
 from mapledger.plans import incremental, sampling, warehouse
@@ -328,6 +329,28 @@ def test_stream_latest_nodes_keeps_highest_version(spark, tmp_dir):
     assert got == [(1, FILE_B, 5, 2, "2021-01-01T00:00:00Z"), (2, FILE_A, None, 1, "2020-01-01T00:00:00Z")]
 
 
+def test_stream_latest_nodes_change_log_matches_batch(spark, sf_small, tmp_dir):
+    nodes, paths = _split_source(spark, sf_small, f"{tmp_dir}/chunks", 3)
+    source = f"{tmp_dir}/source"
+    root = f"{tmp_dir}/latest"
+    for path in paths:
+        spark.read.parquet(path).write.mode("append").parquet(source)
+        result = loads.stream_latest_nodes(spark, source, root, max_files_per_trigger=1, compact_every=2)
+    typed = nodes.select(
+        "id",
+        "file",
+        as_long("version").alias("version"),
+        as_long("uid").alias("uid"),
+        F.coalesce(F.col("timestamp"), F.lit("")).alias("timestamp"),
+    )
+    expected = loads.newest_per_id(typed)
+    assert result.count() == expected.count() == nodes.select("id").distinct().count()
+    assert result.exceptAll(expected).count() == 0 and expected.exceptAll(result).count() == 0
+    # Later batches log only the ids they changed; the base holds every id.
+    logged = spark.read.option("recursiveFileLookup", "true").parquet(f"{root}/table/change")
+    assert logged.groupBy("_batch").count().count() >= 2
+
+
 def test_stream_counts_restart_without_doubling(spark, sf_small, tmp_dir):
     nodes, paths = _split_source(spark, sf_small, f"{tmp_dir}/chunks", 2)
     source = f"{tmp_dir}/source"
