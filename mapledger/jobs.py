@@ -251,6 +251,11 @@ def merge_synonymous_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tags.merge_synonymous_keys(_ex(spark, tables_dir))
 
 
+def tag_value_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """key, num_tags and counts of integer, decimal, flag and text values."""
+    return tags.tag_value_kinds(_ex(spark, tables_dir))
+
+
 def long_tag_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """key, num_tags, max_length, longest_kind, longest_id of overlong values."""
     return tags.long_tag_values(_ex(spark, tables_dir))

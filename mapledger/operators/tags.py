@@ -243,6 +243,43 @@ def long_tag_values(ex: Extracts, limit: int = LONG_VALUE_CHARS) -> DataFrame:
     )
 
 
+# Value kinds, matched against the whole value: whole numbers, numbers with
+# a decimal point, and the yes/no flags tags use for booleans. Anything else
+# (including the empty value) is free text.
+INTEGER_VALUE = r"[+-]?[0-9]+"
+DECIMAL_VALUE = r"[+-]?([0-9]+\.[0-9]*|\.[0-9]+)"
+FLAG_VALUES = ("yes", "no")
+VALUE_KINDS = ("integer", "decimal", "flag", "text")
+
+
+def value_kind(value: F.Column) -> F.Column:
+    """integer, decimal, flag or text for a tag value."""
+    return (
+        F.when(value.rlike(f"^{INTEGER_VALUE}\\z"), "integer")
+        .when(value.rlike(f"^{DECIMAL_VALUE}\\z"), "decimal")
+        .when(value.isin(*FLAG_VALUES), "flag")
+        .otherwise("text")
+    )
+
+
+def tag_value_kinds(ex: Extracts) -> DataFrame:
+    """key, num_tags, num_integer, num_decimal, num_flag, num_text, num_kinds:
+    per cleaned key of current nodes and ways, how many values are of each
+    kind and how many kinds occur. Keys with more than one kind need a rule
+    before their values can be typed (``12`` next to ``12.5`` or ``yes``).
+
+    The kind is computed per tag inside the scan stage and the counts are
+    combined map-side, so a key holding most tags still reaches the shuffle
+    as one partial row per task."""
+    kinds = current_tagged(ex).select(F.inline("tags")).select("key", value_kind(F.col("value")).alias("kind"))
+    per_key = kinds.groupBy("key").agg(
+        F.count(F.lit(1)).alias("num_tags"),
+        *[F.count(F.when(F.col("kind") == k, 1)).alias(f"num_{k}") for k in VALUE_KINDS],
+    )
+    present = sum((F.col(f"num_{k}") > 0).cast("bigint") for k in VALUE_KINDS)
+    return per_key.withColumn("num_kinds", present)
+
+
 SEPARATORS = " -"
 
 
@@ -404,6 +441,20 @@ SELECT key, count(*) AS num_tags, max(len) AS max_length,
 FROM long_tags GROUP BY key"""
 )
 
+TAG_VALUE_KINDS_SQL = (
+    CURRENT_TABLES_SQL
+    + f""", kinds AS (
+  SELECT key, CASE WHEN regexp_full_match(value, '{INTEGER_VALUE}') THEN 'integer'
+                   WHEN regexp_full_match(value, '{DECIMAL_VALUE}') THEN 'decimal'
+                   WHEN value IN ('yes', 'no') THEN 'flag' ELSE 'text' END AS kind
+  FROM all_tags)
+SELECT key, count(*) AS num_tags,
+  count(*) FILTER (WHERE kind = 'integer') AS num_integer, count(*) FILTER (WHERE kind = 'decimal') AS num_decimal,
+  count(*) FILTER (WHERE kind = 'flag') AS num_flag, count(*) FILTER (WHERE kind = 'text') AS num_text,
+  count(DISTINCT kind) AS num_kinds
+FROM kinds GROUP BY key"""
+)
+
 KEY_PREFIX_GROUPS_SQL = (
     CURRENT_TABLES_SQL
     + f"""SELECT split_part(k, ':', 1) AS prefix, count(DISTINCT k) AS num_keys, count(*) AS num_tags,

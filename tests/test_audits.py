@@ -130,6 +130,46 @@ def test_long_tag_values(spark, built):
     assert got == [("fixme", 1, 400, "node", 6), ("note", 3, 300, "node", 5)]
 
 
+def test_tag_value_kinds(spark, built):
+    got = rows(jobs.tag_value_kinds(spark, built), "key", "num_integer", "num_decimal", "num_flag", "num_text", "num_kinds")
+    # Node 4 is written twice but counted once; the rejected key is left out;
+    # destination:street is cleaned to key street.
+    assert got == [
+        ("description", 0, 0, 0, 1, 1),
+        ("destination:ref:backward", 0, 0, 0, 1, 1),
+        ("fixme", 0, 0, 0, 1, 1),
+        ("note", 0, 0, 0, 3, 1),
+        ("street", 0, 0, 0, 1, 1),
+    ]
+
+
+# Made-up values at the edges of each kind: signs, a bare point, a trailing
+# newline, an exponent, inner and outer spaces, non-ASCII digits, capitals,
+# an empty and a missing value.
+ODD_VALUES = [
+    ("12", "integer"), ("-3", "integer"), ("+4", "integer"), ("007", "integer"),
+    ("1.5", "decimal"), (".5", "decimal"), ("7.", "decimal"), ("-0.25", "decimal"),
+    ("yes", "flag"), ("no", "flag"),
+    ("Yes", "text"), ("12\n", "text"), ("1e3", "text"), (" 12", "text"), ("1 2", "text"),
+    ("\u0661\u0662", "text"), (".", "text"), ("+", "text"), ("1.2.3", "text"), ("", "text"), (None, "text"),
+]
+
+
+def test_tag_value_kinds_odd_values(spark, tmp_path):
+    files = [(A_NEW, "a", snapshot(2026), 10.0, 20.0, 11.0, 21.0, "tool")]
+    nodes = [
+        (i + 1, A_NEW, "10.1", "20.1", "ann", "10", "1", "1", T, [tag("v", value)])
+        for i, (value, _) in enumerate(ODD_VALUES)
+    ]
+    folder = write_extracts(spark, str(tmp_path), files, nodes, [], [])
+    got = jobs.tag_value_kinds(spark, folder).collect()
+    assert len(got) == 1
+    expected = {k: sum(1 for _, kind in ODD_VALUES if kind == k) for k in tags.VALUE_KINDS}
+    assert {k: got[0][f"num_{k}"] for k in tags.VALUE_KINDS} == expected
+    assert got[0]["num_tags"] == len(ODD_VALUES) and got[0]["num_kinds"] == 4
+    assert diff(jobs.tag_value_kinds(spark, folder), folder, tags.TAG_VALUE_KINDS_SQL) is None
+
+
 def test_long_tag_values_limit(spark, built):
     from mapledger.operators.tags import long_tag_values
     from mapledger.sources.tables import Extracts
@@ -172,6 +212,7 @@ def test_contributor_retention(spark, built):
         (jobs.relation_member_check, quality.RELATION_MEMBER_CHECK_SQL),
         (jobs.area_overlap, quality.AREA_OVERLAP_SQL),
         (jobs.long_tag_values, tags.LONG_TAG_VALUES_SQL),
+        (jobs.tag_value_kinds, tags.TAG_VALUE_KINDS_SQL),
         (jobs.contributor_retention, history.CONTRIBUTOR_RETENTION_SQL),
         (jobs.key_prefix_groups, tags.KEY_PREFIX_GROUPS_SQL),
         (jobs.changeset_extent, contributors.CHANGESET_EXTENT_SQL),
