@@ -3,16 +3,18 @@
 Jobs that write tables (loads, refreshes, streams, iterative graph jobs) put
 them under one shared folder: the cluster's ``spark.checkpoint.dir``.  On a
 cluster that folder is on shared storage, so written tables and checkpoints
-survive the loss of any executor.  Only when no folder is configured (a
-local session, as in tests) does :func:`work_dir` create one.
+survive the loss of any executor.  Only a ``local`` session, whose tasks all
+run on this machine, may go without the setting; :func:`work_dir` then creates
+a folder.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -20,14 +22,17 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    If the session names none, a fresh local folder is created and set as
-    the context's checkpoint directory (the setting itself is fixed once the
-    session runs); that fallback is meant for single-machine sessions only.
+    If a ``local`` session names none, a fresh local folder is created and set
+    as the context's checkpoint directory (the setting itself is fixed once the
+    session runs).  On a cluster a missing setting is an error, since other
+    machines cannot see a local folder.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that every machine of the cluster can reach")
         configured = tempfile.mkdtemp(prefix="mapledger-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(configured)
@@ -39,6 +44,14 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/mapledger/{name}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the work folder and read back: its
+    rows are then fixed, and later jobs read them instead of computing them."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def stable_dir(spark: SparkSession, name: str, key: str) -> str:
     """A folder under the work folder that stays the same across runs with the
     same key, for jobs that resume (streams, resumable loads)."""

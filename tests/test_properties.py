@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mapledger import jobs
 from mapledger.functions import as_long
-from mapledger.operators import network, sketches
+from mapledger.operators import components, sketches
 from mapledger.operators.current import current_elements, current_way_rows
 from mapledger.plans import incremental, sampling, warehouse
 from mapledger.sources import xml
@@ -151,10 +151,9 @@ def test_components_match_union_find(spark, sf_small):
 
 def test_components_of_a_long_chain(spark):
     n = 300
-    vertices = spark.range(n).withColumnRenamed("id", "id")
     edges = spark.range(n - 1).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
-    result = network.connected_components(vertices, edges, broadcast_rows=0)
-    assert result.where("component <> 0").count() == 0
+    result = components.connected_components(edges)
+    assert result.where("component = 0").count() == n
 
 
 def test_approx_distinct_within_bound(spark, odd_dir):
