@@ -8,13 +8,47 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapledger.llm import exact_dedup, secrets, sharding, simhash
+from mapledger.llm import decontamination, exact_dedup, line_dedup, packing, secrets, sharding, simhash, toxicity
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
+def remainder(doc_id: Column, divisor: int) -> Column:
+    """The fold of a document, by a checksum of its id written as text."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % divisor
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that contains a test item of the table ``benchmark``."""
+    leaks = decontamination.find_leaks(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    return leaks.withColumn("containment", F.col("shared") / F.col("shingles"))
+
+
+def template_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines whose template recurs across documents."""
+    return line_dedup.drop_recurring_lines(documents(spark, tables_dir)).select("doc_id", "text")
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.Model:
+    """A model learned from the labels outside fold 1 of 3."""
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(remainder(F.col("doc_id"), 3) != 1)
+    return toxicity.train(documents(spark, tables_dir), labels)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic; fold 1 of 3 is never learned from."""
+    scores = toxicity.score_texts(documents(spark, tables_dir), toxicity_model(spark, tables_dir))
+    return scores.select("doc_id", (remainder(F.col("doc_id"), 3) == 1).alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def packed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training windows of 1,024 tokens."""
+    pieces = packing.pack_documents(documents(spark, tables_dir))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which copy of each text to keep, and which rows to drop."""
     found = exact_dedup.exact_duplicates(documents(spark, tables_dir))

@@ -115,3 +115,17 @@ def near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS, max_bits: int
     own = distinct.join(named.select("fingerprint", "component_id"), "fingerprint", "left")
     own = own.select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
     return prints.join(own, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates: the one with the
+    smallest doc_id, or one of them if rows repeat it.
+
+    Rows without a doc_id have nothing to be chosen by and stay.
+    """
+    groups = near_duplicates(docs.where("doc_id IS NOT NULL"), length, max_bits)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("id")).distinct()
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"))
+    same = Window.partitionBy("id").orderBy("id")
+    kept = rows.join(first, "id").withColumn("place", F.row_number().over(same)).where("place = 1")
+    return kept.select("doc").unionByName(rows.where("id IS NULL").select("doc")).select("doc.*")
