@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapledger.llm import decontamination, exact_dedup, line_dedup, packing, secrets, sharding, simhash, toxicity
+from mapledger.llm import decontamination, exact_dedup, interpolation, line_dedup, packing, secrets, sharding, simhash, toxicity
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,6 +43,12 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.select("doc_id", (remainder(F.col("doc_id"), 3) == 1).alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
 
 
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable a word model finds each document; part 1 of 5 is never learned from."""
+    scored = interpolation.score_texts(documents(spark, tables_dir), remainder(F.col("doc_id"), 5))
+    return scored.select("doc_id", (F.col("part") == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def packed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in training windows of 1,024 tokens."""
     pieces = packing.pack_documents(documents(spark, tables_dir))
