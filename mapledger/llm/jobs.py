@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapledger.llm import decontamination, exact_dedup, interpolation, line_dedup, packing, secrets, sharding, simhash, toxicity
+from mapledger.llm import decontamination, exact_dedup, interpolation, line_dedup, packing, paragraph_dedup, secrets, sharding, simhash, toxicity
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,3 +93,8 @@ def simhash_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document, by 64-bit fingerprints."""
     found = simhash.near_duplicates(documents(spark, tables_dir))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that shares a passage with another, and what to remove from it."""
+    return paragraph_dedup.repeated_passages(documents(spark, tables_dir))
