@@ -247,8 +247,9 @@ def amenities_per_area(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_synonymous_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """canonical_key, num_tags, num_keys, keys."""
-    return tags.merge_synonymous_keys(_ex(spark, tables_dir))
+    """canonical_key, num_tags, num_keys, keys; spellings and known synonyms merged."""
+    pairs = [(alias, key) for key, aliases in tags.KEY_SYNONYMS.items() for alias in aliases]
+    return tags.merge_synonymous_keys(_ex(spark, tables_dir), spark.createDataFrame(pairs, "alias string, canonical string"))
 
 
 def tag_value_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:

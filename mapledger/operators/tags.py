@@ -290,6 +290,17 @@ def canonical_key(key: F.Column) -> F.Column:
     return F.translate(ascii_lower(trim_spaces(key)), SEPARATORS, "__")
 
 
+#: Names that mappers use for one key, by the name to count them under.
+KEY_SYNONYMS = {
+    "email": ["e_mail", "mail"],
+    "housenumber": ["house_number", "street_number"],
+    "phone": ["telephone", "phone_number", "tel"],
+    "postcode": ["postal_code", "zip", "zip_code", "zipcode"],
+    "street": ["street_name"],
+    "website": ["homepage", "url", "web"],
+}
+
+
 def merge_synonymous_keys(ex: Extracts, synonyms: DataFrame | None = None) -> DataFrame:
     """canonical_key, num_tags, num_keys, keys over the cleaned tags of every
     node and way row.

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from mapledger.functions import as_double, as_long, is_rejected, tag_key, tag_type
 from mapledger.operators import shaping
 from mapledger.operators.current_sql import sql_double, sql_long, sql_rejected
+from mapledger.session import unless_missing
 from mapledger.sources import xml
 from mapledger.sources.tables import NODE_COLUMNS, WAY_COLUMNS, Extracts
 
@@ -56,6 +57,12 @@ def conflicting_ids(rows: DataFrame) -> DataFrame:
     return rows.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("id")
 
 
+def is_refused(rows: DataFrame) -> bool:
+    """Whether distinct rows of one kind break the key: two share an id, or one has none."""
+    broken = conflicting_ids(rows).unionByName(rows.where("id IS NULL").select("id"))
+    return not broken.isEmpty()
+
+
 @dataclass(frozen=True)
 class MapWarehouse:
     """Versioned five-table storage under ``root``."""
@@ -69,9 +76,8 @@ class MapWarehouse:
 
     def current_version(self) -> str | None:
         """The newest committed version id, or None for an empty warehouse."""
-        try:
-            log = self.spark.read.schema("value string").text(self._commits)
-        except Exception:
+        log = unless_missing(lambda: self.spark.read.schema("value string").text(self._commits))
+        if log is None:
             return None
         newest = log.orderBy(F.col("value").desc()).limit(1).collect()
         return newest[0]["value"].split(" ", 1)[1] if newest else None
@@ -94,8 +100,9 @@ class MapWarehouse:
             out = out.unionByName(p)
         return out
 
-    def publish(self, tables: dict[str, DataFrame]) -> tuple[str, dict[str, int]]:
-        """Write a complete version of every table, then commit it.  Returns
+    def publish(self, tables: dict[str, DataFrame], beside: dict[str, DataFrame]) -> tuple[str, dict[str, int]]:
+        """Write a complete version of every table and of the tables
+        ``beside`` them, then commit it.  Returns
         the version and each table's row count, observed while it was
         written (counted once per partition, whatever tasks are retried), so
         nothing is read back to count it."""
@@ -107,6 +114,8 @@ class MapWarehouse:
                 f"{self.root}/{version}/{name}"
             )
             counts[name] = written.get["num_rows"]
+        for name, df in beside.items():
+            df.write.parquet(f"{self.root}/{version}/{name}")
         marker = f"{time.time_ns():020d} {version}"
         self.spark.createDataFrame([(marker,)], "value string").coalesce(1).write.mode("append").text(self._commits)
         return version, counts
@@ -123,17 +132,16 @@ def load_rows(nodes: DataFrame, ways: DataFrame, warehouse: MapWarehouse) -> Dat
     replacing what it held.
 
     Exact repeats count once.  If two different rows of one kind share an id,
-    the load is refused: nothing is written and an empty report returns.
+    or a row has none, the load is refused: nothing is written and an empty report returns.
     Otherwise returns table_name, num_rows of the new tables.  Rejected tags
     are kept beside the version in ``rejected_tags``.
     """
     nodes = warehouse.stage("nodes", nodes.select(*NODE_COLUMNS).distinct())
     ways = warehouse.stage("ways", ways.select(*WAY_COLUMNS).distinct())
-    refused = conflicting_ids(nodes).limit(1).count() + conflicting_ids(ways).limit(1).count()
-    if refused:
+    if is_refused(nodes) or is_refused(ways):
         return warehouse.spark.createDataFrame([], REPORT_SCHEMA)
-    version, counts = warehouse.publish(build_tables(nodes, ways))
-    shaping.reject_problem_keys(nodes, ways).write.parquet(f"{warehouse.root}/{version}/rejected_tags")
+    rejected = shaping.reject_problem_keys(nodes, ways)
+    _, counts = warehouse.publish(build_tables(nodes, ways), {"rejected_tags": rejected})
     return warehouse.spark.createDataFrame([(name, counts[name]) for name in TABLES], REPORT_SCHEMA)
 
 
@@ -265,9 +273,12 @@ def type_csv_nodes(df: DataFrame) -> DataFrame:
 
 def export_csv(ex: Extracts, file: str, folder: str) -> None:
     """Write the five tables of ``file`` (exact repeats once) as headed CSV
-    folders under ``folder``, every value as text."""
+    folders under ``folder``, every value as text.  The tables of a file that a
+    load would refuse have no rows."""
     nodes = ex.nodes.where(F.col("file") == file).select(*NODE_COLUMNS).distinct()
     ways = ex.ways.where(F.col("file") == file).select(*WAY_COLUMNS).distinct()
+    if is_refused(nodes) or is_refused(ways):
+        nodes, ways = nodes.limit(0), ways.limit(0)
     write_csv_tables(text_tables(nodes, ways), folder)
 
 
@@ -325,12 +336,14 @@ def csv_round_trip(ex: Extracts, file: str, folder: str) -> DataFrame:
     return type_csv_nodes(read_csv_table(ex.spark, folder, "nodes"))
 
 
-def load_xml_extract(spark: SparkSession, folder: str, file: str, warehouse: MapWarehouse) -> DataFrame:
-    """Load the nodes and ways of one XML extract document (``file`` among the
-    documents under ``folder``) into the warehouse; relations are not part of
-    the five tables.  Returns the load report (see :func:`load_rows`)."""
-    nodes = xml.read_elements(spark, folder, "node").where(F.col("file") == file)
-    ways = xml.read_elements(spark, folder, "way").where(F.col("file") == file)
+def load_xml_extract(spark: SparkSession, path: str, file: str | None, warehouse: MapWarehouse) -> DataFrame:
+    """Load the nodes and ways of one XML extract document into the warehouse:
+    the document at ``path``, or ``file`` among those in the folder ``path``.
+    Relations are not part of the five tables.  Returns the load report (see
+    :func:`load_rows`)."""
+    nodes, ways = (xml.read_elements(spark, path, kind) for kind in ("node", "way"))
+    if file is not None:
+        nodes, ways = nodes.where(F.col("file") == file), ways.where(F.col("file") == file)
     return load_rows(nodes, ways, warehouse)
 
 

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from mapledger.functions import as_long
 from mapledger.operators.current_sql import sql_key, sql_long, sql_rejected
 from mapledger.operators.shaping import element_tags, shape_nodes
+from mapledger.session import unless_missing
 
 
 def read_element_stream(spark: SparkSession, table_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -68,9 +69,8 @@ class ChangeLog:
         self.columns = [c.strip().split(" ")[0] for c in schema.split(",")]
 
     def _log(self) -> DataFrame | None:
-        try:
-            log = self.spark.read.schema("value string").text(f"{self.root}/_commits")
-        except Exception:
+        log = unless_missing(lambda: self.spark.read.schema("value string").text(f"{self.root}/_commits"))
+        if log is None:
             return None
         parts = F.split(F.col("value"), " ")
         return log.select(parts[0].alias("kind"), parts[1].cast("bigint").alias("version"))
