@@ -18,7 +18,7 @@ import base64
 import heapq
 import os
 from collections.abc import Iterable, Iterator, Sequence
-from functools import cache
+from functools import cache, partial
 from itertools import count
 
 import numpy as np
@@ -32,6 +32,8 @@ POOL = 512
 VOCABULARY = "byte_bpe_50k.tiktoken"
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_ID = 0
+#: The vocabulary's one marker; where a text spells it out, it is one id.
+MARKERS = {"<|endoftext|>": 50256}
 
 
 @cache
@@ -39,7 +41,7 @@ def encoding(folder: str) -> tiktoken.Encoding:
     """The byte-level BPE vocabulary in ``folder``."""
     with open(os.path.join(folder, VOCABULARY), "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=MARKERS)
 
 
 def deal(sizes: Sequence[int], windows: int) -> list[tuple[int, list[int]]]:
@@ -91,7 +93,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity:
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(folder).encode_ordinary
+        encode = partial(encoding(folder).encode, allowed_special="all")
         numbers = count(TaskContext.get().partitionId() << 33)
         out: list[tuple] = []
         waiting: list[tuple] = []

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from mapledger.llm import decontamination, interpolation, jobs, line_dedup, packing, paragraph_dedup, toxicity
@@ -29,9 +31,11 @@ ODD = [(0, None), (1, ""), (2, " \n\t"), (None, "a b c"), (3, "é"), (3, "é"),
 
 
 def test_packing_is_a_round_trip(spark):
-    rows = [*ODD, *((k, prose(RND.randrange(1, 900))) for k in range(10, 90))]
+    # The marker in the middle of a text is made up for the test.
+    rows = [*ODD, (5, "before <|endoftext|> after"), *((k, prose(RND.randrange(1, 900))) for k in range(10, 90))]
     got = packing.pack_documents(frame(spark, rows), capacity=128, pool=40).collect()
-    encode = packing.encoding(packing.os.environ["TOKENIZER_DIR"]).encode_ordinary
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    encode = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
     want = sorted([*encode(t or ""), 0] for _, t in rows)
     docs, windows = {}, {}
     for r in got:
