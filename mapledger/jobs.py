@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mapledger.operators import contributors as contrib
 from mapledger.operators import current as cur
-from mapledger.operators import history, network, quality, shaping, sketches, tags
+from mapledger.operators import geography, history, network, quality, relations, shaping, sketches, tags
 from mapledger.plans import incremental, warehouse
 from mapledger.session import run_dir, stable_dir
 from mapledger.sources.tables import NODES, WAYS, Extracts, table_path
@@ -267,6 +267,11 @@ def key_prefix_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tags.key_prefix_groups(_ex(spark, tables_dir))
 
 
+def synonym_key_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """key_a, key_b, num_shared, overlap of keys that hold largely the same values."""
+    return tags.synonym_key_candidates(_ex(spark, tables_dir))
+
+
 # Quality ---------------------------------------------------------------------
 
 
@@ -333,6 +338,16 @@ def way_connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return network.way_connected_components(_ex(spark, tables_dir))
 
 
+def relation_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """id, kind, ref, depth of everything in each relation, nested ones followed."""
+    return relations.relation_contents(_ex(spark, tables_dir))
+
+
+def way_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """id, length_m, num_unmeasured of every current way."""
+    return geography.way_lengths(_ex(spark, tables_dir))
+
+
 def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Created, deleted, modified and unchanged elements per area and kind."""
     return history.snapshot_diff(_ex(spark, tables_dir))
@@ -380,6 +395,16 @@ def current_ways(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _written(spark, cur.current_ways(_ex(spark, tables_dir)), "current_ways")
 
 
+def places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the table of all amenities with address and position and returns it."""
+    return _written(spark, geography.places(_ex(spark, tables_dir)), "places")
+
+
+def grid_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes one small extract per quarter-degree square and returns what each holds."""
+    return geography.grid_extracts(_ex(spark, tables_dir), run_dir(spark, "grid_extracts"))
+
+
 def reject_problem_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes rejected tag entries to a quarantine table and returns it."""
     ex = _ex(spark, tables_dir)

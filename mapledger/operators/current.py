@@ -11,11 +11,7 @@ lists stay out of the hash so that queries about attributes never read them.
 Elements present only in older files are gone.
 
 Plan: ``extract_files`` (one row per file) is reduced to the names of the
-newest files, which become a literal ``file IN (...)`` filter on the element
-scans: Parquet row groups of other files are skipped by their statistics, and
-a table partitioned by file is pruned to the newest partitions.  With more
-than ``MAX_LISTED_FILES`` areas the names stay off the driver and a semi
-join on file selects the rows instead.  The pick is
+newest files, and a semi join on file selects their rows.  The pick is
 a single ``groupBy`` of ``max(struct)``, whose partial aggregation collapses
 repeats on every task before the one shuffle by key; nodes and ways share
 that shuffle, keyed by (kind, id).  Callers name the columns they need so
@@ -36,7 +32,7 @@ from mapledger.sources.tables import Extracts
 
 NODE_PAYLOAD = ["lat", "lon", "user", "uid", "version", "changeset", "timestamp", "tag"]
 # List columns, in the order they settle rows whose scalar attributes are equal.
-LIST_COLUMNS = ["tag", "nd"]
+LIST_COLUMNS = ["tag", "nd", "member"]
 WAY_PAYLOAD = ["user", "uid", "version", "changeset", "timestamp", "nd", "tag"]
 
 
@@ -72,24 +68,13 @@ def pick_newest(rows: DataFrame, payload: Sequence[str], keys: Sequence[str] = (
     return best.select(*keys, F.col("_best.file").alias("file"), *[F.col(f"_best.{c}").alias(c) for c in payload])
 
 
-# Most file names a selection lists in the plan; more are matched by a join.
-MAX_LISTED_FILES = 10_000
-
-
 def file_selector(picked: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A filter keeping the rows whose ``file`` is among ``picked`` (metadata
-    with a ``file`` column, such as the newest file of every area).
-
-    Up to ``MAX_LISTED_FILES`` names are collected once and become a literal
-    ``file IN (...)`` filter, which reaches the Parquet scans (row groups of
-    other files are skipped, a table partitioned by file is pruned).  Beyond
-    that the names never reach the driver: rows meet the picked files in a
-    left semi join, broadcast by measured size or shuffled."""
+    """Keeps the rows whose ``file`` is among ``picked`` (metadata with a
+    ``file`` column, such as the newest file of every area).
+
+    The names never reach the driver: rows meet the picked files in a left
+    semi join, which Spark broadcasts or shuffles by their size."""
     files = picked.select("file").distinct()
-    names = [r["file"] for r in files.limit(MAX_LISTED_FILES + 1).collect()]
-    if len(names) <= MAX_LISTED_FILES:
-        condition = F.col("file").isin(sorted(names))
-        return lambda rows: rows.where(condition)
     return lambda rows: rows.join(files, "file", "left_semi").select(*rows.columns)
 
 

@@ -1,10 +1,8 @@
 """Comparing the older and newer extract of each area.
 
-OLD is an area's file with the earliest snapshot and NEW its latest.  The
-element comparisons reduce each file's rows to one version per (kind, id)
-first (an aggregation with map-side combine), then meet OLD and NEW in one
-full outer join on the element key.  The contributor comparison needs no
-join: one aggregation per (area, uid) counts the rows of both sides.
+OLD is an area's file with the earliest snapshot and NEW its latest.  No
+comparison joins the two: rows carry their side, and one aggregation per
+element or contributor, combined on each task first, sees both.
 """
 
 from __future__ import annotations
@@ -20,21 +18,26 @@ from mapledger.sources.tables import Extracts
 KINDS = ["node", "way"]
 
 
-def element_versions(ex: Extracts, files: DataFrame) -> DataFrame:
-    """kind, id, version (greatest integer version, NULL if none), plus the
-    columns of ``files`` (file, area, ...) for rows of the given files."""
+def both_versions(ex: Extracts, keys: list[str]) -> DataFrame:
+    """*keys, in_old, in_new, old_version, new_version per element found in an
+    OLD or NEW file: whether each side holds it, and its greatest integer
+    version there (NULL if none).  ``keys`` are among area, kind and id.
+
+    Each element table is scanned once; one aggregation counts both sides."""
+    sides = oldest_files(ex.files).select("file", "area", F.lit(True).alias("old")).unionByName(
+        latest_files(ex.files).select("file", "area", F.lit(False).alias("old"))
+    )
     cols = ["file", "id", as_long("version").alias("v")]
     rows = ex.nodes.select(F.lit("node").alias("kind"), *cols).unionByName(
         ex.ways.select(F.lit("way").alias("kind"), *cols)
     )
-    picked = rows.join(files.select("file", "area"), "file", "inner")
-    return picked.groupBy("area", "kind", "id").agg(F.max("v").alias("version"))
-
-
-def _compare(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
-    o = old.select(*keys, F.col("version").alias("old_version"), F.lit(True).alias("in_old"))
-    n = new.select(*keys, F.col("version").alias("new_version"), F.lit(True).alias("in_new"))
-    return o.join(n, keys, "full_outer")
+    old = F.col("old")
+    return rows.join(sides, "file").groupBy(*keys).agg(
+        F.max(old).alias("in_old"),
+        F.max(~old).alias("in_new"),
+        F.max(F.when(old, F.col("v"))).alias("old_version"),
+        F.max(F.when(~old, F.col("v"))).alias("new_version"),
+    )
 
 
 def _newer() -> F.Column:
@@ -50,11 +53,8 @@ def _older() -> F.Column:
 def snapshot_diff(ex: Extracts) -> DataFrame:
     """area, kind, num_created, num_deleted, num_modified, num_unchanged per
     area of ``extract_files`` and kind, zeros included."""
-    old = element_versions(ex, oldest_files(ex.files))
-    new = element_versions(ex, latest_files(ex.files))
-    both = _compare(old, new, ["area", "kind", "id"])
-    in_old = F.coalesce(F.col("in_old"), F.lit(False))
-    in_new = F.coalesce(F.col("in_new"), F.lit(False))
+    both = both_versions(ex, ["area", "kind", "id"])
+    in_old, in_new = F.col("in_old"), F.col("in_new")
     same = F.col("old_version").eqNullSafe(F.col("new_version"))
     counts = both.groupBy("area", "kind").agg(
         F.count_if(in_new & ~in_old).alias("num_created"),
@@ -76,14 +76,10 @@ def upsert_actions(ex: Extracts) -> DataFrame:
     """kind, id, action, old_version, new_version for every element of the
     OLD and NEW files: insert, delete, update, stale or same.  Elements are
     keyed by kind and id across all areas."""
-    old = element_versions(ex, oldest_files(ex.files)).groupBy("kind", "id").agg(F.max("version").alias("version"))
-    new = element_versions(ex, latest_files(ex.files)).groupBy("kind", "id").agg(F.max("version").alias("version"))
-    both = _compare(old, new, ["kind", "id"])
-    in_old = F.coalesce(F.col("in_old"), F.lit(False))
-    in_new = F.coalesce(F.col("in_new"), F.lit(False))
+    both = both_versions(ex, ["kind", "id"])
     action = (
-        F.when(~in_old, F.lit("insert"))
-        .when(~in_new, F.lit("delete"))
+        F.when(~F.col("in_old"), F.lit("insert"))
+        .when(~F.col("in_new"), F.lit("delete"))
         .when(_newer(), F.lit("update"))
         .when(_older(), F.lit("stale"))
         .otherwise(F.lit("same"))

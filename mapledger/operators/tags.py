@@ -29,6 +29,7 @@ from mapledger.functions import (
 from mapledger.operators.current import all_tags, current_elements, current_tagged, current_way_rows, with_area
 from mapledger.operators.current_sql import CURRENT_TABLES_SQL, sql_rejected
 from mapledger.operators.shaping import element_tags
+from mapledger.session import stored
 from mapledger.sources.tables import Extracts
 
 
@@ -179,6 +180,35 @@ def value_variants(ex: Extracts) -> DataFrame:
     return groups.where(F.col("num_variants") >= 2)
 
 
+def synonym_key_candidates(ex: Extracts, min_shared: int = 10, min_overlap: float = 0.5) -> DataFrame:
+    """key_a, key_b, num_shared, overlap: pairs of raw keys that hold largely
+    the same values, whatever their case and outer spaces.
+
+    ``overlap`` is the share of the smaller key's distinct values that the other
+    key has too.  Values such as ``yes`` belong to very many keys, so keys do not
+    meet on every value: a key that must share n of its values shares one of any
+    all but n - 1 of them, so only its rarest ones look for a partner.  Each pair
+    found this way is then counted exactly."""
+    entries = current_elements(ex, ["tag"]).select(F.explode("tag").alias("t")).where(~is_rejected(F.col("t.k")))
+    held = entries.select(F.col("t.k").alias("key"), simple_lower(trim_spaces(F.col("t.v"))).alias("value"))
+    held = stored(held.where("value <> ''").distinct(), "synonym_key_candidates")
+    sizes = held.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= min_shared)
+    holders = held.groupBy("value").agg(F.count(F.lit(1)).alias("holders"))
+    sized = stored(held.join(sizes, "key").join(holders, "value"), "synonym_key_candidates")
+
+    rarest = Window.partitionBy("key").orderBy("holders", "value")
+    needed = F.greatest(F.lit(min_shared), F.ceil(F.col("size") * min_overlap))
+    seekers = sized.withColumn("place", F.row_number().over(rarest)).where(F.col("place") <= F.col("size") - needed + 1)
+    small, large = seekers.select("value", F.struct("size", "key").alias("small")), sized.select("value", F.struct("size", "key").alias("large"))
+    pairs = small.join(large, "value").where("small < large").select("small", F.col("large.key").alias("other")).distinct()
+
+    values = held.select(F.col("key").alias("other"), "value")
+    shared = pairs.withColumn("key", F.col("small.key")).join(held, "key").join(values, ["other", "value"])
+    counted = shared.groupBy("small", "other").agg(F.count(F.lit(1)).alias("num_shared")).withColumn("overlap", F.col("num_shared") / F.col("small.size"))
+    ends = F.least("small.key", "other").alias("key_a"), F.greatest("small.key", "other").alias("key_b")
+    return counted.where((F.col("num_shared") >= min_shared) & (F.col("overlap") >= min_overlap)).select(*ends, "num_shared", "overlap")
+
+
 def cuisine_tokens(ex: Extracts, key: str = "cuisine") -> DataFrame:
     """token, num_tags: single cuisines after splitting at ';', trimming
     spaces and lower-casing; a tag counts once per distinct token."""

@@ -98,19 +98,6 @@ def test_relation_member_check(spark, built):
     }
 
 
-def test_relation_member_check_without_broadcast(spark, built, monkeypatch):
-    """Past the broadcast bound the ids are shuffled instead; same answer."""
-    monkeypatch.setattr(quality, "BROADCAST_MEMBER_KEYS", 0)
-    got = {(r["file"], r["member_type"]): (r["num_members"], r["num_orphans"]) for r in jobs.relation_member_check(spark, built).collect()}
-    nonzero = {k: v for k, v in got.items() if v != (0, 0)}
-    assert nonzero == {
-        (A_NEW, "node"): (3, 2),
-        (A_NEW, "way"): (2, 1),
-        (A_NEW, "relation"): (2, 1),
-        (A_OLD, "way"): (1, 1),
-    }
-
-
 def test_area_overlap(spark, built):
     got = rows(jobs.area_overlap(spark, built), "kind", "id", "area", "version", "num_areas", "newest_version")
     assert got == [

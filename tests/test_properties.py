@@ -64,19 +64,17 @@ def test_conflicting_rows_settle_alike_whatever_is_carried(spark, odd_dir):
     assert wide.exceptAll(narrow).count() == 0
 
 
-def test_file_selection_by_join_matches_the_listed_filter(spark, odd_dir, monkeypatch):
-    """With more areas than the listed-name limit the newest files are
-    selected by a semi join; the rows must be the same."""
+def test_newest_files_are_selected_without_a_list_on_the_driver(spark, odd_dir):
+    """The rows are those that a filter on the newest files' names keeps."""
     from mapledger.operators import current
 
     ex = Extracts(spark, odd_dir)
-    listed = current.current_elements(ex, ["uid", "timestamp"]).collect()
-    overlap_listed = jobs.area_overlap(spark, odd_dir).collect()
-    monkeypatch.setattr(current, "MAX_LISTED_FILES", 0)
-    joined_df = current.current_elements(ex, ["uid", "timestamp"])
-    assert "LeftSemi" in joined_df._jdf.queryExecution().optimizedPlan().toString()
-    assert Counter(joined_df.collect()) == Counter(listed)
-    assert Counter(jobs.area_overlap(spark, odd_dir).collect()) == Counter(overlap_listed)
+    newest = {}
+    for r in sorted(ex.files.collect(), key=lambda r: (r["snapshot"], r["file"])):
+        newest[r["area"]] = r["file"]
+    picked = current.newest_selector(ex.files)(ex.nodes)
+    listed = ex.nodes.where(F.col("file").isin(list(newest.values())))
+    assert Counter(map(str, picked.collect())) == Counter(map(str, listed.collect()))
 
 
 def test_key_pairs_of_a_heavily_tagged_element(spark, tmp_dir):
