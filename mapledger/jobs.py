@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from mapledger.operators import contributors as contrib
 from mapledger.operators import current as cur
 from mapledger.operators import geography, history, network, quality, relations, shaping, sketches, tags
-from mapledger.plans import incremental, warehouse
+from mapledger.plans import incremental, reports, warehouse
 from mapledger.session import run_dir, stable_dir
 from mapledger.sources.tables import NODES, WAYS, Extracts, table_path
 from mapledger.streaming import loads
@@ -430,6 +430,11 @@ def load_extract(spark: SparkSession, tables_dir: str, file: str | None = None)
     return warehouse.load_extract(ex, target, warehouse.MapWarehouse(spark, run_dir(spark, "load_extract")))
 
 
+def extract_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads every extract side by side and reports on each from the loaded tables."""
+    return reports.extract_reports(_ex(spark, tables_dir), run_dir(spark, "extract_reports"))
+
+
 def full_refresh(spark: SparkSession, tables_dir: str, file_a: str | None = None, file_b: str | None = None) -> DataFrame:
     """Loads A then B (default: the first area's files, older first) and
     returns the nodes table."""
