@@ -71,7 +71,8 @@ def recurring_forms(lines: DataFrame, min_documents: int) -> DataFrame:
         F.bit_xor(F.when(F.col("support").isNotNull(), F.xxhash64("at", "token"))).alias("template"),
         (F.count("support") / F.count(F.lit(1))).alias("share"),
     )
-    templates = templates.where(F.col("share") >= FIXED_SHARE).select("leaf", "form", "template")
+    # Written, so that a form with very many surroundings can be split in the join.
+    templates = stored(templates.where(F.col("share") >= FIXED_SHARE).select("leaf", "form", "template"), "line_dedup")
     found = forms.join(templates, ["leaf", "form"])
     spread = found.groupBy("leaf", "template", "around").agg(F.sum("times").alias("times")).groupBy("leaf", "template").agg(F.count(F.lit(1)).alias("places"), F.sum("times").alias("times"))
     recurring = spread.where((F.col("places") >= min_documents) & (F.col("places") >= DIFFERENT_SHARE * F.col("times")))
