@@ -7,10 +7,13 @@ that share a passage of ``WINDOW`` + ``LENGTH`` + 4 words or more choose the sam
 beginning in it.  Several hash orders, the bands, give edited passages more
 chances to meet; their number follows from the wanted recall.
 
-Paragraphs that begin alike collide.  Equal ones are the same; each other text
-is compared with the most common one that it collides with, by the exact Jaccard
-similarity of their shingles, so no group is paired with itself.  Components of
-these links are the clusters, and the first paragraph of each stays.
+Paragraphs that begin alike collide, and equal ones are the same.  Two that
+collide can only be similar enough if they also agree in all but their last
+words, their stem, or repeat words within themselves.  So each text is compared
+with the most common one of its stem and the most common one that begins like
+it, by the exact Jaccard similarity of their shingles.  That links all similar
+texts without pairing a group with itself.  Components of these links are the
+clusters, and the first paragraph of each stays.
 """
 
 from __future__ import annotations
@@ -32,6 +35,10 @@ SHINGLE_WORDS = 5
 LENGTH, WINDOW = 24, 22
 SIMILARITY = 0.8
 RECALL = 0.95
+#: Shingles in a paragraph, and in its stem: each changed word before the last
+#: two changes three shingles or more, which leaves a similarity below 0.8.
+SHINGLES = LENGTH - SHINGLE_WORDS + 1
+STEM = SHINGLES - 2
 
 
 def bands_for(recall: float, similarity: float) -> int:
@@ -59,61 +66,72 @@ def texts_shingles(texts: pa.Array) -> Iterator[np.ndarray]:
         yield shingle_hashes(hashed[words.codes[begin:end]], SHINGLE_WORDS)
 
 
+def contents(shingles: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A hash of all words of each paragraph that begins at one of ``at``."""
+    out = np.zeros(len(at), np.uint64)
+    # Shingles at these places cover the paragraph's words.
+    for k in [*range(0, LENGTH - SHINGLE_WORDS, SHINGLE_WORDS), LENGTH - SHINGLE_WORDS]:
+        out = (out ^ shingles[at + k]) * np.uint64(0x9E3779B97F4A7C15)
+        out ^= out >> np.uint64(29)
+    return out.view(np.int64)
+
+
 def paragraphs(docs: DataFrame, bands: int) -> DataFrame:
     """doc_id, start (in words), begins (a hash of the first shingle), content (of all words)."""
-    # Shingles at these places cover the paragraph's words.
-    cover = [*range(0, LENGTH - SHINGLE_WORDS, SHINGLE_WORDS), LENGTH - SHINGLE_WORDS]
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, starts, begins, contents = [], [], [], []
+            rows, starts, begins, whole = [], [], [], []
             for row, shingles in enumerate(texts_shingles(batch.column("text"))):
                 at = np.unique(np.concatenate([beginnings(shingles, band) for band in range(bands)]))
-                content = np.zeros(len(at), np.uint64)
-                for k in cover:
-                    content = (content ^ shingles[at + k]) * np.uint64(0x9E3779B97F4A7C15)
-                    content ^= content >> np.uint64(29)
                 rows.append(np.full(len(at), row))
                 starts.append(at)
                 begins.append(shingles[at].view(np.int64))
-                contents.append(content.view(np.int64))
+                whole.append(contents(shingles, at))
             if rows:
                 ids = batch.column("doc_id").take(pa.array(np.concatenate(rows)))
-                yield pa.RecordBatch.from_arrays([ids, *(pa.array(np.concatenate(c).astype(np.int64)) for c in (starts, begins, contents))], ["doc_id", "start", "begins", "content"])
+                yield pa.RecordBatch.from_arrays([ids, *(pa.array(np.concatenate(c).astype(np.int64)) for c in (starts, begins, whole))], ["doc_id", "start", "begins", "content"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(find, f"doc_id {kind}, start bigint, begins bigint, content bigint")
 
 
 def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """content, shingles: of the paragraphs ``wanted`` (content, doc_id, start)."""
+    """content, times, shingles: of the paragraphs ``wanted`` (content, times, doc_id, start)."""
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            contents, sets = [], []
+            found = []
             for shingles, places in zip(texts_shingles(batch.column("text")), batch.column("places").to_pylist()):
                 for place in places:
-                    own = shingles[place["start"] : place["start"] + LENGTH - SHINGLE_WORDS + 1]
-                    contents.append(place["content"])
-                    sets.append(own.view(np.int64).tolist())
-            yield pa.RecordBatch.from_pydict({"content": pa.array(contents, pa.int64()), "shingles": pa.array(sets, pa.list_(pa.int64()))})
+                    own = shingles[place["start"] : place["start"] + SHINGLES]
+                    # Another text can have the same doc_id.
+                    if len(own) == SHINGLES and contents(own, np.array([0]))[0] == place["content"]:
+                        found.append((place["content"], place["times"], own.view(np.int64).tolist()))
+            columns = zip(*found) if found else ([], [], [])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["content", "times", "shingles"])
 
-    places = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("content", "start")).alias("places"))
-    return docs.select("doc_id", "text").join(places, "doc_id").select("text", "places").mapInArrow(read, "content bigint, shingles array<bigint>")
+    types = [pa.int64(), pa.int64(), pa.list_(pa.int64())]
+    places = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("content", "times", "start")).alias("places"))
+    return docs.select("doc_id", "text").join(places, "doc_id").select("text", "places").mapInArrow(read, "content bigint, times bigint, shingles array<bigint>")
 
 
 def similar_contents(docs: DataFrame, repeated: DataFrame) -> DataFrame:
     """a, b: contents that collide and are similar enough."""
     kinds = repeated.groupBy("begins", "content").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("doc_id", "start")).alias("sample"))
-    common = kinds.groupBy("begins").agg(F.max(F.struct("times", "content", "sample")).alias("common"), F.count(F.lit(1)).alias("kinds"))
-    met = kinds.join(common.where("kinds > 1"), "begins").where("content <> common.content")
-    met = stored(met.select(F.struct("content", "sample").alias("a"), F.struct("common.content", "common.sample").alias("b")), "paragraph_dedup")
-    ends = met.select("a.*").unionByName(met.select("b.*")).groupBy("content").agg(F.min("sample").alias("sample"))
-    sets = stored(shingle_sets(docs, ends.select("content", "sample.doc_id", "sample.start")), "paragraph_dedup")
-    pairs = met.select(F.col("a.content").alias("a"), F.col("b.content").alias("b")).distinct()
-    pairs = pairs.join(sets.select(F.col("content").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("content").alias("b"), F.col("shingles").alias("y")), "b")
-    alike = F.size(F.array_intersect("x", "y")) / F.size(F.array_union("x", "y"))
-    return pairs.where(alike >= SIMILARITY).select("a", "b")
+    varied = kinds.groupBy("begins").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+    wanted = kinds.join(varied, "begins", "left_semi").select("content", "times", "sample.doc_id", "sample.start")
+    sets = stored(shingle_sets(docs, wanted), "paragraph_dedup")
+    alike = F.size(F.array_intersect("shingles", "common.shingles")) / F.size(F.array_union("shingles", "common.shingles"))
+
+    def links(shared: int) -> DataFrame:
+        """Similar contents among those that share their first shingles."""
+        keyed = sets.withColumn("key", F.xxhash64(F.slice("shingles", 1, shared)))
+        common = keyed.groupBy("key").agg(F.max(F.struct("times", "content", "shingles")).alias("common"))
+        met = keyed.join(common, "key").where("content <> common.content")
+        return met.where(alike >= SIMILARITY).select(F.col("content").alias("a"), F.col("common.content").alias("b"))
+
+    return links(1).unionByName(links(STEM))
 
 
 def repeated_passages(docs: DataFrame, recall: float = RECALL) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -133,6 +134,34 @@ def test_passages_inside_other_texts_are_found(spark):
         assert all(40 <= start < end <= 42 + len(shared[i // 10 - 10].split()) for start, end in r.removed)
 
 
+def test_variants_of_a_passage_link_as_in_all_pairs(spark):
+    original = prose(24).split()
+    texts = [original] * 5
+    for k in range(60):
+        variant = list(texts[RND.randrange(len(texts))])
+        variant[RND.choice([8, 15, 20, 21, 22, 23])] = f"new{k}"
+        texts.append(variant)
+    rows = [(k, " ".join(words)) for k, words in enumerate(texts)] + [(7, "another text with this id")]
+
+    shingles = list(paragraph_dedup.texts_shingles(pa.array([t for _, t in rows[:-1]])))
+    content = [int(paragraph_dedup.contents(s, np.array([0]))[0]) for s in shingles]
+    found = [(k, 0, int(s[:1].view(np.int64)[0]), c) for k, (s, c) in enumerate(zip(shingles, content))]
+    repeated = spark.createDataFrame(found, "doc_id bigint, start bigint, begins bigint, content bigint")
+    links = {tuple(r) for r in paragraph_dedup.similar_contents(frame(spark, rows), repeated).collect()}
+
+    def groups(pairs):
+        group = {c: c for c in content}
+        for a, b in pairs:
+            old, new = group[a], group[b]
+            group = {c: new if g == old else g for c, g in group.items()}
+        return {frozenset(c for c in group if group[c] == g) for g in group.values()}
+
+    sets = dict(zip(content, map(set, shingles)))
+    alike = {(a, b) for a in sets for b in sets if a != b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    assert links <= alike
+    assert groups(links) == groups(alike)
+
+
 def test_pipeline_keeps_its_columns_and_packs_what_is_left(spark, sf_small):
     docs = jobs.documents(spark, sf_small)
     packed = corpus_pipeline.run(spark, sf_small)
