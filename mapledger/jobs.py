@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mapledger.operators import contributors as contrib
 from mapledger.operators import current as cur
-from mapledger.operators import geography, history, network, quality, relations, shaping, sketches, tags
+from mapledger.operators import geography, history, nearest, network, quality, relations, shaping, sketches, tags
 from mapledger.plans import incremental, reports, warehouse
 from mapledger.session import run_dir, stable_dir
 from mapledger.sources.tables import NODES, WAYS, Extracts, table_path
@@ -395,6 +395,11 @@ def current_ways(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _written(spark, cur.current_ways(_ex(spark, tables_dir)), "current_ways")
 
 
+def nearest_parking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """kind, id, parking_kind, parking_id, distance_m of every restaurant."""
+    return nearest.nearest_parking(_ex(spark, tables_dir))
+
+
 def places(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the table of all amenities with address and position and returns it."""
     return _written(spark, geography.places(_ex(spark, tables_dir)), "places")

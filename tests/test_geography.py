@@ -4,6 +4,7 @@ plain Python over the current elements."""
 from __future__ import annotations
 
 import math
+import random
 from collections import defaultdict
 from itertools import combinations
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from mapledger import jobs
 from mapledger.functions import is_rejected, simple_lower, trim_spaces
 from mapledger.operators.current import current_elements, current_nodes, current_ways
+from mapledger.operators.nearest import nearest
 from mapledger.operators.relations import nested
 from mapledger.sources.tables import Extracts
 from tests.conftest import snapshot, write_extracts
@@ -61,6 +63,36 @@ def test_places(spark, current):
     assert want and {(r[0], r[1]): tuple(r[2:]) for r in jobs.places(spark, folder).collect()} == want
 
 
+def test_nearest_parking(spark, current):
+    folder = current[0]
+    placed = [r for r in jobs.places(spark, folder).collect() if r.lat is not None]
+    parkings = [r for r in placed if r.amenity == "parking"]
+    got = {(r.kind, r.id): r for r in jobs.nearest_parking(spark, folder).collect()}
+    assert got.keys() == {(r.kind, r.id) for r in placed if r.amenity == "restaurant"}
+    by_key = {(r.kind, r.id): (r.lat, r.lon) for r in placed}
+    for place, r in got.items():
+        least = min((metres(by_key[place], (p.lat, p.lon)) for p in parkings), default=None)
+        assert r.distance_m == (least if least is None else pytest.approx(least, abs=1e-3))
+        assert least is None or metres(by_key[place], by_key[r.parking_kind, r.parking_id]) == pytest.approx(least, abs=1e-3)
+
+
+def test_nearest_anywhere_on_the_globe(spark):
+    """Points at the poles, beside longitude 180 and far from everything, and
+    a crowd of targets in one place."""
+    rnd = random.Random(1)
+    spots = [(90.0, 0.0), (-90.0, 5.0), (0.0, 180.0), (0.0, -180.0), (0.0, 0.0), (10.0, -179.999)]
+    spots += [(math.degrees(math.asin(rnd.uniform(-1, 1))), rnd.uniform(-180, 180)) for _ in range(60)]
+    targets = [("way", 5, 50.0, 8.0), ("node", 9, 50.0, 8.0), ("node", 4, 50.0, 8.0), ("node", 1, 0.0, 179.999), ("way", 2, 89.0, 170.0)]
+    targets += [("node", 100 + k, 50 + rnd.uniform(0, 0.02), 8 + rnd.uniform(0, 0.02)) for k in range(300)]
+    schema = "kind string, id bigint, lat double, lon double"
+    points = spark.createDataFrame([("node", k, *spot) for k, spot in enumerate([*spots, (50.0, 8.0)])], schema)
+    got = {r.id: r.nearest for r in nearest(points, spark.createDataFrame(targets, schema)).collect()}
+    for k, spot in enumerate(spots):
+        assert got[k].distance_m == pytest.approx(min(metres(spot, t[2:]) for t in targets), abs=1e-2)
+    assert tuple(got[len(spots)]) == (0.0, "node", 4)
+    assert nearest(points, spark.createDataFrame([], schema)).count() == 0
+
+
 def test_grid_extracts(spark, current):
     folder, nodes, ways, placed = current
     users = defaultdict(set)
