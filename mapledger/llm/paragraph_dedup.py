@@ -119,7 +119,7 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def similar_contents(docs: DataFrame, repeated: DataFrame) -> DataFrame:
     """a, b: contents that collide and are similar enough."""
     kinds = repeated.groupBy("begins", "content").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("doc_id", "start")).alias("sample"))
-    varied = kinds.groupBy("begins").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+    varied = stored(kinds.groupBy("begins").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("begins"), "paragraph_dedup")
     wanted = kinds.join(varied, "begins", "left_semi").select("content", "times", "sample.doc_id", "sample.start")
     sets = stored(shingle_sets(docs, wanted), "paragraph_dedup")
     alike = F.size(F.array_intersect("shingles", "common.shingles")) / F.size(F.array_union("shingles", "common.shingles"))
@@ -127,8 +127,8 @@ def similar_contents(docs: DataFrame, repeated: DataFrame) -> DataFrame:
     def links(shared: int) -> DataFrame:
         """Similar contents among those that share their first shingles."""
         keyed = sets.withColumn("key", F.xxhash64(F.slice("shingles", 1, shared)))
-        common = keyed.groupBy("key").agg(F.max(F.struct("times", "content", "shingles")).alias("common"))
-        met = keyed.join(common, "key").where("content <> common.content")
+        common = keyed.groupBy("key").agg(F.max(F.struct("times", "content", "shingles")).alias("common"), F.count(F.lit(1)).alias("kinds"))
+        met = keyed.join(stored(common.where("kinds > 1").select("key", "common"), "paragraph_dedup"), "key").where("content <> common.content")
         return met.where(alike >= SIMILARITY).select(F.col("content").alias("a"), F.col("common.content").alias("b"))
 
     return links(1).unionByName(links(STEM))
@@ -148,7 +148,9 @@ def repeated_passages(docs: DataFrame, recall: float = RECALL) -> DataFrame:
     docs = docs.where("doc_id IS NOT NULL")
     found = paragraphs(docs, bands_for(recall, SIMILARITY))
     shared = found.groupBy("begins").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    repeated = stored(found.join(shared.select("begins"), "begins", "left_semi"), "paragraph_dedup")
+    # Written first, here and above, so that a very common beginning can be split in the join.
+    shared = stored(shared.select("begins"), "paragraph_dedup")
+    repeated = stored(found.join(shared, "begins", "left_semi"), "paragraph_dedup")
 
     clusters = connected_components(similar_contents(docs, repeated)).withColumnRenamed("node", "content")
     members = repeated.select("doc_id", "start", "content").distinct().join(clusters, "content", "left")
