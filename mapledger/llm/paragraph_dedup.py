@@ -156,7 +156,7 @@ def repeated_passages(docs: DataFrame, recall: float = RECALL) -> DataFrame:
     members = repeated.select("doc_id", "start", "content").distinct().join(clusters, "content", "left")
     members = members.select("doc_id", "start", F.coalesce("component", "content").alias("cluster"))
     first = members.groupBy("cluster").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("high")).where("first.doc_id < high")
-    placed = members.join(first, "cluster").select("doc_id", "start", "first", (F.struct("doc_id", "start") != F.col("first")).alias("again"))
+    placed = members.join(stored(first.select("cluster", "first"), "paragraph_dedup"), "cluster").select("doc_id", "start", "first", (F.struct("doc_id", "start") != F.col("first")).alias("again"))
     by_doc = placed.groupBy("doc_id").agg(
         F.min("first.doc_id").alias("first_doc_id"),
         F.count(F.lit(1)).alias("paragraphs"),
