@@ -7,9 +7,13 @@ of digits are variable everywhere.  Lines with the same template are one line to
 the job, and templates that recur across documents are dropped from all of them.
 
 Copies of a document repeat all its lines, which says nothing about the lines.
-So a template counts only the different surroundings it is found in, and it must
-be found in different surroundings most of the time.  What copies repeat is left
-to the jobs that drop copies.
+So texts that are near copies of each other are grouped first, and a template
+counts the groups it is found in, however often each repeats it.  What only
+copies repeat is left to the jobs that drop copies.
+
+Near copies are found by sketches, the least hashes of a text's word pairs.
+Texts that share one of their very least hashes meet, and each is compared with
+the most common text it meets there, so a large group is never paired with itself.
 """
 
 from __future__ import annotations
@@ -17,12 +21,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mapledger.operators.components import connected_components
 from mapledger.session import stored
 
 DEPTH = 3
 MIN_DOCUMENTS = 10
 FIXED_SHARE = 0.7
-DIFFERENT_SHARE = 0.5
+#: Hashes in a sketch, those of them by which texts meet, and the share of word
+#: pairs that near copies have in common.
+SKETCH, MEETINGS = 32, 8
+COPY_SIMILARITY = 0.5
 
 
 def tokens(line: Column) -> Column:
@@ -37,22 +45,16 @@ def leaf(parts: Column, depth: int) -> Column:
 
 def line_table(docs: DataFrame, depth: int) -> DataFrame:
     """One row per line that is not blank: doc_id, line (a hash of it as written),
-    form (its tokens joined), leaf, around.
-
-    ``around`` stands for the document's lines as a whole: copies mostly agree
-    in it, even if some of their words differ, and other documents do not.
-    """
+    form (its tokens joined), leaf, around (a hash of the whole text)."""
     lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n", -1), lambda line: F.trim(line) != "")
     parsed = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("line"), F.array_join(tokens(line), " ").alias("form")))
-    rows = docs.select("doc_id", parsed.alias("parsed"))
-    rows = rows.select("doc_id", F.transform("parsed", lambda p: F.struct(p["line"].alias("line"), p["form"].alias("form"), leaf(F.split(p["form"], " "), depth).alias("leaf"))).alias("parsed"))
-    leaves = F.transform("parsed", lambda p: p["leaf"])
-    around = F.xxhash64(F.array_min(leaves), F.array_max(leaves))
-    return rows.select("doc_id", around.alias("around"), F.explode("parsed").alias("p")).select("doc_id", "around", "p.*")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("around"), parsed.alias("parsed"))
+    rows = rows.select("doc_id", "around", F.transform("parsed", lambda p: F.struct(p["line"].alias("line"), p["form"].alias("form"), leaf(F.split(p["form"], " "), depth).alias("leaf"))).alias("parsed"))
+    return rows.select("doc_id", "around", F.explode("parsed").alias("p")).select("doc_id", "around", "p.*")
 
 
 def busy_lines(lines: DataFrame, min_documents: int) -> DataFrame:
-    """The lines whose leaf is found in enough different surroundings to hold a
+    """The lines whose leaf is found in enough different texts to hold a
     recurring template; most lines of running text have a leaf of their own."""
     places = lines.select("leaf", "around").distinct().groupBy("leaf").agg(F.count(F.lit(1)).alias("places"))
     # Written first, so that its size decides how it is joined.
@@ -60,9 +62,29 @@ def busy_lines(lines: DataFrame, min_documents: int) -> DataFrame:
     return stored(lines.join(busy, "leaf", "left_semi"), "line_dedup")
 
 
-def recurring_forms(lines: DataFrame, min_documents: int) -> DataFrame:
-    """leaf, form: the lines whose template recurs across documents."""
-    forms = lines.groupBy("leaf", "form", "around").agg(F.count(F.lit(1)).alias("times"))
+def near_copies(docs: DataFrame) -> DataFrame:
+    """around, copied: for each text (by its hash) that is a near copy of another,
+    the least hash of its group."""
+    words = docs.where("text IS NOT NULL").select(F.xxhash64("text").alias("around"), F.split(F.lower(F.trim("text")), r"\s+").alias("words"))
+    pairs = F.transform("words", lambda word, at: F.xxhash64(word, F.get("words", at + 1)))
+    sketches = words.select("around", F.slice(F.sort_array(F.array_distinct(pairs)), 1, SKETCH).alias("sketch"))
+    texts = stored(sketches.groupBy("around").agg(F.any_value("sketch").alias("sketch"), F.count(F.lit(1)).alias("times")), "line_dedup")
+
+    met = texts.select("around", "times", F.explode(F.slice("sketch", 1, MEETINGS)).alias("hash"))
+    common = met.groupBy("hash").agg(F.max(F.struct("times", "around")).alias("common"), F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    common = common.select("hash", F.col("common.around").alias("other")).join(texts.select(F.col("around").alias("other"), F.col("sketch").alias("others")), "other")
+    # Written, so that a hash that very many texts share can be split in the join.
+    pairs = met.join(stored(common, "line_dedup"), "hash").where("around <> other").select("around", "other", "others").join(texts, "around")
+    least = F.slice(F.sort_array(F.array_union("sketch", "others")), 1, SKETCH)
+    alike = F.size(F.array_intersect(F.array_intersect("sketch", "others"), least)) / F.size(least)
+    return connected_components(pairs.where(alike >= COPY_SIMILARITY).select("around", "other")).toDF("around", "copied")
+
+
+def recurring_forms(lines: DataFrame, copies: DataFrame, min_documents: int) -> DataFrame:
+    """leaf, form: the lines whose template recurs across documents that are not
+    near copies of each other."""
+    forms = lines.select("leaf", "form", "around").distinct().join(copies, "around", "left")
+    forms = stored(forms.select("leaf", "form", F.coalesce("copied", "around").alias("around")).distinct(), "line_dedup")
     distinct = forms.groupBy("leaf", "form").agg(F.count(F.lit(1)).alias("places"))
     placed = distinct.select("leaf", "form", "places", F.posexplode(F.split("form", " ")).alias("at", "token"))
     fixed = placed.groupBy("leaf", "at", "token").agg(F.sum("places").alias("support")).where(F.col("support") >= min_documents)
@@ -74,20 +96,21 @@ def recurring_forms(lines: DataFrame, min_documents: int) -> DataFrame:
     # Written, so that a form with very many surroundings can be split in the join.
     templates = stored(templates.where(F.col("share") >= FIXED_SHARE).select("leaf", "form", "template"), "line_dedup")
     found = forms.join(templates, ["leaf", "form"])
-    spread = found.groupBy("leaf", "template", "around").agg(F.sum("times").alias("times")).groupBy("leaf", "template").agg(F.count(F.lit(1)).alias("places"), F.sum("times").alias("times"))
-    recurring = spread.where((F.col("places") >= min_documents) & (F.col("places") >= DIFFERENT_SHARE * F.col("times")))
+    spread = found.select("leaf", "template", "around").distinct().groupBy("leaf", "template").agg(F.count(F.lit(1)).alias("places"))
+    recurring = spread.where(F.col("places") >= min_documents)
     return templates.join(recurring, ["leaf", "template"], "left_semi").select("leaf", "form")
 
 
 def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, depth: int = DEPTH) -> DataFrame:
     """``docs`` with all its rows and columns; ``text`` lacks the lines whose
-    template recurs in at least ``min_documents`` different surroundings.
+    template recurs in at least ``min_documents`` documents that are not near
+    copies of each other.
 
     Blank lines stay.  A text that loses all its lines is empty; a NULL text
     stays NULL.
     """
     lines = busy_lines(line_table(docs, depth), min_documents)
-    dropped = lines.join(recurring_forms(lines, min_documents), ["leaf", "form"], "left_semi")
+    dropped = lines.join(recurring_forms(lines, near_copies(docs), min_documents), ["leaf", "form"], "left_semi")
     dropped = dropped.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("line").alias("lines"))
     joined = docs.select(F.struct("*").alias("doc")).join(dropped, F.col("doc.doc_id").eqNullSafe(F.col("id")), "left")
     kept = F.filter(F.split("doc.text", "\n", -1), lambda line: ~F.array_contains("lines", F.xxhash64(line)))

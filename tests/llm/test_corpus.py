@@ -76,6 +76,20 @@ def test_recurring_templates_go_and_copies_stay(spark):
     assert texts == sorted(want, key=repr)
 
 
+def test_copies_do_not_outvote_other_documents(spark):
+    notice = "All rights to this page are reserved"
+    rows = [(k, f"{prose(40)}\n{notice}\n{prose(30)}") for k in range(15)]
+    # Lines of a made-up log, several in each document.
+    rows += [(50 + k, "\n".join([prose(40), *(f"INFO request {k * 97 + j} took {j * k} ms" for j in range(6))])) for k in range(15)]
+    original = f"{prose(60)}\n{notice}\n{prose(60)}".split(" ")
+    for k in range(150):
+        words = list(original)
+        words[RND.choice([*range(55), *range(70, len(words))])] = f"edit{k}"
+        rows.append((100 + k, " ".join(words)))
+    got = {r.doc_id: r.text for r in line_dedup.drop_recurring_lines(frame(spark, rows)).collect()}
+    assert got == {i: "\n".join(line for line in t.split("\n") if line != notice and not line.startswith("INFO ")) for i, t in rows}
+
+
 def test_grammar_reads_clauses_not_words():
     score = lambda *symbols: toxicity.clause_score(symbols)
     plain = score("other", "insult")
