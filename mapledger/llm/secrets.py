@@ -2,8 +2,8 @@
 
 Three kinds are reported wherever they stand: values assigned to a name such as
 ``password``, access identifiers, and long hexadecimal runs.  Other parts mean
-little alone: a user name, a short pass phrase, the address of a service.  Such
-a weak part is reported only when a part that completes it lies within
+little alone: a user name, a short pass phrase, the address of a service, and an
+assigned value or access identifier too short to be sure of.  Such a weak part is reported only when a part that completes it lies within
 ``SCOPE`` characters, found by joining the parts of a text on the intervals they
 lie in.
 """
@@ -18,7 +18,8 @@ from mapledger.session import stored
 #: Characters between two parts that still belong to one credential.
 SCOPE = 200
 
-ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+NAME = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]"""
+ASSIGN = rf"""(?i){NAME}\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: kind: pattern, least length, role in a credential.  The length of an assignment is that of its value.
 STRONG = {
     "assign": (ASSIGN, 12, "secret"),
@@ -29,7 +30,12 @@ WEAK = {
     "user": (r"""(?i)\b(?:user|username|user_id|login|account|client_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]+""", "identifier"),
     "phrase": (r"""(?i)\b(?:pwd|pass|passphrase|auth|credential)["']?\x20*[:=]\x20*["']?[^\s"']+""", "secret"),
     "endpoint": (r"""(?i)\b(?:https?|ftp|ssh|jdbc:[a-z]+|postgres|postgresql|mysql|mongodb|redis|amqp)://[^\s"'<>]+""", "endpoint"),
+    # Values may hold any character here, but do not begin with the next name.
+    "weak_assign": (rf"""(?i){NAME}\x20*+["']?+(?!{NAME})[^\s"'][^\s"',;&]*""", "secret"),
+    "weak_access": (r"AKIA[A-Z0-9]{1,13}(?![A-Z0-9])", "identifier"),
 }
+#: Weak parts that count only where no strong part of the named kind stands.
+BELOW = {"weak_assign": "assign", "weak_access": "access"}
 #: Which roles complete a weak part.
 COMPLEMENTS = {"identifier": ["secret"], "secret": ["identifier", "endpoint"], "endpoint": ["secret"]}
 KINDS = [*STRONG, *WEAK]
@@ -71,6 +77,10 @@ def parts(text: Column, kind: str) -> Column:
     return F.when(text.rlike(pattern), F.transform(kept, fields)).otherwise(F.array().cast(PART))
 
 
+def overlap(a: Column, b: Column) -> Column:
+    return (a["start"] < b["end"]) & (b["start"] < a["end"])
+
+
 def linked(rows: DataFrame, scope: int = SCOPE) -> DataFrame:
     """row, linked: of each row's ``weak`` parts, those that a part of ``strong``
     or ``weak`` completes within ``scope`` characters."""
@@ -82,7 +92,10 @@ def linked(rows: DataFrame, scope: int = SCOPE) -> DataFrame:
     for role, others in COMPLEMENTS.items():
         completes = completes | ((F.col("part.role") == role) & F.col("other.role").isin(others))
     close = (F.col("other.start") <= F.col("part.end") + scope) & (F.col("other.end") >= F.col("part.start") - scope)
-    return weak.join(near, ["row", "cell"]).where(completes & close).groupBy("row").agg(F.collect_set("part").alias("linked"))
+    # An identifier that is itself the assigned value does not complete it.
+    access = F.lit(KINDS.index("weak_access"))
+    itself = ((F.col("part.rank") == access) | (F.col("other.rank") == access)) & overlap(F.col("part"), F.col("other"))
+    return weak.join(near, ["row", "cell"]).where(completes & close & ~itself).groupBy("row").agg(F.collect_set("part").alias("linked"))
 
 
 def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
@@ -100,6 +113,9 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
         F.concat(*(parts(text, kind) for kind in STRONG)).alias("strong"),
         F.concat(*(parts(text, kind) for kind in WEAK)).alias("weak"),
     )
+    ranks = F.create_map(*(F.lit(KINDS.index(kind)) for pair in BELOW.items() for kind in pair))
+    covered = lambda part: F.exists("strong", lambda s: (s["rank"] == F.try_element_at(ranks, part["rank"])) & overlap(s, part))
+    rows = rows.withColumn("weak", F.filter("weak", lambda part: ~covered(part)))
     rows = stored(rows, "secrets")
     named = lambda column: F.transform(
         F.array_sort(F.transform(F.coalesce(column, F.array().cast(PART)), lambda p: F.struct(p["start"].alias("start"), p["rank"].alias("rank"), p["end"].alias("end")))),
