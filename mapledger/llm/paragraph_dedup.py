@@ -2,10 +2,11 @@
 
 A passage copied into another text rarely keeps its line breaks, so paragraphs
 are found by content: in every window of consecutive shingles, the one with the
-least hash, the window's MinHash, begins a paragraph of fixed length.  Two texts
-that share a passage of ``WINDOW`` + ``LENGTH`` + 4 words or more choose the same
-beginning in it.  Several hash orders, the bands, give edited passages more
-chances to meet; their number follows from the wanted recall.
+least hash, the window's MinHash, begins a paragraph of fixed length.  Windows are so
+short that two texts that share a passage of ``LENGTH`` + 2 words choose the same
+beginning among its first words, and so do the unchanged stretches of an edited
+one.  The few words before the first beginning belong to the passage as far as
+they agree.
 
 Paragraphs that begin alike collide, and equal ones are the same.  Two that
 collide can only be similar enough if they also agree in all but their last
@@ -18,7 +19,6 @@ clusters, and the first paragraph of each stays.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -31,32 +31,27 @@ from mapledger.operators.components import connected_components
 from mapledger.session import stored
 
 SHINGLE_WORDS = 5
-#: Words in a paragraph, and shingles in a window that begins one.
-LENGTH, WINDOW = 24, 22
+#: Words in a paragraph.
+LENGTH = 24
 SIMILARITY = 0.8
-RECALL = 0.95
 #: Shingles in a paragraph, and in its stem: each changed word before the last
 #: two changes three shingles or more, which leaves a similarity below 0.8.
 SHINGLES = LENGTH - SHINGLE_WORDS + 1
 STEM = SHINGLES - 2
+#: Shingles in a window: as many as there are places where a paragraph can begin
+#: in a passage of its own length and still be similar enough.
+WINDOW = SHINGLES - STEM + 1
 
 
-def bands_for(recall: float, similarity: float) -> int:
-    """How many hash orders make two paragraphs of this similarity collide with
-    this probability; in each they do with their similarity."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - similarity))
-
-
-def beginnings(shingles: np.ndarray, band: int) -> np.ndarray:
-    """Where paragraphs begin in a text, by one hash order."""
+def beginnings(shingles: np.ndarray) -> np.ndarray:
+    """Where paragraphs begin in a text."""
     last = len(shingles) - (LENGTH - SHINGLE_WORDS)
     if last <= 0:
         return np.zeros(0, np.int64)
-    ranked = (shingles ^ np.uint64(band * 0x632BE59BD9B4E019 % 2**64)) * np.uint64(0xD6E8FEB86659FD93)
+    ranked = shingles[:last] * np.uint64(0xD6E8FEB86659FD93)
     ranked ^= ranked >> np.uint64(32)
     windows = np.lib.stride_tricks.sliding_window_view(ranked, min(WINDOW, len(ranked)))
-    chosen = np.unique(windows.argmin(1) + np.arange(len(windows)))
-    return chosen[chosen < last]
+    return np.unique(windows.argmin(1) + np.arange(len(windows)))
 
 
 def texts_shingles(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -76,24 +71,34 @@ def contents(shingles: np.ndarray, at: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
-def paragraphs(docs: DataFrame, bands: int) -> DataFrame:
-    """doc_id, start (in words), begins (a hash of the first shingle), content (of all words)."""
+def words_before(shingles: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """For each paragraph, 16 bits for the word before it and 16 for the one
+    before that, 0 where the text has none.  The shingles that begin there stand
+    for the words, as paragraphs that are compared begin alike."""
+    near, far = (np.where(at >= k, shingles[at - k] >> np.uint64(48), 0).astype(np.int64) for k in (1, 2))
+    return near << 16 | far
+
+
+def paragraphs(docs: DataFrame) -> DataFrame:
+    """doc_id, start (in words), begins (a hash of the first shingle), content (of
+    all words), before (of the two words before)."""
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, starts, begins, whole = [], [], [], []
+            rows, starts, begins, whole, before = [], [], [], [], []
             for row, shingles in enumerate(texts_shingles(batch.column("text"))):
-                at = np.unique(np.concatenate([beginnings(shingles, band) for band in range(bands)]))
+                at = beginnings(shingles)
                 rows.append(np.full(len(at), row))
                 starts.append(at)
                 begins.append(shingles[at].view(np.int64))
                 whole.append(contents(shingles, at))
+                before.append(words_before(shingles, at))
             if rows:
                 ids = batch.column("doc_id").take(pa.array(np.concatenate(rows)))
-                yield pa.RecordBatch.from_arrays([ids, *(pa.array(np.concatenate(c).astype(np.int64)) for c in (starts, begins, whole))], ["doc_id", "start", "begins", "content"])
+                yield pa.RecordBatch.from_arrays([ids, *(pa.array(np.concatenate(c).astype(np.int64)) for c in (starts, begins, whole, before))], ["doc_id", "start", "begins", "content", "before"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(find, f"doc_id {kind}, start bigint, begins bigint, content bigint")
+    return docs.select("doc_id", "text").mapInArrow(find, f"doc_id {kind}, start bigint, begins bigint, content bigint, before bigint")
 
 
 def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -134,7 +139,7 @@ def similar_contents(docs: DataFrame, repeated: DataFrame) -> DataFrame:
     return links(1).unionByName(links(STEM))
 
 
-def repeated_passages(docs: DataFrame, recall: float = RECALL) -> DataFrame:
+def repeated_passages(docs: DataFrame) -> DataFrame:
     """One row per document that shares a paragraph with another: doc_id,
     first_doc_id, paragraphs, removed.
 
@@ -146,27 +151,32 @@ def repeated_passages(docs: DataFrame, recall: float = RECALL) -> DataFrame:
     rows that repeat a doc_id are one document.
     """
     docs = docs.where("doc_id IS NOT NULL")
-    found = paragraphs(docs, bands_for(recall, SIMILARITY))
+    found = paragraphs(docs)
     shared = found.groupBy("begins").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     # Written first, here and above, so that a very common beginning can be split in the join.
     shared = stored(shared.select("begins"), "paragraph_dedup")
     repeated = stored(found.join(shared, "begins", "left_semi"), "paragraph_dedup")
 
     clusters = connected_components(similar_contents(docs, repeated)).withColumnRenamed("node", "content")
-    members = repeated.select("doc_id", "start", "content").distinct().join(clusters, "content", "left")
-    members = members.select("doc_id", "start", F.coalesce("component", "content").alias("cluster"))
-    first = members.groupBy("cluster").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("high")).where("first.doc_id < high")
-    placed = members.join(stored(first.select("cluster", "first"), "paragraph_dedup"), "cluster").select("doc_id", "start", "first", (F.struct("doc_id", "start") != F.col("first")).alias("again"))
+    members = repeated.groupBy("doc_id", "start", "content").agg(F.min("before").alias("before")).join(clusters, "content", "left")
+    members = members.select("doc_id", "start", "before", F.coalesce("component", "content").alias("cluster"))
+    first = members.groupBy("cluster").agg(F.min(F.struct("doc_id", "start", "before")).alias("first"), F.max("doc_id").alias("high")).where("first.doc_id < high")
+    placed = members.join(stored(first.select("cluster", "first"), "paragraph_dedup"), "cluster")
+    agree = lambda bits: F.shiftright("before", bits) == F.shiftright("first.before", bits)
+    earlier = F.when(agree(0), 2).when(agree(16), 1).otherwise(0)
+    passage = F.struct(F.greatest(F.col("start") - earlier, F.lit(0)).alias("start"), (F.col("start") + LENGTH).alias("end"))
+    again = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start"))
     by_doc = placed.groupBy("doc_id").agg(
         F.min("first.doc_id").alias("first_doc_id"),
         F.count(F.lit(1)).alias("paragraphs"),
-        F.array_sort(F.collect_set(F.when(F.col("again"), F.col("start")))).alias("starts"),
+        F.array_sort(F.collect_set(F.when(again, passage))).alias("passages"),
     )
 
-    def join(ranges, start):
-        one = lambda begin: F.array(F.struct(begin.alias("start"), (start + LENGTH).alias("end")))
-        touches = (F.size(ranges) > 0) & (F.try_element_at(ranges, F.lit(-1))["end"] >= start)
-        return F.when(touches, F.concat(F.slice(ranges, 1, F.size(ranges) - 1), one(F.try_element_at(ranges, F.lit(-1))["start"]))).otherwise(F.concat(ranges, one(start)))
+    def join(ranges, passage):
+        last = F.try_element_at(ranges, F.lit(-1))
+        touches = (F.size(ranges) > 0) & (last["end"] >= passage["start"])
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], passage["end"]).alias("end"))
+        return F.when(touches, F.concat(F.slice(ranges, 1, F.size(ranges) - 1), F.array(longer))).otherwise(F.concat(ranges, F.array(passage)))
 
-    removed = F.aggregate("starts", F.array().cast("array<struct<start:bigint,end:bigint>>"), join)
+    removed = F.aggregate("passages", F.array().cast("array<struct<start:bigint,end:bigint>>"), join)
     return by_doc.select("doc_id", "first_doc_id", "paragraphs", removed.alias("removed"))

@@ -148,6 +148,22 @@ def test_passages_inside_other_texts_are_found(spark):
         assert all(40 <= start < end <= 42 + len(shared[i // 10 - 10].split()) for start, end in r.removed)
 
 
+def test_short_and_edited_passages_are_found_whole(spark):
+    rows, want = [], {}
+    for k in range(120):
+        passage = prose((26, 30, 50)[k % 3]).split()
+        edited = list(passage)
+        if k % 3 == 2:
+            edited[25] = "edited"
+        rows += [(2 * k, f"{prose(40)} {' '.join(passage)} {prose(40)}"), (2 * k + 1, f"{prose(30)} {' '.join(edited)} {prose(40)}")]
+        want[2 * k + 1] = 30 + len(passage)
+    got = {r.doc_id: r.removed for r in paragraph_dedup.repeated_passages(frame(spark, rows)).collect() if r.removed}
+    assert set(got) == set(want)
+    for i, end in want.items():
+        if i // 2 % 3 < 2:
+            assert [r.start for r in got[i]] == [30] and end <= got[i][0].end <= end + 2
+
+
 def test_variants_of_a_passage_link_as_in_all_pairs(spark):
     original = prose(24).split()
     texts = [original] * 5
