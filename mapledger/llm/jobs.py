@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapledger.llm import decontamination, exact_dedup, interpolation, line_dedup, packing, paragraph_dedup, secrets, sharding, simhash, toxicity
+from mapledger.llm import decontamination, exact_dedup, interpolation, line_dedup, packing, paragraph_dedup, ranking, secrets, sharding, simhash, toxicity, vectors
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,3 +98,13 @@ def simhash_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that shares a passage with another, and what to remove from it."""
     return paragraph_dedup.repeated_passages(documents(spark, tables_dir))
+
+
+def vector_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every vector of the table ``embeddings``."""
+    return vectors.near_duplicate_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each item of the table ``benchmark`` best."""
+    return ranking.rank_documents(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
