@@ -10,8 +10,8 @@ The edges are rewritten in two alternating steps until they form stars:
 Both keep the components unchanged and shorten long chains geometrically, so
 the number of steps grows with the logarithm of the graph's size whatever the
 order of the ids.  No step gathers a node's neighbours in one place: each is a
-partial minimum and a join, so a node with very many neighbours spreads over
-tasks.  Each pair of steps is written to the shared work folder, so a lost
+partial minimum and a join that Spark can split, so a node with very many
+neighbours spreads over tasks.  Each pair of steps is written to the shared work folder, so a lost
 executor repeats part of one step and not the whole history.
 """
 
@@ -23,17 +23,29 @@ from pyspark.sql import functions as F
 from mapledger.session import run_dir
 
 
+def join_split(rows: DataFrame, grouped: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``rows`` joined with ``grouped``, the result of an aggregation by ``key``.
+
+    Spark joins aggregated rows where the aggregation left them, and can then not
+    split a key that very many ``rows`` have.  A second key, which follows from
+    the first, makes it deal both sides out anew, and adaptive execution splits
+    what turns out large.
+    """
+    mixed = F.xxhash64(key).alias("_mixed")
+    return rows.select("*", mixed).join(grouped.select("*", mixed), [key, "_mixed"], how).drop("_mixed")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Edges go from ``hi`` to a smaller ``lo``; each then goes to the smallest
     node that ``lo`` has an edge to, or stays."""
     least = edges.groupBy(F.col("hi").alias("lo")).agg(F.min("lo").alias("least"))
-    return edges.join(least, "lo", "left").select("hi", F.coalesce("least", "lo").alias("lo")).distinct()
+    return join_split(edges, least, "lo", "left").select("hi", F.coalesce("least", "lo").alias("lo")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Each node and its smaller neighbours go to the smallest of them."""
     least = edges.groupBy("hi").agg(F.min("lo").alias("least"))
-    moved = edges.join(least, "hi").where("lo > least").select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
+    moved = join_split(edges, least, "hi").where("lo > least").select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
     return moved.unionByName(least.withColumnRenamed("least", "lo")).distinct()
 
 
