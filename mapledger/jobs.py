@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mapledger.operators import contributors as contrib
 from mapledger.operators import current as cur
-from mapledger.operators import geography, history, nearest, network, quality, relations, shaping, sketches, tags
+from mapledger.operators import edits, geography, history, nearest, network, quality, relations, roads, shaping, sketches, tags
 from mapledger.plans import incremental, reports, warehouse
 from mapledger.session import run_dir, stable_dir
 from mapledger.sources.tables import NODES, WAYS, Extracts, table_path
@@ -400,6 +400,26 @@ def nearest_parking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest.nearest_parking(_ex(spark, tables_dir))
 
 
+def distance_to_crossing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """node_id, distance_m: how far every node of a road is from a pedestrian crossing."""
+    return roads.distance_to_crossing(_ex(spark, tables_dir))
+
+
+def road_network(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the stretches of road between junctions, and their ends, and returns the stretches."""
+    return roads.road_network(_ex(spark, tables_dir), run_dir(spark, "road_network"))
+
+
+def edit_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """uid, started, ended, num_edits: sessions without a pause of over an hour."""
+    return edits.edit_sessions(_ex(spark, tables_dir))
+
+
+def way_shape_when_edited(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every current way's nodes as they were when the way was last edited."""
+    return edits.way_shape_when_edited(_ex(spark, tables_dir))
+
+
 def places(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the table of all amenities with address and position and returns it."""
     return _written(spark, geography.places(_ex(spark, tables_dir)), "places")

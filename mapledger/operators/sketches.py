@@ -2,19 +2,17 @@
 
 - Distinct contributors: HyperLogLog++ (``approx_count_distinct``), whose
   registers merge independently of row order and partitioning.
-- Frequent amenity values: a Misra-Gries summary with a fixed number of
-  counters per task, built batch by batch over Arrow batches
-  (``mapInPandas``) and merged by summing; the merged summary undercounts
-  any value by at most T / (counters + 1), T being the number of tags.
+- Frequent amenity values: a sketch that keeps count of a fixed number of
+  values per task (``approx_top_k``), whose counts are off by a bounded share of
+  all rows.
 - Contribution quantiles: Greenwald-Khanna (``percentile_approx``), whose rank
   error is at most n / accuracy.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,34 +36,9 @@ def approx_distinct_contributors(ex: Extracts, rsd: float = 0.01) -> DataFrame:
     )
 
 
-SUMMARY_SCHEMA = "value string, n long, is_total boolean"
-
-
-def misra_gries(counters: int):
-    """A ``mapInPandas`` function summarising the ``value`` column of its
-    partition with at most ``counters`` counters, plus one total row."""
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary: dict[str, int] = {}
-        total = 0
-        for batch in batches:
-            counts = batch["value"].value_counts(dropna=False)
-            total += int(counts.sum())
-            for value, n in counts.items():
-                summary[value] = summary.get(value, 0) + int(n)
-            if len(summary) > counters:
-                cut = sorted(summary.values(), reverse=True)[counters]
-                summary = {v: n - cut for v, n in summary.items() if n > cut}
-        rows = pd.DataFrame(
-            {
-                "value": list(summary.keys()) + [None],
-                "n": list(summary.values()) + [total],
-                "is_total": [False] * len(summary) + [True],
-            }
-        )
-        yield rows
-
-    return summarise
+#: Values that a frequency sketch keeps count of; with so many its counts are
+#: off by less than a thousandth of all rows.
+TRACKED = 10_000
 
 
 def frequent_values(values: DataFrame, support: float = 0.01, error: float = 0.005) -> DataFrame:
@@ -73,17 +46,11 @@ def frequent_values(values: DataFrame, support: float = 0.01, error: float = 0.0
 
     Every value with a true share of at least ``support`` appears, none below
     ``support - error`` does, and each estimate is within ``error`` of the
-    true share (estimates never exceed the true count)."""
-    counters = int(2.0 / error)
-    summaries = values.select("value").mapInPandas(misra_gries(counters), SUMMARY_SCHEMA)
-    merged = summaries.groupBy("is_total", "value").agg(F.sum("n").alias("n"))
-    total = merged.where(F.col("is_total")).agg(F.sum("n").alias("t"))
-    # ``total`` is one row, so broadcasting it is bounded whatever the input.
-    cands = merged.where(~F.col("is_total")).join(F.broadcast(total), how="inner")
-    threshold = (support - error / 2.0) * F.col("t")
-    return cands.where((F.col("n") >= threshold) & (F.col("n") > 0)).select(
-        "value", F.col("n").cast("bigint").alias("est_tags")
-    )
+    true share.  NULL is no value."""
+    least = support - error / 2
+    top = F.expr(f"approx_top_k(value, {math.ceil(1 / least)}, {TRACKED})")
+    found = values.agg(F.count("value").alias("total"), top.alias("top")).select("total", F.inline("top"))
+    return found.where(F.col("count") >= least * F.col("total")).select(F.col("item").alias("value"), F.col("count").alias("est_tags"))
 
 
 def approx_top_amenities(ex: Extracts) -> DataFrame:

@@ -382,7 +382,7 @@ _TYPED_NODES = f"""SELECT DISTINCT id, {sql_double('lat')} AS lat, {sql_double('
   {sql_long('uid')} AS uid, {sql_long('version')} AS version, {sql_long('changeset')} AS changeset,
   coalesce("timestamp", '') AS "timestamp" """
 
-CSV_ROUND_TRIP_SQL = _FILE_ROWS_SQL + f"\n{_TYPED_NODES} FROM n"
+CSV_ROUND_TRIP_SQL = _FILE_ROWS_SQL + f"\n{_TYPED_NODES} FROM n WHERE NOT (SELECT r FROM refused)"
 
 _ALL_FILE_ROWS_SQL = """
 WITH n AS (SELECT DISTINCT * FROM extract_nodes),
