@@ -41,14 +41,14 @@ TABLE_SCHEMAS = {
 REPORT_SCHEMA = "table_name string, num_rows bigint"
 
 
-def build_tables(nodes: DataFrame, ways: DataFrame) -> dict[str, DataFrame]:
+def build_tables(nodes: DataFrame, ways: DataFrame, keep_file: bool = False) -> dict[str, DataFrame]:
     """The five typed tables from raw node and way rows (narrow steps only)."""
     return {
-        "nodes": shaping.shape_nodes(nodes, keep_file=False),
-        "nodes_tags": shaping.node_tags(nodes, keep_file=False),
-        "ways": shaping.shape_ways(ways, keep_file=False),
-        "ways_tags": shaping.way_tags(ways, keep_file=False),
-        "ways_nodes": shaping.way_nodes(ways, keep_file=False),
+        "nodes": shaping.shape_nodes(nodes, keep_file),
+        "nodes_tags": shaping.node_tags(nodes, keep_file),
+        "ways": shaping.shape_ways(ways, keep_file),
+        "ways_tags": shaping.way_tags(ways, keep_file),
+        "ways_nodes": shaping.way_nodes(ways, keep_file),
     }
 
 
