@@ -33,33 +33,42 @@ SKETCH, MEETINGS = 32, 8
 COPY_SIMILARITY = 0.5
 
 
-def tokens(line: Column) -> Column:
-    """The tokens of a line, in lower case and with every run of digits as 0."""
-    return F.split(F.regexp_replace(F.lower(F.trim(line)), "[0-9]+", "0"), "[ \t\r]+")
+def fixed_digits(text: Column) -> Column:
+    """Lower case, and every run of digits as 0."""
+    return F.regexp_replace(F.lower(text), "[0-9]+", "0")
 
 
-def leaf(parts: Column, depth: int) -> Column:
-    """The leaf of the tree that a line's tokens lead to."""
-    return F.xxhash64(F.size(parts), F.slice(parts, 1, depth))
+def single_spaced(line: Column) -> Column:
+    """The line with one space between tokens; most lines are written so."""
+    line = F.trim(line)
+    uneven = F.contains(line, F.lit("  ")) | F.contains(line, F.lit("\t")) | F.contains(line, F.lit("\r"))
+    return F.when(uneven, F.regexp_replace(line, "[ \t\r]+", " ")).otherwise(line)
+
+
+def leaf(line: Column, depth: int) -> Column:
+    """The leaf of the tree that a single-spaced line leads to."""
+    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
+    return F.xxhash64(spaces, fixed_digits(F.substring_index(line, " ", depth)))
 
 
 def line_table(docs: DataFrame, depth: int) -> DataFrame:
-    """One row per line that is not blank: doc_id, line (a hash of it as written),
-    form (its tokens joined), leaf, around (a hash of the whole text)."""
+    """One row per line that is not blank: doc_id, around (a hash of the whole
+    text), written (the line), leaf."""
     lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n", -1), lambda line: F.trim(line) != "")
-    parsed = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("line"), F.array_join(tokens(line), " ").alias("form")))
-    rows = docs.select("doc_id", F.xxhash64("text").alias("around"), parsed.alias("parsed"))
-    rows = rows.select("doc_id", "around", F.transform("parsed", lambda p: F.struct(p["line"].alias("line"), p["form"].alias("form"), leaf(F.split(p["form"], " "), depth).alias("leaf"))).alias("parsed"))
-    return rows.select("doc_id", "around", F.explode("parsed").alias("p")).select("doc_id", "around", "p.*")
+    placed = F.transform(F.transform(lines, lambda line: F.struct(line.alias("written"), single_spaced(line).alias("even"))), lambda p: F.struct(p["written"].alias("written"), leaf(p["even"], depth).alias("leaf")))
+    return docs.select("doc_id", F.xxhash64("text").alias("around"), F.inline(placed))
 
 
-def busy_lines(lines: DataFrame, min_documents: int) -> DataFrame:
-    """The lines whose leaf is found in enough different texts to hold a
+def busy_lines(docs: DataFrame, depth: int, min_documents: int) -> DataFrame:
+    """doc_id, around, leaf, line (a hash of it as written) and form (its tokens)
+    of the lines whose leaf is found in enough different texts to hold a
     recurring template; most lines of running text have a leaf of their own."""
+    lines = line_table(docs, depth)
     places = lines.select("leaf", "around").distinct().groupBy("leaf").agg(F.count(F.lit(1)).alias("places"))
     # Written first, so that its size decides how it is joined.
     busy = stored(places.where(F.col("places") >= min_documents).select("leaf"), "line_dedup")
-    return stored(lines.join(busy, "leaf", "left_semi"), "line_dedup")
+    lines = lines.join(busy, "leaf", "left_semi")
+    return stored(lines.select("doc_id", "around", "leaf", F.xxhash64("written").alias("line"), fixed_digits(single_spaced(F.col("written"))).alias("form")), "line_dedup")
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -109,7 +118,7 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, de
     Blank lines stay.  A text that loses all its lines is empty; a NULL text
     stays NULL.
     """
-    lines = busy_lines(line_table(docs, depth), min_documents)
+    lines = busy_lines(docs, depth, min_documents)
     dropped = lines.join(recurring_forms(lines, near_copies(docs), min_documents), ["leaf", "form"], "left_semi")
     dropped = dropped.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("line").alias("lines"))
     joined = docs.select(F.struct("*").alias("doc")).join(dropped, F.col("doc.doc_id").eqNullSafe(F.col("id")), "left")
