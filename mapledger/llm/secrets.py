@@ -10,6 +10,8 @@ lie in.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,19 +42,28 @@ BELOW = {"weak_assign": "assign", "weak_access": "access"}
 COMPLEMENTS = {"identifier": ["secret"], "secret": ["identifier", "endpoint"], "endpoint": ["secret"]}
 KINDS = [*STRONG, *WEAK]
 
+#: Matches whose positions are added up together.
+GROUP = 256
 PART = "array<struct<start:int,end:int,rank:int,role:string>>"
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out a single time."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def matches(text: Column, pattern: str) -> Column:
     """array<struct<start, end, found>>: the leftmost matches that do not
     overlap, in code points, ``end`` exclusive.
 
     The texts between matches and the matches themselves alternate, so their
-    lengths add up to the positions.
+    lengths add up to the positions.  They are added up in groups, as every step
+    copies what its group has so far.
     """
     gaps = F.transform(F.split(text, pattern, -1), F.length)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,found:string>>").alias("out"))
+    pairs = once(found, lambda found: F.arrays_zip(F.slice(gaps, 1, F.size(found)).alias("gap"), found.alias("found")))
+    groups = once(pairs, lambda pairs: F.transform(F.sequence(F.lit(0), F.floor(F.size(pairs) / GROUP).cast("int")), lambda k: F.slice(pairs, k * GROUP + 1, GROUP)))
 
     def step(state: Column, pair: Column) -> Column:
         begin = state["at"] + pair["gap"]
@@ -60,8 +71,14 @@ def matches(text: Column, pattern: str) -> Column:
         item = F.struct(begin.alias("start"), end.alias("end"), pair["found"].alias("found"))
         return F.struct(end.alias("at"), F.concat(state["out"], F.array(item)).alias("out"))
 
-    pairs = F.arrays_zip(F.slice(gaps, 1, F.size(found)).alias("gap"), found.alias("found"))
-    return F.aggregate(pairs, start, step, lambda state: state["out"])
+    def place(groups: Column) -> Column:
+        width = lambda group: F.aggregate(group, F.lit(0), lambda total, pair: total + pair["gap"] + F.length(pair["found"]))
+        begins = F.aggregate(groups, F.array(F.lit(0)), lambda begins, group: F.concat(begins, F.array(F.element_at(begins, -1) + width(group))))
+        none = F.array().cast("array<struct<start:int,end:int,found:string>>")
+        placed = lambda group, at: F.aggregate(group, F.struct(at.alias("at"), none.alias("out")), step, lambda state: state["out"])
+        return F.flatten(F.zip_with(groups, F.slice(begins, 1, F.size(groups)), placed))
+
+    return once(groups, place)
 
 
 def parts(text: Column, kind: str) -> Column:
@@ -114,7 +131,7 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
         F.concat(*(parts(text, kind) for kind in WEAK)).alias("weak"),
     )
     ranks = F.create_map(*(F.lit(KINDS.index(kind)) for pair in BELOW.items() for kind in pair))
-    covered = lambda part: F.exists("strong", lambda s: (s["rank"] == F.try_element_at(ranks, part["rank"])) & overlap(s, part))
+    covered = lambda part: F.exists("strong", lambda s: s["rank"].eqNullSafe(F.try_element_at(ranks, part["rank"])) & overlap(s, part))
     rows = rows.withColumn("weak", F.filter("weak", lambda part: ~covered(part)))
     rows = stored(rows, "secrets")
     named = lambda column: F.transform(
