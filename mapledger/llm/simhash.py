@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mapledger.operators.components import connected_components
+from mapledger.operators.components import connected_components, join_split
 from mapledger.session import stored
 
 SHINGLE_WORDS = 3
@@ -114,7 +114,7 @@ def near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS, max_bits: int
     named = linked.join(linked.groupBy("component").agg(F.min("first_id").alias("component_id")), "component")
     own = distinct.join(named.select("fingerprint", "component_id"), "fingerprint", "left")
     own = own.select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
-    return prints.join(own, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return join_split(prints, own, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
