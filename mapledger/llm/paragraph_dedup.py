@@ -1,20 +1,17 @@
 """Find passages that repeat across documents, wherever they stand in a text.
 
 A passage copied into another text rarely keeps its line breaks, so paragraphs
-are found by content: in every window of consecutive shingles, the one with the
-least hash, the window's MinHash, begins a paragraph of fixed length.  Windows are so
-short that two texts that share a passage of ``LENGTH`` + 2 words choose the same
-beginning among its first words, and so do the unchanged stretches of an edited
-one.  The few words before the first beginning belong to the passage as far as
-they agree.
-
-Paragraphs that begin alike collide, and equal ones are the same.  Two that
-collide can only be similar enough if they also agree in all but their last
-words, their stem, or repeat words within themselves.  So each text is compared
-with the most common one of its stem and the most common one that begins like
-it, by the exact Jaccard similarity of their shingles.  That links all similar
-texts without pairing a group with itself.  Components of these links are the
-clusters, and the first paragraph of each stays.
+are all stretches of ``LENGTH`` words.  The MinHash of a paragraph is the least
+hash of its runs of ``RUN`` words.  Neighbouring paragraphs mostly share theirs, so
+a text has few of them, and equal paragraphs always have the same.  One such hash
+is a band of its own: paragraphs collide if they share it.
+
+Colliding paragraphs are verified word by word to both sides of the common run,
+against the first document that has it.  One changed word on either side is
+bridged, so the edit distance within a paragraph is two words at most.  What
+agrees for ``LENGTH`` words or more is a repeated passage.  It stays in the first
+document and can be removed from the others.  Components of the links between
+documents are the clusters.
 """
 
 from __future__ import annotations
@@ -23,160 +20,134 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapledger.llm.words import hashes, shingle_hashes, split_words
-from mapledger.operators.components import connected_components
+from mapledger.operators.components import connected_components, join_split
 from mapledger.session import stored
 
-SHINGLE_WORDS = 5
-#: Words in a paragraph.
-LENGTH = 24
-SIMILARITY = 0.8
-#: Shingles in a paragraph, and in its stem: each changed word before the last
-#: two changes three shingles or more, which leaves a similarity below 0.8.
-SHINGLES = LENGTH - SHINGLE_WORDS + 1
-STEM = SHINGLES - 2
-#: Shingles in a window: as many as there are places where a paragraph can begin
-#: in a passage of its own length and still be similar enough.
-WINDOW = SHINGLES - STEM + 1
-
-
-def beginnings(shingles: np.ndarray) -> np.ndarray:
-    """Where paragraphs begin in a text."""
-    last = len(shingles) - (LENGTH - SHINGLE_WORDS)
-    if last <= 0:
+#: Words in a paragraph, and in the runs that it is known by.
+LENGTH, RUN = 24, 12
+#: Words that are compared on each side of a run, which reach the next run of the
+#: text, and those that must agree beyond a changed word.
+AROUND, BEYOND = 13, 4
+
+
+def chosen(runs: np.ndarray) -> np.ndarray:
+    """Where the least run of each paragraph begins."""
+    if not len(runs):
         return np.zeros(0, np.int64)
-    ranked = shingles[:last] * np.uint64(0xD6E8FEB86659FD93)
+    ranked = runs * np.uint64(0xD6E8FEB86659FD93)
     ranked ^= ranked >> np.uint64(32)
-    windows = np.lib.stride_tricks.sliding_window_view(ranked, min(WINDOW, len(ranked)))
-    return np.unique(windows.argmin(1) + np.arange(len(windows)))
+    paragraphs = np.lib.stride_tricks.sliding_window_view(ranked, min(LENGTH - RUN + 1, len(ranked)))
+    return np.unique(paragraphs.argmin(1) + np.arange(len(paragraphs)))
 
 
-def texts_shingles(texts: pa.Array) -> Iterator[np.ndarray]:
-    words = split_words(texts)
-    hashed = hashes(words.vocabulary)
-    for begin, end in zip(words.bounds, words.bounds[1:]):
-        yield shingle_hashes(hashed[words.codes[begin:end]], SHINGLE_WORDS)
+def words_around(codes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """One byte for each word before a run, the nearest first, and for each after
+    it; 0 where the text has none."""
+    padded = np.concatenate([np.zeros(AROUND, np.uint8), codes, np.zeros(AROUND, np.uint8)])
+    steps = np.arange(AROUND)
+    return np.hstack([padded[at[:, None] + AROUND - 1 - steps], padded[at[:, None] + AROUND + RUN + steps]])
 
 
-def contents(shingles: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """A hash of all words of each paragraph that begins at one of ``at``."""
-    out = np.zeros(len(at), np.uint64)
-    # Shingles at these places cover the paragraph's words.
-    for k in [*range(0, LENGTH - SHINGLE_WORDS, SHINGLE_WORDS), LENGTH - SHINGLE_WORDS]:
-        out = (out ^ shingles[at + k]) * np.uint64(0x9E3779B97F4A7C15)
-        out ^= out >> np.uint64(29)
-    return out.view(np.int64)
+def paragraphs(docs: DataFrame, around: bool) -> DataFrame:
+    """doc_id, run (a hash of its words), and with ``around`` start (in words)
+    and words (see :func:`words_around`)."""
 
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = split_words(batch.column("text"))
+            hashed = hashes(words.vocabulary)
+            rows, runs, starts, near = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros((0, 2 * AROUND), np.uint8)]
+            for row, (begin, end) in enumerate(zip(words.bounds, words.bounds[1:])):
+                own = hashed[words.codes[begin:end]]
+                found = shingle_hashes(own, RUN)
+                at = chosen(found)
+                rows.append(np.full(len(at), row))
+                runs.append(found[at])
+                if around:
+                    starts.append(at)
+                    near.append(words_around((own % np.uint64(255) + np.uint64(1)).astype(np.uint8), at))
+            ids = batch.column("doc_id").take(pa.array(np.concatenate([*rows, np.zeros(0, np.int64)]).astype(np.int64)))
+            columns = [ids, pa.array(np.concatenate(runs).view(np.int64))]
+            if around:
+                packed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * AROUND), len(ids), [None, pa.py_buffer(np.concatenate(near).tobytes())])
+                columns += [pa.array(np.concatenate(starts).astype(np.int32)), packed.cast(pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    names = ["doc_id", "run", "start", "words"][: 4 if around else 2]
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(find, f"doc_id {kind}, run bigint" + ", start int, words binary" * around)
 
-def words_before(shingles: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """For each paragraph, 16 bits for the word before it and 16 for the one
-    before that, 0 where the text has none.  The shingles that begin there stand
-    for the words, as paragraphs that are compared begin alike."""
-    near, far = (np.where(at >= k, shingles[at - k] >> np.uint64(48), 0).astype(np.int64) for k in (1, 2))
-    return near << 16 | far
 
+def agreeing(equal: np.ndarray) -> np.ndarray:
+    """How many words agree from the run on, one changed word bridged."""
+    rows, last = np.arange(len(equal)), equal.shape[1]
+    length = lambda equal: np.where(equal.all(1), last, equal.argmin(1))
+    first = length(equal)
+    bridged = equal.copy()
+    bridged[rows, np.minimum(first, last - 1)] = True
+    second = length(bridged)
+    return np.where(second - first > BEYOND, second, first)
 
-def paragraphs(docs: DataFrame) -> DataFrame:
-    """doc_id, start (in words), begins (a hash of the first shingle), content (of
-    all words), before (of the two words before)."""
 
-    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def verified(pairs: DataFrame) -> DataFrame:
+    """doc_id, first_doc_id, start, end: the passages of ``pairs`` (doc_id, start,
+    words, first_doc_id, first_words) that agree for long enough."""
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, starts, begins, whole, before = [], [], [], [], []
-            for row, shingles in enumerate(texts_shingles(batch.column("text"))):
-                at = beginnings(shingles)
-                rows.append(np.full(len(at), row))
-                starts.append(at)
-                begins.append(shingles[at].view(np.int64))
-                whole.append(contents(shingles, at))
-                before.append(words_before(shingles, at))
-            if rows:
-                ids = batch.column("doc_id").take(pa.array(np.concatenate(rows)))
-                yield pa.RecordBatch.from_arrays([ids, *(pa.array(np.concatenate(c).astype(np.int64)) for c in (starts, begins, whole, before))], ["doc_id", "start", "begins", "content", "before"])
+            own, first = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, 2 * AROUND) for c in ("words", "first_words"))
+            equal = (own == first) & (own > 0)
+            before, after = agreeing(equal[:, :AROUND]), agreeing(equal[:, AROUND:])
+            long = np.flatnonzero(before + RUN + after >= LENGTH)
+            start = batch.column("start").to_numpy().astype(np.int64)
+            kept = batch.take(pa.array(long))
+            yield pa.RecordBatch.from_arrays([kept.column("doc_id"), kept.column("first_doc_id"), pa.array((start - before)[long]), pa.array((start + RUN + after)[long])], ["doc_id", "first_doc_id", "start", "end"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(find, f"doc_id {kind}, start bigint, begins bigint, content bigint, before bigint")
+    kind = pairs.schema["doc_id"].dataType.simpleString()
+    return pairs.select("doc_id", "start", "words", "first_doc_id", "first_words").mapInArrow(compare, f"doc_id {kind}, first_doc_id {kind}, start bigint, end bigint")
 
 
-def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """content, times, shingles: of the paragraphs ``wanted`` (content, times, doc_id, start)."""
+def joined(passages: Column) -> Column:
+    """Sorted ranges with those that overlap or touch made one.
 
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for shingles, places in zip(texts_shingles(batch.column("text")), batch.column("places").to_pylist()):
-                for place in places:
-                    own = shingles[place["start"] : place["start"] + SHINGLES]
-                    # Another text can have the same doc_id.
-                    if len(own) == SHINGLES and contents(own, np.array([0]))[0] == place["content"]:
-                        found.append((place["content"], place["times"], own.view(np.int64).tolist()))
-            columns = zip(*found) if found else ([], [], [])
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["content", "times", "shingles"])
-
-    types = [pa.int64(), pa.int64(), pa.list_(pa.int64())]
-    places = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("content", "times", "start")).alias("places"))
-    return docs.select("doc_id", "text").join(places, "doc_id").select("text", "places").mapInArrow(read, "content bigint, times bigint, shingles array<bigint>")
-
-
-def similar_contents(docs: DataFrame, repeated: DataFrame) -> DataFrame:
-    """a, b: contents that collide and are similar enough."""
-    kinds = repeated.groupBy("begins", "content").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("doc_id", "start")).alias("sample"))
-    varied = stored(kinds.groupBy("begins").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("begins"), "paragraph_dedup")
-    wanted = kinds.join(varied, "begins", "left_semi").select("content", "times", "sample.doc_id", "sample.start")
-    sets = stored(shingle_sets(docs, wanted), "paragraph_dedup")
-    alike = F.size(F.array_intersect("shingles", "common.shingles")) / F.size(F.array_union("shingles", "common.shingles"))
-
-    def links(shared: int) -> DataFrame:
-        """Similar contents among those that share their first shingles."""
-        keyed = sets.withColumn("key", F.xxhash64(F.slice("shingles", 1, shared)))
-        common = keyed.groupBy("key").agg(F.max(F.struct("times", "content", "shingles")).alias("common"), F.count(F.lit(1)).alias("kinds"))
-        met = keyed.join(stored(common.where("kinds > 1").select("key", "common"), "paragraph_dedup"), "key").where("content <> common.content")
-        return met.where(alike >= SIMILARITY).select(F.col("content").alias("a"), F.col("common.content").alias("b"))
-
-    return links(1).unionByName(links(STEM))
+    A range begins where the ones before it have all ended."""
+    ends = F.array_sort(F.transform(passages, lambda p: p["end"]))
+    starts = F.transform(passages, lambda p: p["start"])
+    # With starts and ends each in order, range k begins anew if the k-th end lies before its start.
+    begins = F.filter(F.transform(starts, lambda start, k: F.when((k == 0) | (F.get(ends, k - 1) < start), start)), lambda start: start.isNotNull())
+    closes = F.filter(F.transform(ends, lambda end, k: F.when((k == F.size(starts) - 1) | (F.get(starts, k + 1) > end), end)), lambda end: end.isNotNull())
+    return F.zip_with(begins, closes, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """One row per document that shares a paragraph with another: doc_id,
-    first_doc_id, paragraphs, removed.
-
-    Of each cluster of paragraphs the one in the smallest doc_id stays;
-    ``removed`` lists the other passages as (start, end) in words, overlapping
-    ones joined, and is empty in a document that only holds first ones.
-    ``first_doc_id`` is the smallest doc_id that shares one.  Texts shorter than
-    a paragraph, empty and NULL ones too, and rows without a doc_id have none;
-    rows that repeat a doc_id are one document.
+    """One row per document that shares a passage with another: doc_id,
+    first_doc_id, paragraphs, removed, cluster.
+
+    ``removed`` lists the passages that an earlier document has, as (start, end) in
+    words, overlapping ones joined; it is empty in a document that only holds
+    first ones.  ``first_doc_id`` is the smallest doc_id that shares one, and
+    ``cluster`` the smallest that shared passages lead to.  Texts shorter than a
+    paragraph, empty and NULL ones too, and rows without a doc_id have none; rows
+    that repeat a doc_id are one document.
     """
     docs = docs.where("doc_id IS NOT NULL")
-    found = paragraphs(docs)
-    shared = found.groupBy("begins").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    # Written first, here and above, so that a very common beginning can be split in the join.
-    shared = stored(shared.select("begins"), "paragraph_dedup")
-    repeated = stored(found.join(shared, "begins", "left_semi"), "paragraph_dedup")
-
-    clusters = connected_components(similar_contents(docs, repeated)).withColumnRenamed("node", "content")
-    members = repeated.groupBy("doc_id", "start", "content").agg(F.min("before").alias("before")).join(clusters, "content", "left")
-    members = members.select("doc_id", "start", "before", F.coalesce("component", "content").alias("cluster"))
-    first = members.groupBy("cluster").agg(F.min(F.struct("doc_id", "start", "before")).alias("first"), F.max("doc_id").alias("high")).where("first.doc_id < high")
-    placed = members.join(stored(first.select("cluster", "first"), "paragraph_dedup"), "cluster")
-    agree = lambda bits: F.shiftright("before", bits) == F.shiftright("first.before", bits)
-    earlier = F.when(agree(0), 2).when(agree(16), 1).otherwise(0)
-    passage = F.struct(F.greatest(F.col("start") - earlier, F.lit(0)).alias("start"), (F.col("start") + LENGTH).alias("end"))
-    again = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start"))
-    by_doc = placed.groupBy("doc_id").agg(
-        F.min("first.doc_id").alias("first_doc_id"),
-        F.count(F.lit(1)).alias("paragraphs"),
-        F.array_sort(F.collect_set(F.when(again, passage))).alias("passages"),
-    )
-
-    def join(ranges, passage):
-        last = F.try_element_at(ranges, F.lit(-1))
-        touches = (F.size(ranges) > 0) & (last["end"] >= passage["start"])
-        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], passage["end"]).alias("end"))
-        return F.when(touches, F.concat(F.slice(ranges, 1, F.size(ranges) - 1), F.array(longer))).otherwise(F.concat(ranges, F.array(passage)))
-
-    removed = F.aggregate("passages", F.array().cast("array<struct<start:bigint,end:bigint>>"), join)
-    return by_doc.select("doc_id", "first_doc_id", "paragraphs", removed.alias("removed"))
+    shared = paragraphs(docs, around=False).groupBy("run").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    # Written first, so that a very common run can be split in the join.
+    shared = stored(shared.select("run"), "paragraph_dedup")
+    repeated = stored(paragraphs(docs, around=True).join(shared, "run", "left_semi"), "paragraph_dedup")
+
+    first = repeated.groupBy("run").agg(F.min(F.struct("doc_id", "start", "words")).alias("first"))
+    pairs = join_split(repeated, first, "run").where("doc_id <> first.doc_id OR start <> first.start")
+    found = stored(verified(pairs.select("doc_id", "start", "words", F.col("first.doc_id").alias("first_doc_id"), F.col("first.words").alias("first_words"))), "paragraph_dedup")
+
+    links = found.where("doc_id <> first_doc_id").select("doc_id", "first_doc_id").distinct()
+    clusters = connected_components(links).toDF("doc_id", "cluster")
+    none = F.lit(None).cast("struct<start:bigint,end:bigint>")
+    rows = found.select("doc_id", "first_doc_id", F.struct("start", "end").alias("passage"))
+    rows = rows.unionByName(links.select(F.col("first_doc_id").alias("doc_id"), "first_doc_id", none.alias("passage")).distinct())
+    by_doc = rows.groupBy("doc_id").agg(F.min("first_doc_id").alias("first_doc_id"), F.count("passage").alias("paragraphs"), F.array_sort(F.collect_set("passage")).alias("passages"))
+    return by_doc.join(clusters, "doc_id").select("doc_id", "first_doc_id", "paragraphs", joined(F.col("passages")).alias("removed"), "cluster")

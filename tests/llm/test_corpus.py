@@ -6,7 +6,6 @@ import os
 import random
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -164,32 +163,30 @@ def test_short_and_edited_passages_are_found_whole(spark):
             assert [r.start for r in got[i]] == [30] and end <= got[i][0].end <= end + 2
 
 
-def test_variants_of_a_passage_link_as_in_all_pairs(spark):
-    original = prose(24).split()
-    texts = [original] * 5
-    for k in range(60):
-        variant = list(texts[RND.randrange(len(texts))])
-        variant[RND.choice([8, 15, 20, 21, 22, 23])] = f"new{k}"
-        texts.append(variant)
-    rows = [(k, " ".join(words)) for k, words in enumerate(texts)] + [(7, "another text with this id")]
-
-    shingles = list(paragraph_dedup.texts_shingles(pa.array([t for _, t in rows[:-1]])))
-    content = [int(paragraph_dedup.contents(s, np.array([0]))[0]) for s in shingles]
-    found = [(k, 0, int(s[:1].view(np.int64)[0]), c) for k, (s, c) in enumerate(zip(shingles, content))]
-    repeated = spark.createDataFrame(found, "doc_id bigint, start bigint, begins bigint, content bigint")
-    links = {tuple(r) for r in paragraph_dedup.similar_contents(frame(spark, rows), repeated).collect()}
-
-    def groups(pairs):
-        group = {c: c for c in content}
-        for a, b in pairs:
-            old, new = group[a], group[b]
-            group = {c: new if g == old else g for c, g in group.items()}
-        return {frozenset(c for c in group if group[c] == g) for g in group.values()}
-
-    sets = dict(zip(content, map(set, shingles)))
-    alike = {(a, b) for a in sets for b in sets if a != b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
-    assert links <= alike
-    assert groups(links) == groups(alike)
+def test_passages_are_found_as_by_comparing_all_texts(spark):
+    passages = [prose(n).split() for n in (24, 25, 27, 40, 55, 70, 120) for _ in range(8)]
+    rows, want = [], []
+    for k, passage in enumerate(passages):
+        edited = list(passage)
+        if k % 2 and len(passage) >= 55:
+            edited[RND.randrange(len(passage))] = "edited"
+        for j, words in enumerate((passage, edited)):
+            rows.append((2 * k + j, f"{prose(RND.randrange(60))} {' '.join(words)} {prose(RND.randrange(60))}"))
+    # Phrases too short for a passage, and many copies of one text.
+    phrase = prose(16)
+    rows += [(1000 + k, f"{prose(50)} {phrase} {prose(50)}") for k in range(20)] + [(2000 + k, rows[3][1]) for k in range(60)]
+    got = {r.doc_id: r for r in paragraph_dedup.repeated_passages(frame(spark, rows)).collect()}
+    texts = {i: t.split() for i, t in rows}
+    runs = {i: {tuple(t[k : k + 24]) for k in range(len(t) - 23)} for i, t in texts.items()}
+    seen, repeated, covered = set(), 0, 0
+    for i in sorted(texts):
+        words = {at for k in range(len(texts[i]) - 23) if tuple(texts[i][k : k + 24]) in seen for at in range(k, k + 24)}
+        removed = {at for start, end in (got[i].removed if i in got else []) for at in range(start, end)}
+        repeated, covered = repeated + len(words), covered + len(words & removed)
+        assert len(removed - words) <= 30
+        seen |= runs[i]
+    assert covered >= 0.98 * repeated > 1000
+    assert not [i for i in got if 1000 <= i < 2000] and all(got[2000 + k].cluster == 2 for k in range(60))
 
 
 def test_pipeline_keeps_its_columns_and_packs_what_is_left(spark, sf_small):
