@@ -111,15 +111,12 @@ def verified(pairs: DataFrame) -> DataFrame:
     return pairs.select("doc_id", "start", "words", "first_doc_id", "first_words").mapInArrow(compare, f"doc_id {kind}, first_doc_id {kind}, start bigint, end bigint")
 
 
-def joined(passages: Column) -> Column:
-    """Sorted ranges with those that overlap or touch made one.
-
-    A range begins where the ones before it have all ended."""
-    ends = F.array_sort(F.transform(passages, lambda p: p["end"]))
-    starts = F.transform(passages, lambda p: p["start"])
-    # With starts and ends each in order, range k begins anew if the k-th end lies before its start.
-    begins = F.filter(F.transform(starts, lambda start, k: F.when((k == 0) | (F.get(ends, k - 1) < start), start)), lambda start: start.isNotNull())
-    closes = F.filter(F.transform(ends, lambda end, k: F.when((k == F.size(starts) - 1) | (F.get(starts, k + 1) > end), end)), lambda end: end.isNotNull())
+def joined(starts: Column, ends: Column) -> Column:
+    """Ranges, given by their starts and their ends, each in order, with those
+    that overlap or touch made one."""
+    # Range k begins anew if the end before the k-th lies before its start.
+    begins = F.filter(starts, lambda start, k: (k == 0) | (F.get(ends, k - 1) < start))
+    closes = F.filter(ends, lambda end, k: (k == F.size(starts) - 1) | (F.get(starts, k + 1) > end))
     return F.zip_with(begins, closes, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
 
 
@@ -146,8 +143,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     links = found.where("doc_id <> first_doc_id").select("doc_id", "first_doc_id").distinct()
     clusters = connected_components(links).toDF("doc_id", "cluster")
-    none = F.lit(None).cast("struct<start:bigint,end:bigint>")
-    rows = found.select("doc_id", "first_doc_id", F.struct("start", "end").alias("passage"))
-    rows = rows.unionByName(links.select(F.col("first_doc_id").alias("doc_id"), "first_doc_id", none.alias("passage")).distinct())
-    by_doc = rows.groupBy("doc_id").agg(F.min("first_doc_id").alias("first_doc_id"), F.count("passage").alias("paragraphs"), F.array_sort(F.collect_set("passage")).alias("passages"))
-    return by_doc.join(clusters, "doc_id").select("doc_id", "first_doc_id", "paragraphs", joined(F.col("passages")).alias("removed"), "cluster")
+    none = F.lit(None).cast("bigint")
+    rows = found.unionByName(links.select(F.col("first_doc_id").alias("doc_id"), "first_doc_id", none.alias("start"), none.alias("end")).distinct())
+    by_doc = rows.groupBy("doc_id").agg(
+        F.min("first_doc_id").alias("first_doc_id"),
+        F.count("start").alias("paragraphs"),
+        F.array_sort(F.collect_list("start")).alias("starts"),
+        F.array_sort(F.collect_list("end")).alias("ends"),
+    )
+    return by_doc.join(clusters, "doc_id").select("doc_id", "first_doc_id", "paragraphs", joined(F.col("starts"), F.col("ends")).alias("removed"), "cluster")
