@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mapledger.operators.components import connected_components
+from mapledger.operators.components import connected_components, join_split
 from mapledger.session import stored
 
 SIMILARITY = 0.95
@@ -199,7 +199,7 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = SIMILARITY, t
     groups = connected_components(found.select("node", "least"))
     named = nodes.select("node", "first_id").join(groups, "node")
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = named.join(smallest, "component").select("node", "component_id")
+    named = join_split(named, smallest, "component").select("node", "component_id")
     linked = nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left").join(named, "node", "left")
     linked = linked.select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "first_id").alias("component_id"))
     # Written, so that a vector with very many copies can be split in the join.
