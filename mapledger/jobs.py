@@ -521,7 +521,7 @@ def upsert_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Streams -------------------------------------------------------------------------
 
-STREAM_STATE_FORMAT = "2"
+STREAM_STATE_FORMAT = "3"
 
 
 def _stream_dir(spark: SparkSession, name: str, tables_dir: str) -> str:

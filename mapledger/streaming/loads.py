@@ -8,14 +8,12 @@ repeating a row:
   commit log makes each micro-batch land exactly once.
 - ``stream_latest_nodes`` keeps the newest row of every node id in Spark's
   state store (a streaming aggregation in update mode), so a micro-batch
-  touches only the ids it carries.  Each batch appends just the rows it
-  changed to a change log under its batch id and then commits them; every
-  few batches the newest row per id is written once as a base that later
-  reads start from.  A replayed batch finds its commit and is skipped, and a
-  half-written batch is never read.
+  touches only the ids it carries.
 - ``stream_contributions_per_user`` and ``stream_amenity_counts`` keep
-  running counts in the state store and log, per batch, only the counts that
-  changed, in the same committed change log.
+  running counts there.
+
+The last three write what each micro-batch changed to a folder of its own;
+reading takes the newest row per key in one aggregation.
 
 Runs use ``availableNow`` triggers: process what is there, then stop.  The
 same plans run with a processing-time trigger for a continuous feed.
@@ -27,6 +25,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from mapledger.functions import as_long
 from mapledger.operators.current_sql import sql_key, sql_long, sql_rejected
@@ -49,85 +48,36 @@ def read_element_stream(spark: SparkSession, table_path: str, max_files_per_trig
     return reader.parquet(table_path)
 
 
-class ChangeLog:
-    """A keyed table kept as committed batches of changed rows.
-
-    ``append`` writes the rows a micro-batch changed under its batch id, then
-    commits the batch with a marker line; every ``compact_every`` batches the
-    newest row per key is written once as a base.  ``latest`` reads the newest
-    base and the changes committed after it and keeps, per key, the row of
-    the latest batch.  Writes grow with the batch, not with the table, and a
-    read never sees more than ``compact_every`` change batches.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: str, keys: list[str], compact_every: int = 32):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.keys = keys
-        self.compact_every = compact_every
-        self.columns = [c.strip().split(" ")[0] for c in schema.split(",")]
-
-    def _log(self) -> DataFrame | None:
-        log = unless_missing(lambda: self.spark.read.schema("value string").text(f"{self.root}/_commits"))
-        if log is None:
-            return None
-        parts = F.split(F.col("value"), " ")
-        return log.select(parts[0].alias("kind"), parts[1].cast("bigint").alias("version"))
-
-    def committed(self, kind: str, version: int) -> bool:
-        log = self._log()
-        if log is None:
-            return False
-        return log.where((F.col("kind") == kind) & (F.col("version") == version)).limit(1).count() > 0
-
-    def _commit(self, kind: str, version: int) -> None:
-        self.spark.createDataFrame([(f"{kind} {version}",)], "value string").coalesce(1).write.mode("append").text(
-            f"{self.root}/_commits"
-        )
-
-    def _folder(self, kind: str, version: int) -> str:
-        return f"{self.root}/{kind}/v{version:020d}"
-
-    def latest(self) -> DataFrame:
-        log = self._log()
-        if log is None:
-            return self.spark.createDataFrame([], self.schema)
-        base = log.where(F.col("kind") == "base").agg(F.max("version").alias("v")).first()["v"]
-        changes = log.where(F.col("kind") == "change")
-        if base is not None:
-            changes = changes.where(F.col("version") > base)
-        versions = sorted(r["version"] for r in changes.select("version").distinct().collect())
-        paths = ([self._folder("base", base)] if base is not None else []) + [
-            self._folder("change", v) for v in versions
-        ]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        rows = self.spark.read.schema(f"{self.schema}, _batch bigint").parquet(*paths)
-        if not versions:
-            return rows.select(*self.columns)
-        values = [c for c in self.columns if c not in self.keys]
-        newest = rows.groupBy(*self.keys).agg(F.max(F.struct("_batch", *values)).alias("_row"))
-        return newest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*self.columns)
-
-    def append(self, version: int, changed: DataFrame) -> None:
-        if not self.committed("change", version):
-            changed.select(*self.columns).withColumn("_batch", F.lit(version).cast("bigint")).write.mode(
-                "overwrite"
-            ).parquet(self._folder("change", version))
-            self._commit("change", version)
-        if (version + 1) % self.compact_every == 0 and not self.committed("base", version):
-            self.latest().withColumn("_batch", F.lit(version).cast("bigint")).write.mode("overwrite").parquet(
-                self._folder("base", version)
-            )
-            self._commit("base", version)
-
-
 def _run(query_start: Callable[[], object]) -> None:
     query = query_start()
     query.awaitTermination()
 
 
+def changes_table(rows: DataFrame, root: str) -> DataFrame:
+    """Run ``rows``, a keyed aggregation over a stream whose first column is the
+    key, until the available input is processed; returns the newest row per key.
+
+    Each micro-batch adds the rows it changed to ``root/table/batch=<id>``.  A
+    batch that is repeated after a stop adds the same rows once more, which
+    changes no result, since only one row of the latest batch counts per key.
+    """
+    spark = rows.sparkSession
+    key, *values = rows.columns
+    schema = StructType([*rows.schema, StructField("batch", LongType())])
+    _run(
+        lambda: rows.writeStream.outputMode("update")
+        .foreachBatch(lambda changed, batch: changed.write.mode("append").parquet(f"{root}/table/batch={batch}"))
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    changes = unless_missing(lambda: spark.read.schema(schema).parquet(f"{root}/table"))
+    if changes is None:
+        return spark.createDataFrame([], rows.schema)
+    newest = changes.groupBy(key).agg(F.max(F.struct("batch", *values)).alias("newest"))
+    return newest.select(key, *(f"newest.{value}" for value in values))
+
+
 def stream_node_load(
     spark: SparkSession, nodes_path: str, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -144,9 +94,6 @@ def stream_node_load(
     return spark.read.parquet(f"{root}/table")
 
 
-LATEST_NODE_SCHEMA = "id bigint, file string, version bigint, uid bigint, timestamp string"
-
-
 def newest_per_id(rows: DataFrame) -> DataFrame:
     """One row per id: greatest typed version (NULL lowest), then greatest
     file, then the remaining columns."""
@@ -162,15 +109,10 @@ def newest_per_id(rows: DataFrame) -> DataFrame:
 
 
 def stream_latest_nodes(
-    spark: SparkSession,
-    nodes_path: str,
-    root: str,
-    max_files_per_trigger: int | None = None,
-    compact_every: int = 32,
+    spark: SparkSession, nodes_path: str, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Maintain the newest row of every node id from a stream of raw node rows;
     returns the table: id, file, version, uid, timestamp."""
-    table = ChangeLog(spark, f"{root}/table", LATEST_NODE_SCHEMA, ["id"], compact_every)
     stream = read_element_stream(spark, nodes_path, max_files_per_trigger).select(
         F.col("id"),
         F.col("file"),
@@ -178,27 +120,7 @@ def stream_latest_nodes(
         as_long("uid").alias("uid"),
         F.coalesce(F.col("timestamp"), F.lit("")).alias("timestamp"),
     )
-    _run(
-        lambda: newest_per_id(stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: table.append(batch_id, batch))
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    return table.latest()
-
-
-def _publish_counts(spark: SparkSession, counts: DataFrame, root: str, schema: str, key: str) -> DataFrame:
-    table = ChangeLog(spark, f"{root}/table", schema, [key])
-    _run(
-        lambda: counts.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: table.append(batch_id, batch))
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    return table.latest()
+    return changes_table(newest_per_id(stream), root)
 
 
 def stream_contributions_per_user(
@@ -209,7 +131,7 @@ def stream_contributions_per_user(
     nodes = read_element_stream(spark, nodes_path, max_files_per_trigger).select(as_long("uid").alias("uid"))
     ways = read_element_stream(spark, ways_path, max_files_per_trigger).select(as_long("uid").alias("uid"))
     counts = nodes.unionByName(ways).groupBy("uid").agg(F.count(F.lit(1)).alias("num_rows"))
-    return _publish_counts(spark, counts, root, "uid bigint, num_rows bigint", "uid")
+    return changes_table(counts, root)
 
 
 def stream_amenity_counts(
@@ -220,7 +142,7 @@ def stream_amenity_counts(
     way_tags = element_tags(read_element_stream(spark, ways_path, max_files_per_trigger), keep_file=False)
     amenities = node_tags.unionByName(way_tags).where(F.col("key") == "amenity")
     counts = amenities.groupBy("value").agg(F.count(F.lit(1)).alias("num_tags"))
-    return _publish_counts(spark, counts, root, "value string, num_tags bigint", "value")
+    return changes_table(counts, root)
 
 
 # Reference SQL (DuckDB) for the final state, over the extract tables

@@ -326,13 +326,13 @@ def test_stream_latest_nodes_keeps_highest_version(spark, tmp_dir):
     assert got == [(1, FILE_B, 5, 2, "2021-01-01T00:00:00Z"), (2, FILE_A, None, 1, "2020-01-01T00:00:00Z")]
 
 
-def test_stream_latest_nodes_change_log_matches_batch(spark, sf_small, tmp_dir):
+def test_stream_latest_nodes_matches_batch(spark, sf_small, tmp_dir):
     nodes, paths = _split_source(spark, sf_small, f"{tmp_dir}/chunks", 3)
     source = f"{tmp_dir}/source"
     root = f"{tmp_dir}/latest"
     for path in paths:
         spark.read.parquet(path).write.mode("append").parquet(source)
-        result = loads.stream_latest_nodes(spark, source, root, max_files_per_trigger=1, compact_every=2)
+        result = loads.stream_latest_nodes(spark, source, root, max_files_per_trigger=1)
     typed = nodes.select(
         "id",
         "file",
@@ -343,9 +343,24 @@ def test_stream_latest_nodes_change_log_matches_batch(spark, sf_small, tmp_dir):
     expected = loads.newest_per_id(typed)
     assert result.count() == expected.count() == nodes.select("id").distinct().count()
     assert result.exceptAll(expected).count() == 0 and expected.exceptAll(result).count() == 0
-    # Later batches log only the ids they changed; the base holds every id.
-    logged = spark.read.option("recursiveFileLookup", "true").parquet(f"{root}/table/change")
-    assert logged.groupBy("_batch").count().count() >= 2
+    # Each batch writes only the ids it changed.
+    assert len([name for name in os.listdir(f"{root}/table") if name.startswith("batch=")]) >= 3
+
+
+def test_repeated_batch_doubles_nothing(spark, sf_small, tmp_dir):
+    ways, root = os.path.join(sf_small, "extract_ways.parquet"), f"{tmp_dir}/counts"
+    nodes, paths = _split_source(spark, sf_small, f"{tmp_dir}/chunks", 2)
+    source = f"{tmp_dir}/source"
+    spark.read.parquet(paths[0]).write.mode("append").parquet(source)
+    loads.stream_contributions_per_user(spark, source, ways, root)
+    spark.read.parquet(paths[1]).write.mode("append").parquet(source)
+    loads.stream_contributions_per_user(spark, source, ways, root)
+    # As if the run had stopped after writing its last batch and before noting it as done.
+    last = max(int(name) for name in os.listdir(f"{root}/checkpoint/commits") if name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        os.remove(f"{root}/checkpoint/commits/{name}")
+    result = loads.stream_contributions_per_user(spark, source, ways, root)
+    assert result.agg(F.sum("num_rows")).first()[0] == nodes.count() + spark.read.parquet(ways).count()
 
 
 def test_stream_counts_restart_without_doubling(spark, sf_small, tmp_dir):

@@ -9,7 +9,6 @@ from mapledger.plans import sampling, warehouse
 from mapledger.session import unless_missing
 from mapledger.sources import xml
 from mapledger.sources.tables import Extracts
-from mapledger.streaming.loads import ChangeLog
 from tests.conftest import snapshot, write_extracts
 
 HEAD = '<?xml version="1.0" encoding="UTF-8"?>\n<osm>\n'
@@ -66,18 +65,11 @@ def test_missing_references_of_repeated_and_conflicting_ways(spark, tmp_dir):
     assert sorted((r.num_refs, r.num_missing_refs) for r in audit.collect()) == [(0, 0), (2, 1), (4, 2), (4, 2)]
 
 
-def test_only_a_missing_folder_is_empty(spark, tmp_dir, monkeypatch):
+def test_only_a_missing_folder_is_empty(spark, tmp_dir):
     assert unless_missing(lambda: spark.read.schema("value string").text(f"{tmp_dir}/none")) is None
-    log = ChangeLog(spark, f"{tmp_dir}/log", "id bigint, n bigint", ["id"], compact_every=2)
-    log.append(0, spark.createDataFrame([(1, 1), (2, 1)], "id bigint, n bigint"))
-    read = ChangeLog._log
 
-    def fails(self):
+    def fails():
         raise OSError("the folder cannot be listed just now")
 
-    monkeypatch.setattr(ChangeLog, "_log", fails)
     with pytest.raises(OSError):
-        log.append(1, spark.createDataFrame([(2, 5)], "id bigint, n bigint"))
-    monkeypatch.setattr(ChangeLog, "_log", read)
-    log.append(1, spark.createDataFrame([(2, 5)], "id bigint, n bigint"))
-    assert sorted(map(tuple, log.latest().collect())) == [(1, 1), (2, 5)]
+        unless_missing(fails)
