@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mapledger.operators import areas
 from mapledger.operators import contributors as contrib
 from mapledger.operators import current as cur
-from mapledger.operators import edits, geography, history, nearest, network, quality, relations, roads, shaping, sketches, tags
+from mapledger.operators import edits, geography, history, nearest, network, quality, relations, repeats, roads, shaping, sketches, tags
 from mapledger.plans import incremental, reports, warehouse
 from mapledger.session import run_dir, stable_dir
+from mapledger.sources import geojson
 from mapledger.sources.tables import NODES, WAYS, Extracts, table_path
 from mapledger.streaming import loads
 
@@ -410,6 +412,26 @@ def road_network(spark: SparkSession, tables_dir: str) -> DataFrame:
     return roads.road_network(_ex(spark, tables_dir), run_dir(spark, "road_network"))
 
 
+def places_inside_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """area_id, area_amenity, amenity, num_places: what lies inside each amenity mapped as an area."""
+    return areas.places_inside_areas(_ex(spark, tables_dir))
+
+
+def relation_outlines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """relation_id, first_way_id, num_ways, num_open_ends of the outlines of areas mapped as relations."""
+    return areas.relation_outlines(_ex(spark, tables_dir))
+
+
+def places_mapped_twice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of amenities that are probably one, with their distance and the similarity of their names."""
+    return repeats.places_mapped_twice(_ex(spark, tables_dir))
+
+
+def geojson_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes everything tagged as GeoJSON features, one per line, and returns them as read back."""
+    return geojson.geojson_export(_ex(spark, tables_dir), run_dir(spark, "geojson_export"))
+
+
 def edit_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """uid, started, ended, num_edits: sessions without a pause of over an hour."""
     return edits.edit_sessions(_ex(spark, tables_dir))
