@@ -8,9 +8,12 @@ their composition reads a clause once and adds the weights.  A clause's score is
 the sum over its insults and threats, and a text's score follows from its
 clauses.
 
-Threats, targets, negations and reports are short word lists.  Insults are
-learned from labelled texts as word stems, since insults inflect: stems that
-toxic texts share and other texts lack.  So are the weights of the final score.
+Targets, negations and reports are short word lists.  Insults and threats are
+learned from labelled texts as word stems, since they inflect: stems that toxic
+texts share and other texts lack.  A stem is a threat if it mostly stands right
+before a target, as in "hurt you"; a few common threats are known from the
+start.  What a stem tells is its strength, by which its arcs weigh.  The weights
+of the final score are learned too.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from __future__ import annotations
 import heapq
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -36,9 +40,12 @@ MAX_STEMS = 400
 LEAST_TEXTS = 4
 LEAST_ODDS = 2.0
 STEMS_PER_TEXT = 5
+#: Beside the labels 0 and 1: toxic texts where a stem stands right before a target.
+ACTING = 2
 
-#: Words of the grammar in English, German, French and Spanish.
-THREATS = "kill murder hurt destroy strangle töten umbringen vernichten tuer détruire frapper matar destruir golpear".split()
+#: Beginnings of threats, and words of the grammar, in English, German, French and Spanish.
+THREATS = tuple("kill murder hurt destroy strangl threaten töte umbring vernicht tuer détrui frapp matar destru golpea".split())
+LONGEST_ENDING = 4
 TARGETS = "you your you're u he she they du dein ihr euch tu toi vous votre tú usted ustedes".split()
 NEGATIONS = "not never no isn't aren't don't nicht kein keine nie pas jamais nunca jamás".split()
 REPORTS = "said says wrote quoted called claimed sagte schrieb nannte disait écrit dijo escribió".split()
@@ -80,19 +87,20 @@ SPEECH = Transducer("own", {("own", "report"): ("reported", 0.0), ("reported", "
 CLAUSE = compose(compose(WORDS, AIM), compose(DENIAL, SPEECH))
 
 
-def clause_score(symbols: Iterable[str]) -> float:
-    """The sum of what a clause's insults and threats weigh, none less than 0."""
+def clause_score(symbols: Iterable[str], strengths: Iterable[float] = repeat(1.0)) -> float:
+    """The sum of what a clause's insults and threats weigh, none less than 0,
+    each times its strength."""
     state, total = CLAUSE.start, 0.0
-    for symbol in symbols:
+    for symbol, strength in zip(symbols, strengths):
         state, weight = CLAUSE.step(state, symbol)
-        total += max(0.0, weight)
+        total += max(0.0, weight) * strength
     return total
 
 
 class Model(NamedTuple):
-    """stems: the strength of each insult stem; weights: of the features, the constant first."""
+    """stems: the strength and symbol of each stem; weights: of the features, the constant first."""
 
-    stems: dict[str, float]
+    stems: dict[str, tuple[float, str]]
     weights: tuple[float, ...]
 
 
@@ -100,36 +108,38 @@ def stems_of(word: str) -> set[str]:
     return {word[:n] for n in STEM_LETTERS if len(word) >= n}
 
 
-def symbol_of(word: str, stems: dict[str, float]) -> tuple[int, float]:
-    """A word's symbol, as an index, and its strength."""
-    for name, listed in (("threat", THREATS), ("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS)):
+def symbol_of(word: str, stems: dict[str, tuple[float, str]]) -> tuple[str, float]:
+    """A word's symbol and its strength."""
+    for name, listed in (("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS)):
         if word in listed:
-            return SYMBOLS.index(name), 1.0
-    strength = max((stems[s] for s in stems_of(word) if s in stems), default=0.0)
-    return (1, strength) if strength else (0, 0.0)
+            return name, 1.0
+    known = [stems[s] for s in stems_of(word) if s in stems]
+    if word.startswith(THREATS) and any(word.startswith(t) and len(word) <= len(t) + LONGEST_ENDING for t in THREATS):
+        known.append((LEAST_ODDS, "threat"))
+    strength, name = max(known, default=(0.0, "other"))
+    return name, strength
 
 
-def features(texts: pa.Array, stems: dict[str, float]) -> np.ndarray:
-    """Per text: its highest clause score, the sum of them, their sum per hundred
-    words, and the greatest strength of an insult, all but the last as log(1 + x)."""
+def features(texts: pa.Array, stems: dict[str, tuple[float, str]]) -> np.ndarray:
+    """Per text: its highest clause score, the sum of them, and their sum per
+    hundred words, all as log(1 + x)."""
     words: Words = split_words(texts)
     listed = words.vocabulary.to_pylist()
     known = [symbol_of(word.strip(PUNCTUATION).lower(), stems) for word in listed]
-    symbols = np.array([s for s, _ in known], np.int8)[words.codes] if listed else np.zeros(0, np.int8)
-    strengths = np.array([w for _, w in known])
+    hit = np.array([name in HITS for name, _ in known], bool)
     ends = np.array([word[-1] in CLAUSE_END for word in listed], bool)
-    out = np.zeros((len(texts), 4))
+    out = np.zeros((len(texts), 3))
     for row, (begin, end) in enumerate(zip(words.bounds, words.bounds[1:])):
-        hits = np.flatnonzero((symbols[begin:end] == 1) | (symbols[begin:end] == 2))
+        codes = words.codes[begin:end]
+        hits = np.flatnonzero(hit[codes])
         if not len(hits):
             continue
-        codes = words.codes[begin:end]
         starts = np.concatenate([[0], np.flatnonzero(ends[codes]) + 1, [end - begin]])
         scores = []
         for clause in np.unique(np.searchsorted(starts, hits, "right")):
-            scores.append(clause_score(SYMBOLS[s] for s in symbols[begin + starts[clause - 1] : begin + starts[clause]]))
+            scores.append(clause_score(*zip(*(known[code] for code in codes[starts[clause - 1] : starts[clause]]))))
         total = sum(scores)
-        out[row] = *np.log1p([max(scores), total, 100 * total / (end - begin)]), strengths[codes[hits]].max()
+        out[row] = np.log1p([max(scores), total, 100 * total / (end - begin)])
     return out
 
 
@@ -182,12 +192,17 @@ def choose_stems(texts: list[list[str]], odds: dict[str, float]) -> dict[str, fl
     return chosen
 
 
-def text_stems(texts: pa.Array) -> Iterator[set[str]]:
-    """The distinct stems of each text."""
+def text_stems(texts: pa.Array, acting: bool = False) -> Iterator[set[str]]:
+    """The distinct stems of each text, or only those of words right before a target."""
     words = split_words(texts)
-    stems = [stems_of(word.strip(PUNCTUATION).lower()) for word in words.vocabulary.to_pylist()]
+    plain = [word.strip(PUNCTUATION).lower() for word in words.vocabulary.to_pylist()]
+    stems = list(map(stems_of, plain))
+    target = np.array([word in TARGETS for word in plain], bool)
     for begin, end in zip(words.bounds, words.bounds[1:]):
-        yield set().union(*(stems[code] for code in np.unique(words.codes[begin:end])))
+        codes = words.codes[begin:end]
+        if acting:
+            codes = codes[:-1][target[codes[1:]]]
+        yield set().union(*(stems[code] for code in np.unique(codes)))
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
@@ -202,18 +217,23 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     texts = stored(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "toxic"), "toxicity")
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = Counter(), Counter()
+        counts = Counter(), Counter(), Counter()
         for batch in batches:
-            for toxic, stems in zip(batch.column("toxic").to_pylist(), text_stems(batch.column("text"))):
+            texts = batch.column("text")
+            for toxic, stems, acting in zip(batch.column("toxic").to_pylist(), text_stems(texts), text_stems(texts, acting=True)):
                 counts[toxic].update(stems)
+                counts[ACTING].update(acting if toxic else ())
         for toxic, held in enumerate(counts):
             yield pa.RecordBatch.from_pydict({"stem": pa.array(held, pa.string()), "toxic": pa.array([toxic] * len(held), pa.int32()), "texts": pa.array(held.values(), pa.int64())})
 
     totals = {r.toxic: r["count"] for r in texts.groupBy("toxic").count().collect()}
     with_stem = lambda toxic: F.coalesce(F.sum(F.when(F.col("toxic") == toxic, F.col("texts"))), F.lit(0))
     rate = lambda toxic: F.log((with_stem(toxic) + 0.5) / (totals.get(toxic, 0) + 1))
-    telling = texts.mapInArrow(tally, "stem string, toxic int, texts bigint").groupBy("stem").agg(with_stem(1).alias("texts"), (rate(1) - rate(0)).alias("odds"))
-    odds = {r.stem: r.odds for r in telling.where((F.col("texts") >= LEAST_TEXTS) & (F.col("odds") >= LEAST_ODDS)).collect()}
+    telling = texts.mapInArrow(tally, "stem string, toxic int, texts bigint").groupBy("stem").agg(
+        with_stem(1).alias("texts"), (rate(1) - rate(0)).alias("odds"), (2 * with_stem(ACTING) > with_stem(1)).alias("threat")
+    )
+    told = telling.where((F.col("texts") >= LEAST_TEXTS) & (F.col("odds") >= LEAST_ODDS)).collect()
+    odds, threats = {r.stem: r.odds for r in told}, {r.stem for r in told if r.threat}
 
     def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -221,7 +241,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
             yield pa.RecordBatch.from_pydict({"stems": pa.array(found, pa.list_(pa.string()))})
 
     marked = texts.where("toxic = 1").select("text").mapInArrow(mark, "stems array<string>")
-    stems = choose_stems(sorted(r.stems for r in marked.collect()), odds)
+    chosen = choose_stems(sorted(r.stems for r in marked.collect()), odds)
+    stems = {stem: (strength, "threat" if stem in threats else "insult") for stem, strength in chosen.items()}
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -229,7 +250,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
             yield pa.RecordBatch.from_pydict({"toxic": batch.column("toxic").cast(pa.int32()), "x": values})
 
     rows = texts.mapInArrow(measure, "toxic int, x array<double>").collect()
-    values = np.array([r.x for r in rows]).reshape(-1, 4)
+    values = np.array([r.x for r in rows]).reshape(-1, 3)
     return Model(stems, fit(values, np.array([r.toxic for r in rows], float)))
 
 

@@ -117,6 +117,22 @@ def test_toxicity_is_learned_for_texts_not_seen(spark):
     assert len({r.score for r in toxicity.score_texts(docs, blank).collect()}) == 1
 
 
+def test_threats_are_learned_and_inflect(spark):
+    # The verbs and insults are made-up words.
+    rows, labels = [], []
+    for k in range(300):
+        phrase = RND.choice(["zorbel you", "zorbeling them"]) + " " + RND.choice(["you blorgant", "a blorgish"]) if k % 3 == 0 else "says you"
+        rows.append((k, f"{prose(30)} {phrase} {prose(10)}"))
+        labels.append((k, int(k % 3 == 0)))
+    model = toxicity.train(frame(spark, rows), spark.createDataFrame(labels, "doc_id bigint, toxic int"))
+    assert toxicity.symbol_of("zorbelled", model.stems)[0] == "threat" and toxicity.symbol_of("blorgs", model.stems)[0] == "insult"
+    assert {toxicity.symbol_of(w, {})[0] for w in ("kills", "killing", "murdered", "threaten", "umbringt")} == {"threat"}
+    assert {toxicity.symbol_of(w, {})[0] for w in ("skill", "maternal", "killjoyfully")} == {"other"}
+    unseen = [(0, f"{prose(30)} zorbelled you {prose(10)}"), (1, f"{prose(30)} never says you {prose(10)}")]
+    score = {r.doc_id: r.score for r in toxicity.score_texts(frame(spark, unseen), model).collect()}
+    assert score[0] > 0.7 > score[1]
+
+
 def test_language_model_beats_word_frequencies(spark):
     order = {w: RND.sample(VOCABULARY[:200], 3) for w in VOCABULARY[:200]}
 
