@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapledger.operators import areas
+from mapledger.operators import areas, clusters
 from mapledger.operators import contributors as contrib
 from mapledger.operators import current as cur
 from mapledger.operators import edits, geography, history, nearest, network, quality, relations, repeats, roads, shaping, sketches, tags
@@ -427,6 +427,11 @@ def places_mapped_twice(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeats.places_mapped_twice(_ex(spark, tables_dir))
 
 
+def amenity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The amenities of town centres, each with the group it belongs to."""
+    return clusters.amenity_clusters(_ex(spark, tables_dir))
+
+
 def geojson_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes everything tagged as GeoJSON features, one per line, and returns them as read back."""
     return geojson.geojson_export(_ex(spark, tables_dir), run_dir(spark, "geojson_export"))
