@@ -26,6 +26,7 @@ from mapledger.operators import shaping
 from mapledger.operators.current_sql import sql_double, sql_long, sql_rejected
 from mapledger.session import unless_missing
 from mapledger.sources import xml
+from mapledger.sources.csv_records import read_csv
 from mapledger.sources.tables import NODE_COLUMNS, WAY_COLUMNS, Extracts
 
 TABLES = ["nodes", "nodes_tags", "ways", "ways_tags", "ways_nodes"]
@@ -227,17 +228,6 @@ CSV_WRITE_OPTIONS = {
     "encoding": "UTF-8",
 }
 
-CSV_READ_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
-    "inferSchema": "false",
-}
-
 
 def write_csv_tables(tables: dict[str, DataFrame], folder: str) -> None:
     """One headed CSV folder per table, overwriting earlier output.  Columns
@@ -249,7 +239,7 @@ def write_csv_tables(tables: dict[str, DataFrame], folder: str) -> None:
 def read_csv_table(spark: SparkSession, folder: str, name: str, keep_file: bool = False) -> DataFrame:
     """A CSV table read as text and bound by header name; with ``keep_file``
     the ``file`` column comes first."""
-    df = spark.read.options(**CSV_READ_OPTIONS).csv(f"{folder}/{name}")
+    df = read_csv(spark, f"{folder}/{name}")
     columns = (["file"] if keep_file else []) + [c.split()[0] for c in TABLE_SCHEMAS[name].split(", ")]
     missing = [c for c in columns if c not in df.columns]
     if missing:
