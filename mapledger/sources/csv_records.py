@@ -2,16 +2,22 @@
 
 Whether a line begins a record or lies within a quoted value depends on every
 quote before it.  So each split of a file counts its quotes, a running sum over
-the splits tells whether one begins within quotes, and each then finds its own
-record borders.  Only records of several lines are put together from their lines.
+the splits tells whether one begins within quotes, and the task that reads it then
+finds its record borders and puts records of several lines together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from mapledger.sources.gather import BEGINS, ENDS, GOES_ON, WHOLE, gather, new_splits
+
 CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
@@ -21,6 +27,28 @@ CSV_OPTIONS = {
 }
 
 
+def line_roles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines with their role: one with an odd number of quotes opens or closes a
+    value, and ``within`` tells whether the split begins within one."""
+    place, inside = None, False
+    for batch in batches:
+        if not len(batch):
+            continue
+        odd, within = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("odd", "within"))
+        fresh, last = new_splits(batch), len(batch) - 1
+        at = lambda k: (batch.column("path")[k].as_py(), batch.column("block")[k].as_py())
+        carried = np.where(fresh, within, False)
+        carried[0] = inside if at(0) == place else within[0]
+        fresh[0] = True
+        starts = np.flatnonzero(fresh)
+        before = np.cumsum(odd) - odd
+        split = np.cumsum(fresh) - 1
+        quoted = (before - before[starts][split] + carried[starts][split]) % 2 == 1
+        role = np.where(quoted, np.where(odd, ENDS, GOES_ON), np.where(odd, BEGINS, WHOLE)).astype(np.int32)
+        place, inside = at(last), bool(quoted[last] ^ odd[last])
+        yield batch.set_column(batch.schema.get_field_index("role"), "role", pa.array(role))
+
+
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
     """record: the text of every CSV record of the files below ``path``, without
     their first lines, which hold the header, and without empty lines."""
@@ -39,21 +67,13 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     first = F.first("head").over(by_block)
     known = per_split.select(*split, F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("carried"), first.alias("header"), F.first("crlf").over(by_block).alias("crlf"))
 
-    before = Window.partitionBy(*split).orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    lines = lines.join(known, split).withColumn("begins", (F.col("carried") + F.coalesce(F.sum("quotes").over(before), F.lit(0))) % 2 == 0)
-    ended = F.when(F.col("crlf"), F.regexp_replace("record", r"\r\z", "")).otherwise(F.col("record"))
-    lines = lines.where("at <> header")
-    whole = lines.where("begins AND quotes % 2 = 0").select(F.col("value").alias("record"), "crlf")
-
-    # What is left alternates: a line that opens a value, lines within it, the line that closes it.
-    torn = lines.where("NOT (begins AND quotes % 2 = 0)")
-    began = F.when(F.col("begins"), F.col("at"))
-    last = torn.groupBy(*split).agg(F.max(began).alias("last")).select(*split, F.max("last").over(earlier).alias("open"))
-    within = Window.partitionBy(*split).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    torn = torn.withColumn("opened", F.max(began).over(within)).join(last, split).withColumn("opened", F.coalesce("opened", "open"))
-    parts = F.array_sort(F.collect_list(F.struct("at", "value")))
-    joined = torn.groupBy("path", "opened", "crlf").agg(F.array_join(F.transform(parts, lambda p: p["value"]), "\n").alias("record"))
-    return whole.unionByName(joined.select("record", "crlf")).select(ended.alias("record")).where("record <> ''")
+    # One row for each split, so that the lines stay in order.
+    lines = lines.join(F.broadcast(known), split).where("at <> header")
+    odd = (F.col("quotes") % 2 == 1).alias("odd")
+    within = (F.col("carried") % 2 == 1).alias("within")
+    records = gather(lines.select(*split, "crlf", odd, within, "value", F.lit(GOES_ON).alias("role")), "\n", ["path"], line_roles)
+    ended = F.when(F.col("crlf"), F.regexp_replace("text", r"\r\z", "")).otherwise(F.col("text"))
+    return records.select(ended.alias("record")).where("record <> ''")
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
