@@ -265,6 +265,16 @@ def test_resumable_load_after_a_stop(spark, tmp_dir):
     assert done == [(FILE_A, 2, 0, "loaded"), (FILE_B, 2, 1, "loaded"), (FILE_BAD, 2, 0, "loaded")]
 
 
+def test_resumable_load_reads_the_tables_a_few_times_however_many_files(spark, tmp_dir):
+    names = [f"{k}.xml" for k in range(9)]
+    files = [(name, name, snapshot(2025), 0.0, 0.0, 1.0, 1.0, None) for name in names]
+    nodes = [(k, name, "0.1", "0.2", "u", "1", "1", "1", "2020-01-01T00:00:00Z", None) for k, name in enumerate(names)]
+    ex = Extracts(spark, write_extracts(spark, f"{tmp_dir}/in", files, nodes, []))
+    loaded = incremental.resumable_load(ex, f"{tmp_dir}/out").collect()
+    assert sorted(tuple(r) for r in loaded) == [(name, 1, 0, "loaded") for name in names]
+    assert len([f for f in os.listdir(f"{tmp_dir}/out/_finished") if f.startswith("part-")]) <= incremental.GROUPS
+
+
 def test_csv_round_trip_keeps_awkward_text(spark, tmp_dir):
     awkward = 'a,b "quoted"\nline\\back  é '
     files = [(FILE_A, "x", snapshot(2025), 0.0, 0.0, 1.0, 1.0, None)]
