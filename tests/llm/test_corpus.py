@@ -205,6 +205,42 @@ def test_passages_are_found_as_by_comparing_all_texts(spark):
     assert not [i for i in got if 1000 <= i < 2000] and all(got[2000 + k].cluster == 2 for k in range(60))
 
 
+@pytest.mark.parametrize("few", [256, 4])
+def test_passages_are_found_beside_a_common_phrase(spark, monkeypatch, few):
+    """An earlier text that shares only a phrase must not hide what later ones share."""
+    monkeypatch.setattr(paragraph_dedup, "FEW", few)
+    phrase = prose(14)
+    rows = [(k, f"{prose(30)} {phrase} {prose(30)}") for k in range(5)]
+    for k in range(0, 20, 2):
+        before, after = prose(6), prose(7)
+        rows += [(1000 + k, f"{prose(30)} {before} {phrase} {after} {prose(30)}"), (1001 + k, f"{prose(20)} {before} {phrase} {after} {prose(30)}")]
+    got = {r.doc_id: r for r in paragraph_dedup.repeated_passages(frame(spark, rows)).collect()}
+    assert {i: (r.first_doc_id, r.cluster, bool(r.removed)) for i, r in got.items()} == {1000 + k: (1000 + k // 2 * 2, 1000 + k // 2 * 2, k % 2 == 1) for k in range(20)}
+
+
+def test_places_of_a_run_meet_the_first_that_agrees(spark, monkeypatch):
+    """Few places (run 1) and many (run 2) give what comparing all of them gives."""
+    monkeypatch.setattr(paragraph_dedup, "FEW", 64)
+    around, code = paragraph_dedup.AROUND, paragraph_dedup.CODE
+    made = np.random.default_rng(5)
+    words = made.choice([1, 2, 3], (400, 2 * around), p=[0.75, 0.15, 0.1]).astype(code)
+    words[::9, around - 3 : around] = 0
+    runs = [1 if k < 50 else 2 for k in range(400)]
+    rows = [(runs[k], k, k, 100, bytearray(words[k].tobytes())) for k in range(400)]
+    places = spark.createDataFrame(rows, "run bigint, near bigint, doc_id bigint, start int, words binary")
+    got = {}
+    for r in paragraph_dedup.verified(paragraph_dedup.colliding(places)).collect():
+        got[r.doc_id] = min(r.first_doc_id, got.get(r.doc_id, r.first_doc_id))
+    want = {}
+    for k in range(400):
+        equal = (words[:k] == words[k]) & (words[k] > 0)
+        if k:
+            reach = paragraph_dedup.agreeing(equal[:, :around]) + paragraph_dedup.agreeing(equal[:, around:])
+            earlier = [j for j in np.flatnonzero(reach >= paragraph_dedup.LENGTH - paragraph_dedup.RUN) if runs[j] == runs[k]]
+            want |= {k: earlier[0]} if earlier else {}
+    assert got == want and 100 < len(want) < 390
+
+
 def test_pipeline_keeps_its_columns_and_packs_what_is_left(spark, sf_small):
     docs = jobs.documents(spark, sf_small)
     packed = corpus_pipeline.run(spark, sf_small)
