@@ -1,13 +1,18 @@
 """Areas on the map: what lies inside them, and whether their outlines close.
 
 A place is inside an outline if a line from it due north crosses the outline an
-odd number of times.  Outlines are cut into strips from north to south, about as
-many as they have edges, so a place meets only the edges of its own strip.
+odd number of times.  Places that lie close together form blocks, and a whole
+block meets an outline at once.  The task that brings them together also tests
+them, so no pair of a place and an area is ever dealt out or kept.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mapledger.functions import as_double
@@ -19,6 +24,11 @@ from mapledger.sources.tables import Extracts
 
 #: Edges of map squares are powers of two in degrees, from this exponent (1 m) up to 9 (the globe).
 SMALLEST = -17
+#: Points in a block, at most, and edges that they meet in one step.
+BLOCK = 512
+EDGES_AT_ONCE = 1024
+#: So many tasks can share the blocks of a crowded square.
+SHARES = 8
 
 
 def outlines(ways: DataFrame, positions: DataFrame) -> DataFrame:
@@ -33,43 +43,65 @@ def outlines(ways: DataFrame, positions: DataFrame) -> DataFrame:
     return placed.where("known = entries AND to_lat IS NOT NULL").select("area", "lat", "lon", "to_lat", "to_lon")
 
 
-def strip(lon: Column) -> Column:
-    return F.when(F.col("east") > F.col("west"), F.floor((lon - F.col("west")) / (F.col("east") - F.col("west")) * F.col("strips"))).otherwise(0)
+def within(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """area and the points inside it, from rows of area, edges and a block of points."""
+    for batch in batches:
+        corners, blocks = batch.column("edges"), batch.column("block")
+        edge_lat, edge_lon, to_lat, to_lon = (np.asarray(c) for c in corners.values.flatten())
+        with np.errstate(divide="ignore", invalid="ignore"):
+            slope = (to_lat - edge_lat) / (to_lon - edge_lon)
+        lats, lons = (np.asarray(blocks.values.field(c)) for c in ("lat", "lon"))
+        edges_at, points_at = np.asarray(corners.offsets), np.asarray(blocks.offsets)
+        found = []
+        for row in range(len(batch)):
+            begin, end = points_at[row : row + 2]
+            lat, lon = lats[begin:end], lons[begin:end]
+            of_area = slice(*edges_at[row : row + 2])
+            near = (np.minimum(edge_lon[of_area], to_lon[of_area]) <= lon.max()) & (np.maximum(edge_lon[of_area], to_lon[of_area]) >= lon.min())
+            near = np.flatnonzero(near) + of_area.start
+            odd = corner = np.zeros(len(lat), bool)
+            for some in (near[k : k + EDGES_AT_ONCE, None] for k in range(0, len(near), EDGES_AT_ONCE)):
+                spans = (edge_lon[some] > lon) != (to_lon[some] > lon)
+                with np.errstate(invalid="ignore"):
+                    crossed = spans & (edge_lat[some] + (lon - edge_lon[some]) * slope[some] > lat)
+                odd = odd ^ np.logical_xor.reduce(crossed)
+                corner = corner | ((edge_lat[some] == lat) & (edge_lon[some] == lon)).any(0)
+            found.append(np.flatnonzero(odd | corner) + begin)
+        areas = batch.column("area").take(pa.array(np.repeat(np.arange(len(batch)), list(map(len, found)))))
+        held = pa.array(np.concatenate([np.zeros(0, np.int64), *found]))
+        columns = [blocks.values.field(f.name).take(held) for f in blocks.type.value_type]
+        yield pa.RecordBatch.from_arrays([areas, *columns], ["area", *(f.name for f in blocks.type.value_type)])
 
 
 def inside(points: DataFrame, edges: DataFrame) -> DataFrame:
-    """area and all columns of ``points`` (id, lat, lon and more), once for each area that holds the point.
+    """area and all columns of ``points`` (lat, lon and more), once for each area that holds the point.
 
     ``edges`` are those of :func:`outlines`.  A point at a corner is inside.
     """
-    across = F.abs(F.col("to_lon") - F.col("lon"))
     boxes = edges.groupBy("area").agg(
         F.min("lat").alias("south"), F.max("lat").alias("north"), F.min("lon").alias("west"), F.max("lon").alias("east"),
-        F.count(F.lit(1)).alias("edges"), F.sum(across).alias("across"),
+        F.collect_list(F.struct("lat", "lon", "to_lat", "to_lon")).alias("edges"),
     )
-    # So many strips that all edges together are cut about once each.
-    strips = F.when(F.col("across") > 0, F.floor(F.col("edges") * (F.col("east") - F.col("west")) / F.col("across"))).otherwise(1)
     size = F.greatest(F.col("north") - F.col("south"), F.col("east") - F.col("west"), F.lit(2.0**SMALLEST))
-    boxes = stored(boxes.withColumns({"strips": F.greatest(strips, F.lit(1)), "level": F.ceil(F.log2(size)).cast("int")}), "areas")
+    boxes = stored(boxes.withColumn("level", F.ceil(F.log2(size)).cast("int")), "areas")
 
     # An area touches at most two squares of its own size each way.
+    square = ["level", "row", "column", "share"]
     cell = lambda c: F.floor(F.col(c) / F.pow(F.lit(2.0), F.col("level")))
     squares = boxes.withColumn("row", F.explode(F.sequence(cell("south"), cell("north")))).withColumn("column", F.explode(F.sequence(cell("west"), cell("east"))))
+    squares = squares.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
     levels = [r.level for r in boxes.select("level").distinct().collect()]
     spread = points.withColumn("level", F.explode(F.array(*map(F.lit, levels)).cast("array<int>"))).withColumns({"row": cell("lat"), "column": cell("lon")})
-    met = spread.join(squares, ["level", "row", "column"]).where("lat BETWEEN south AND north AND lon BETWEEN west AND east")
-    met = met.select("area", *points.columns, strip(F.col("lon")).alias("strip"))
-
-    cut = edges.join(boxes.select("area", "west", "east", "strips"), "area").select(
-        "area", *(F.col(c).alias(f"edge_{c}") for c in ("lat", "lon", "to_lat", "to_lon")),
-        F.explode(F.sequence(strip(F.least("lon", "to_lon")), strip(F.greatest("lon", "to_lon")))).alias("strip"),
+    order = [*square[:3], "lon", "lat"]
+    nth = F.floor(F.monotonically_increasing_id() / BLOCK)
+    numbered = spread.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("nth", nth).withColumn("share", F.col("nth") % SHARES)
+    blocks = numbered.groupBy(*square, "nth").agg(
+        F.min("lat").alias("lowest"), F.max("lat").alias("highest"), F.min("lon").alias("first"), F.max("lon").alias("last"),
+        F.collect_list(F.struct(*points.columns)).alias("block"),
     )
-    slope = (F.col("edge_to_lat") - F.col("edge_lat")) / F.nullif(F.col("edge_to_lon") - F.col("edge_lon"), F.lit(0.0))
-    spans = (F.col("edge_lon") > F.col("lon")) != (F.col("edge_to_lon") > F.col("lon"))
-    crossed = spans & (F.col("edge_lat") + (F.col("lon") - F.col("edge_lon")) * slope > F.col("lat"))
-    corner = (F.col("edge_lat") == F.col("lat")) & (F.col("edge_lon") == F.col("lon"))
-    tested = met.join(cut, ["area", "strip"]).groupBy("area", *points.columns).agg(F.count_if(crossed).alias("crossings"), F.max(corner).alias("corner"))
-    return tested.where("corner OR crossings % 2 = 1").select("area", *points.columns)
+    met = blocks.join(squares, square).where("highest >= south AND lowest <= north AND last >= west AND first <= east")
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in [edges.schema["area"], *points.schema])
+    return met.select("area", "edges", "block").mapInArrow(within, schema)
 
 
 def places_inside_areas(ex: Extracts) -> DataFrame:
@@ -78,7 +110,7 @@ def places_inside_areas(ex: Extracts) -> DataFrame:
     amenity = first_value("amenity")
     sites = stored(current_way_rows(ex, ["tag", "nd"]).select("id", amenity.alias("area_amenity"), "nd").where("area_amenity IS NOT NULL"), "areas")
     edges = stored(outlines(sites, node_positions(ex)), "areas")
-    points = current_node_rows(ex, ["lat", "lon", "tag"]).select("id", amenity.alias("amenity"), as_double("lat").alias("lat"), as_double("lon").alias("lon"))
+    points = current_node_rows(ex, ["lat", "lon", "tag"]).select(amenity.alias("amenity"), as_double("lat").alias("lat"), as_double("lon").alias("lon"))
     found = inside(points.where(F.col("amenity").isNotNull() & usable(F.col("lat"), F.col("lon"))), edges)
     counts = found.groupBy(F.col("area").alias("area_id"), "amenity").agg(F.count(F.lit(1)).alias("num_places"))
     named = sites.select(F.col("id").alias("area_id"), "area_amenity")

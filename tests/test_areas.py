@@ -51,7 +51,10 @@ def test_inside(spark):
         points += [(len(points) + k, rnd.uniform(min(lats), max(lats)), rnd.uniform(min(lons), max(lons))) for k in range(30)]
 
     edges = outlines(spark.createDataFrame(list(rings.items()), "id bigint, nd array<bigint>"), spark.createDataFrame([(n, *p) for n, p in positions.items()], "node bigint, lat double, lon double"))
-    got = [(r.area, r.id) for r in inside(spark.createDataFrame(points, "id bigint, lat double, lon double"), edges).collect()]
+    found = inside(spark.createDataFrame(points, "id bigint, lat double, lon double"), edges)
+    # Pairs of a point and an area are tested where they meet, not dealt out first.
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString().split("Join")[0]
+    got = [(r.area, r.id) for r in found.collect()]
     want = {(a, p) for a in range(14) if a != 5 for p, lat, lon in points if holds([positions[n] for n in rings[a]], lat, lon)}
     flat = {(a, p) for a, p in got if a == 5}
     assert len(got) == len(set(got)) and set(got) - flat == want and len(want) > 150
