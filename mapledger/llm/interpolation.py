@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mapledger.llm.words import hashes, shingle_hashes, split_words
+from mapledger.llm.words import hashes, pieces, shingle_hashes, split_words
 from mapledger.session import stored
 
 #: Bytes of text in a block, about.
@@ -52,11 +52,15 @@ class Grams(NamedTuple):
 
 def grams(texts: pa.ChunkedArray | pa.Array) -> Grams:
     """Each text is its words and then an end, which also stands before the first word."""
-    words = split_words(texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts)
-    sequence = np.insert(hashes(words.vocabulary)[words.codes], words.bounds[1:], END)
+    parts, lengths = [], []
+    for some in pieces(texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts):
+        words = split_words(some)
+        parts.append(np.insert(hashes(words.vocabulary)[words.codes], words.bounds[1:], END))
+        lengths.append(np.diff(words.bounds) + 1)
+    sequence = np.concatenate(parts)
     pairs = shingle_hashes(np.concatenate([[END], sequence]), 2)
     found = [np.unique(keys, return_inverse=True, return_counts=True) for keys in (sequence, pairs)]
-    return Grams(*map(list, zip(*found)), words.bounds[1:] + np.arange(1, len(texts) + 1))
+    return Grams(*map(list, zip(*found)), np.cumsum(np.concatenate(lengths)))
 
 
 def count_grams(blocks: DataFrame, ranges: int) -> DataFrame:

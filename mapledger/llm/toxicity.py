@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mapledger.llm.words import Words, split_words
+from mapledger.llm.words import Words, pieces, split_words
 from mapledger.session import stored
 
 #: Labelled texts used for learning, at most.
@@ -123,12 +123,15 @@ def symbol_of(word: str, stems: dict[str, tuple[float, str]]) -> tuple[str, floa
 def features(texts: pa.Array, stems: dict[str, tuple[float, str]]) -> np.ndarray:
     """Per text: its highest clause score, the sum of them, and their sum per
     hundred words, all as log(1 + x)."""
-    words: Words = split_words(texts)
+    return np.concatenate([_features(split_words(some), stems) for some in pieces(texts)])
+
+
+def _features(words: Words, stems: dict[str, tuple[float, str]]) -> np.ndarray:
     listed = words.vocabulary.to_pylist()
     known = [symbol_of(word.strip(PUNCTUATION).lower(), stems) for word in listed]
     hit = np.array([name in HITS for name, _ in known], bool)
     ends = np.array([word[-1] in CLAUSE_END for word in listed], bool)
-    out = np.zeros((len(texts), 3))
+    out = np.zeros((len(words.bounds) - 1, 3))
     for row, (begin, end) in enumerate(zip(words.bounds, words.bounds[1:])):
         codes = words.codes[begin:end]
         hits = np.flatnonzero(hit[codes])
@@ -194,7 +197,11 @@ def choose_stems(texts: list[list[str]], odds: dict[str, float]) -> dict[str, fl
 
 def text_stems(texts: pa.Array, acting: bool = False) -> Iterator[set[str]]:
     """The distinct stems of each text, or only those of words right before a target."""
-    words = split_words(texts)
+    for some in pieces(texts):
+        yield from _text_stems(split_words(some), acting)
+
+
+def _text_stems(words: Words, acting: bool) -> Iterator[set[str]]:
     plain = [word.strip(PUNCTUATION).lower() for word in words.vocabulary.to_pylist()]
     stems = list(map(stems_of, plain))
     target = np.array([word in TARGETS for word in plain], bool)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -9,6 +11,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+#: Bytes of text that are split into words at once, about.
+PIECE_BYTES = 4_000_000
+
 
 class Words(NamedTuple):
     """The words of a batch of texts.
@@ -22,6 +27,15 @@ class Words(NamedTuple):
     vocabulary: pa.Array
 
 
+def pieces(texts: pa.Array) -> Iterator[pa.Array]:
+    """``texts`` in order, a few at a time: words and what is known of them need many
+    times the memory of the text."""
+    sizes = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64))
+    cuts = np.flatnonzero(np.diff(sizes // PIECE_BYTES)) + 1
+    for begin, end in pairwise([0, *cuts, len(texts)]):
+        yield texts.take(pa.array(np.arange(begin, end)))
+
+
 def split_words(texts: pa.Array) -> Words:
     """Words are runs without white space (space, tab to carriage return), with
     A to Z in lower case.  NULL and empty texts have none."""

@@ -8,9 +8,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from mapledger.llm import ranking, spelling, vectors
+from mapledger.llm import interpolation, ranking, spelling, toxicity, vectors, words
 
 ODD = [(0, None), (1, ""), (2, " \n\t ,.-"), (None, "a b c"), (3, "é"), (3, "é"), (4, "x" * 50_000 + " " + "x" * 49_999), (4, "x" * 50_000 + " " + "x" * 49_999)]
 
@@ -118,3 +119,15 @@ def test_empty_tables(spark):
     assert vectors.near_duplicate_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).collect() == []
     searches = spark.createDataFrame([(1, "a b")], "item_id bigint, text string")
     assert ranking.rank_documents(none, searches).collect() == ranking.rank_documents(frame(spark, ODD), searches.limit(0)).collect() == []
+
+
+def test_long_batches_are_read_in_pieces(monkeypatch):
+    """No step splits many texts at once, and the pieces give what the whole gives."""
+    texts = pa.array([None, "", *(f"Word{k} hurts you. " * 50 for k in range(400))])
+    stems = {"hurts": (2.0, "threat")}
+    read = lambda: (toxicity.features(texts, stems).tolist(), list(toxicity.text_stems(texts)), [list(map(bytes, g)) if isinstance(g, list) else bytes(g) for g in interpolation.grams(texts)])
+    whole, sizes = read(), []
+    monkeypatch.setattr(words, "PIECE_BYTES", 20_000)
+    for module in (toxicity, interpolation):
+        monkeypatch.setattr(module, "split_words", lambda some: sizes.append(some.nbytes) or words.split_words(some))
+    assert read() == whole and max(sizes) < 30_000 and len(sizes) > 30
