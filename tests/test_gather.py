@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import glob
+import os
 import re
 
+from pyspark.sql import functions as F
+
+from mapledger.plans import sampling
 from mapledger.sources import xml
 from mapledger.sources.csv_records import csv_records
 
@@ -31,3 +36,35 @@ def test_lines_of_records_stay_in_their_task(spark, tmp_dir):
     records = csv_records(spark, f"{tmp_dir}/town.csv")
     assert "value" not in dealt_out(records)
     assert sorted(r.record for r in records.collect()) == ['1,"two\nlines"', "2,one"]
+
+
+def joined(folder):
+    """The text of the only document below ``folder``, its parts in the order of their names."""
+    parts = sorted(glob.glob(f"{folder}/**/*.txt", recursive=True))
+    return "".join(open(part).read() for part in parts), len(parts)
+
+
+def test_documents_are_written_where_they_are_read(spark, tmp_dir):
+    lines = ['<?xml version="1.0" encoding="UTF-8"?>', "<osm>", *(f'<node id="{k}"><tag k="a" v="{k}"/></node>' for k in range(3000, 0, -1)), "</osm>"]
+    os.makedirs(f"{tmp_dir}/in")
+    with open(f"{tmp_dir}/in/town.xml", "w") as file:
+        file.write("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "9999")
+        markup = xml.element_markup(spark, f"{tmp_dir}/in").withColumn("file", F.lit("town.xml"))
+        assert "xml" not in dealt_out(xml.lines_in_order(markup))
+        sampling.write_sample(spark, f"{tmp_dir}/in", f"{tmp_dir}/out", k=1)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    text, parts = joined(f"{tmp_dir}/out")
+    assert text.splitlines() == lines and parts > 5
+    assert [r.id for r in xml.element_ordinals(spark, f"{tmp_dir}/out").orderBy("ordinal").collect()] == list(range(3000, 0, -1))
+
+
+def test_long_documents_have_parts_that_fit_a_task(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(xml, "PART_BYTES", 4000, raising=False)
+    rows = spark.range(1000).select(F.lit("a.xml").alias("file"), "id", F.format_string('<node id="%d"/>', "id").alias("xml"))
+    xml.write_documents(rows, f"{tmp_dir}/out", order=["id", "xml"])
+    text, parts = joined(f"{tmp_dir}/out")
+    assert text.splitlines()[2:-1] == [f'<node id="{k}"/>' for k in range(1000)] and parts > 2
